@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sipsentry.schemas import Histogram
@@ -31,6 +31,32 @@ def entry_array(keys: Column, freqs: Column, dimension: str | None = None) -> Co
     return F.filter(zipped, lambda e: e["key"].isNotNull() & e["freq"].isNotNull())
 
 
+def group_array(histograms) -> Column:
+    """One ``(dimension, ks, fs)`` struct per histogram of a row, for a first-level ``inline``."""
+    return F.array(
+        *[
+            F.struct(F.lit(h.name).alias("dimension"), F.col(h.keys).alias("ks"), F.col(h.freqs).alias("fs"))
+            for h in histograms
+        ]
+    )
+
+
+def unnest_pairs(df: DataFrame, carry: list[str], outer: bool = False) -> DataFrame:
+    """Unnest ``ks``/``fs`` array columns into ``key``/``freq`` rows, keeping complete pairs.
+
+    ``arrays_zip`` pads the shorter array with NULLs, so dropping rows with a
+    NULL side pairs by position up to the shorter array and skips NULL
+    elements.  Generator and filter both stay inside whole-stage code
+    generation.  With ``outer``, rows whose arrays give no pair are kept once
+    with NULL ``key`` and ``freq``.
+    """
+    zipped = F.arrays_zip(F.col("ks").alias("key"), F.col("fs").alias("freq"))
+    gen = F.inline_outer(zipped) if outer else F.inline(zipped)
+    pairs = df.select(*carry, gen)
+    complete = F.col("key").isNotNull() & F.col("freq").isNotNull()
+    return pairs.where(complete) if not outer else pairs
+
+
 def or_empty(entries: Column) -> Column:
     """Replace a NULL entry array by an empty one of the tagged entry type."""
     return F.coalesce(entries, F.array().cast(ENTRY_STRUCT))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sipsentry.functions.delimited import delimited_entries
+from sipsentry.functions.delimited import count_token, split_tokens
 from sipsentry.schemas import DELIMITED_PAIRS, DIMENSION_NAMES, ENTRY_COLUMNS, SEPARATORS
 
 
@@ -17,18 +17,26 @@ def parse_delimited(delimited: DataFrame) -> DataFrame:
     pairs whose count token is not a signed run of ASCII digits within BIGINT
     range are dropped.  Keys are kept as they are; a NULL string gives nothing.
     """
-    parts = [
-        F.coalesce(
-            delimited_entries(F.col(column), F.col(f"{column}_freq"), sep, dim),
-            F.array().cast("array<struct<dimension:string,key:string,freq:bigint>>"),
-        )
-        for dim, column, sep in DELIMITED_PAIRS
-    ]
-    return (
+    groups = F.array(
+        *[
+            F.struct(
+                F.lit(dim).alias("dimension"),
+                split_tokens(F.col(column), sep).alias("ks"),
+                split_tokens(F.col(f"{column}_freq"), sep).alias("cs"),
+            )
+            for dim, column, sep in DELIMITED_PAIRS
+        ]
+    )
+    pairs = (
         delimited.where(F.col("service_name").isNotNull())
-        .select("stat_time", "service_name", F.inline(F.concat(*parts)))
-        .select(*ENTRY_COLUMNS)
+        .select("stat_time", "service_name", F.inline(groups))
+        .select(
+            "stat_time", "service_name", "dimension",
+            F.inline(F.arrays_zip(F.col("ks").alias("key"), F.col("cs").alias("token"))),
+        )
+        .select("stat_time", "service_name", "dimension", "key", count_token(F.col("token")).alias("freq"))
     )
+    return pairs.where(F.col("key").isNotNull() & F.col("freq").isNotNull()).select(*ENTRY_COLUMNS)
 
 
 def _joined(sorted_entries: Column, separator: str) -> tuple[Column, Column]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sipsentry.functions.histograms import histogram_entries
+from sipsentry.functions.histograms import group_array, unnest_pairs
 from sipsentry.operators.merge import merge_entries
 from sipsentry.operators.unnest import unnest_all_histograms
 from sipsentry.schemas import (
@@ -64,8 +64,19 @@ def compact_knowledge(knowledge: DataFrame) -> DataFrame:
     rows = knowledge.where(F.col("service_name").isNotNull())
     # Groups are tagged by their struct column name, so the two address groups stay apart.
     tagged = [Histogram(g.group, g.group, g.prefix) for g in COMPACTED_GROUPS]
-    entries = rows.select(
-        "service_name", "stat_time", "ingest_time", F.inline_outer(histogram_entries(tagged))
+    # A marker with no pairs keeps one row per knowledge row, for the latest ingest_time.
+    marker = F.struct(
+        F.lit(None).cast("string").alias("dimension"),
+        F.array().cast("array<string>").alias("ks"),
+        F.array().cast("array<bigint>").alias("fs"),
+    )
+    groups = rows.select(
+        "service_name", "stat_time", "ingest_time",
+        F.inline(F.concat(group_array(tagged), F.array(marker))),
+    )
+    pairs = unnest_pairs(groups, ["service_name", "stat_time", "ingest_time", "dimension"], outer=True)
+    entries = pairs.where(
+        (F.col("key").isNotNull() & F.col("freq").isNotNull()) | F.col("dimension").isNull()
     )
     merged = entries.groupBy("service_name", "stat_time", "dimension", "key").agg(
         F.sum("freq").alias("freq"), F.max("ingest_time").alias("ingest_time")

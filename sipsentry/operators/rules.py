@@ -29,7 +29,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sipsentry.functions.endpoints import endpoint_host, is_ipv4_endpoint
-from sipsentry.functions.histograms import entry_array, sum_entries, times
+from sipsentry.functions.histograms import times
+from sipsentry.operators.unnest import unnest_groups
 from sipsentry.schemas import DIMENSIONS, FINDINGS_COLUMNS
 
 # Keys the rules look for, compared byte for byte.
@@ -41,8 +42,6 @@ NO_RESPONSE_KEY = ""
 INVALID_SHARE_PERCENT = 90  # rule 1 fires above it
 OWN_IP_SHARE_PERCENT = 10  # rule 2 fires below it
 
-PREFIXES = {"domain_invalid": "di", "ip": "ip", "method": "method", "res_stat": "res"}
-
 MEASURE_COLUMNS = [
     "di_entries", "di_total", "di_invalid",
     "ip_entries", "ip_total", "ip_own",
@@ -115,57 +114,15 @@ def entry_measures(entries: DataFrame, keys: tuple[str, ...] = ("stat_time", "se
     return entries.groupBy(*keys).agg(*measure_aggregates())
 
 
-def _row_dimension_measures(dim, service_name: Column) -> dict[str, Column]:
-    """Measures of one histogram of one knowledge row, from its arrays, without unnesting."""
-    entries = entry_array(F.col(dim.keys), F.col(dim.freqs))
-    p = PREFIXES[dim.name]
-    out = {
-        f"{p}_entries": F.coalesce(F.size(entries).cast("bigint"), _zero()),
-        f"{p}_total": F.coalesce(sum_entries(entries), _zero()),
-    }
-    if dim.name == "domain_invalid":
-        out["di_invalid"] = sum_entries(entries, lambda e: e["key"] == F.lit(INVALID_DOMAIN_KEY))
-    elif dim.name == "ip":
-        host = own_host(service_name)
-        out["ip_own"] = sum_entries(entries, lambda e: e["key"] == host)
-    elif dim.name == "method":
-        out["method_options"] = sum_entries(entries, lambda e: e["key"] == F.lit(OPTIONS_KEY))
-    else:
-        out["res_silent"] = sum_entries(entries, lambda e: e["key"] == F.lit(NO_RESPONSE_KEY))
-        out["res_answered"] = F.size(
-            F.filter(entries, lambda e: e["key"] != F.lit(NO_RESPONSE_KEY))
-        ).cast("bigint")
-    return {k: F.coalesce(v, _zero()) for k, v in out.items()}
-
-
-def row_measures(knowledge: DataFrame, histograms=DIMENSIONS) -> DataFrame:
-    """Rule measures of each knowledge row, computed from its arrays without unnesting.
-
-    Rows with a NULL service name are dropped; the result is not grouped.
-    """
-    service = F.col("service_name")
-    per_row: dict[str, Column] = {name: _zero() for name in MEASURE_COLUMNS}
-    for dim in histograms:
-        per_row.update(_row_dimension_measures(dim, service))
-    return knowledge.where(service.isNotNull()).select(
-        "stat_time", "service_name", *[per_row[n].alias(n) for n in MEASURE_COLUMNS]
-    )
-
-
-def sum_measures(rows: DataFrame, keys=("stat_time", "service_name")) -> DataFrame:
-    """Sum measure rows per key (a partial aggregate before the shuffle, a final one after)."""
-    return rows.groupBy(*keys).agg(*[F.sum(n).alias(n) for n in MEASURE_COLUMNS])
-
-
 def knowledge_measures(knowledge: DataFrame, histograms=DIMENSIONS) -> DataFrame:
     """Measures per day and service straight from knowledge rows.
 
-    Each row is first reduced to its measures with array functions, without
-    generating one row per entry, then rows are summed per service and day.
-    Rows with a NULL service name, and services with no usable entry in any
-    of the given histograms, are left out.
+    Entries are generated inside whole-stage code generation and summed with
+    conditional sums, a partial aggregate per map task before the shuffle.
+    Rows with a NULL service name give nothing, and a service appears only
+    with at least one usable entry in the given histograms.
     """
-    return sum_measures(row_measures(knowledge, histograms)).where(judged())
+    return entry_measures(unnest_groups(knowledge, histograms))
 
 
 def judged(suffix: str = "") -> Column:
@@ -281,6 +238,23 @@ def finding_evidence(measures: DataFrame, rules: Mapping[int, RuleFn] = DEFAULT_
     )
 
 
+def _pair_sums(keys: Column, freqs: Column, target: Column) -> Column:
+    """One pass over a key/count array pair: ``total`` and ``hit`` (count of ``target``) over
+    complete pairs, and ``answered``, the number of complete pairs whose key is not ``""``."""
+    zipped = F.arrays_zip(keys.alias("key"), freqs.alias("freq"))
+    init = F.struct(_zero().alias("total"), _zero().alias("hit"), _zero().alias("answered"))
+
+    def step(acc: Column, e: Column) -> Column:
+        ok = e["key"].isNotNull() & e["freq"].isNotNull()
+        return F.struct(
+            (acc["total"] + F.when(ok, e["freq"]).otherwise(_zero())).alias("total"),
+            (acc["hit"] + F.when(ok & (e["key"] == target), e["freq"]).otherwise(_zero())).alias("hit"),
+            (acc["answered"] + F.when(ok & (e["key"] != F.lit(NO_RESPONSE_KEY)), _one()).otherwise(_zero())).alias("answered"),
+        )
+
+    return F.aggregate(zipped, init, step)
+
+
 def judge_profiles(profiles: DataFrame) -> DataFrame:
     """Apply the four rules to ready profiles of aligned key and count arrays.
 
@@ -289,42 +263,34 @@ def judge_profiles(profiles: DataFrame) -> DataFrame:
     dimension; empty arrays give total 0, so rule 3 fires (0 = 0) and rules 1
     and 2 do not.  Rule 4 fires when either ``res_stat`` array is NULL, its
     total is 0, or every key is ``""``.  Profiles without a service name give
-    nothing.
+    nothing.  Each array is traversed once, with no shuffle.
     """
     name = F.col("service_name")
+    host = endpoint_host(name)
 
-    def arrays(d: str) -> tuple[Column, Column]:
-        return F.col(f"{d}_list"), F.col(f"{d}_list_freq")
+    def sums(d: str, target: Column) -> Column:
+        return _pair_sums(F.col(f"{d}_list"), F.col(f"{d}_list_freq"), target)
 
     def present(d: str) -> Column:
-        k, f = arrays(d)
-        return k.isNotNull() & f.isNotNull()
-
-    def entries(d: str) -> Column:
-        return entry_array(*arrays(d))
+        return F.col(f"{d}_list").isNotNull() & F.col(f"{d}_list_freq").isNotNull()
 
-    di, ip, me, rs = (entries(d) for d in ("domain_invalid", "ip", "method", "res_stat"))
-    host = endpoint_host(name)
-    rule1 = present("domain_invalid") & (
-        times(sum_entries(di, lambda e: e["key"] == F.lit(INVALID_DOMAIN_KEY)), 100)
-        > times(sum_entries(di), INVALID_SHARE_PERCENT)
-    )
-    rule2 = (
-        present("ip")
-        & host.isNotNull()
-        & (
-            times(sum_entries(ip, lambda e: e["key"] == host), 100)
-            < times(sum_entries(ip), OWN_IP_SHARE_PERCENT)
-        )
+    measured = profiles.where(name.isNotNull()).select(
+        "stat_time",
+        "service_name",
+        *[present(d).alias(f"{d}_present") for d in ("domain_invalid", "ip", "method", "res_stat")],
+        sums("domain_invalid", F.lit(INVALID_DOMAIN_KEY)).alias("di"),
+        sums("ip", host).alias("ip"),
+        sums("method", F.lit(OPTIONS_KEY)).alias("me"),
+        sums("res_stat", F.lit(NO_RESPONSE_KEY)).alias("rs"),
     )
-    rule3 = present("method") & (
-        sum_entries(me, lambda e: e["key"] == F.lit(OPTIONS_KEY)) == sum_entries(me)
+    rule1 = F.col("domain_invalid_present") & (
+        times(F.col("di.hit"), 100) > times(F.col("di.total"), INVALID_SHARE_PERCENT)
     )
-    rule4 = (
-        ~present("res_stat")
-        | (sum_entries(rs) == 0)
-        | F.forall(rs, lambda e: e["key"] == F.lit(NO_RESPONSE_KEY))
+    rule2 = F.col("ip_present") & host.isNotNull() & (
+        times(F.col("ip.hit"), 100) < times(F.col("ip.total"), OWN_IP_SHARE_PERCENT)
     )
+    rule3 = F.col("method_present") & (F.col("me.hit") == F.col("me.total"))
+    rule4 = ~F.col("res_stat_present") | (F.col("rs.total") == 0) | (F.col("rs.answered") == 0)
     fired = F.array_compact(
         F.array(
             *[
@@ -333,7 +299,7 @@ def judge_profiles(profiles: DataFrame) -> DataFrame:
             ]
         )
     )
-    return profiles.where(name.isNotNull()).select(
+    return measured.select(
         F.col("stat_time").alias("found_time"),
         "service_name",
         F.explode(fired).alias("abnormal_type"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sipsentry.functions.histograms import histogram_entries
+from sipsentry.functions.histograms import group_array, unnest_pairs
 from sipsentry.schemas import (
     DIMENSIONS,
     ENTRY_COLUMNS,
@@ -26,15 +26,30 @@ JUDGED_GROUPS = ("domain_invalid", "method", "res_stat")
 def unnest_groups(knowledge: DataFrame, histograms: tuple[Histogram, ...] | list[Histogram]) -> DataFrame:
     """Entries of several histograms from one scan, in one generator.
 
-    All groups of a row are concatenated into one array and unnested with a
-    single ``inline``, so the table is read once however many dimensions are
-    wanted.  Only the named nested fields are read from Parquet.
+    The table is read once however many dimensions are wanted, and only the
+    named nested fields are read from Parquet.
     """
-    return (
-        knowledge.where(F.col("service_name").isNotNull())
-        .select("stat_time", "service_name", F.inline(histogram_entries(histograms)))
-        .select(*ENTRY_COLUMNS)
-    )
+    return unnest_groups_with(knowledge, histograms, []).select(*ENTRY_COLUMNS)
+
+
+def unnest_groups_with(
+    knowledge: DataFrame, histograms: tuple[Histogram, ...] | list[Histogram], carry: list[str]
+) -> DataFrame:
+    """Entries of several histograms, carrying extra row columns (such as ``ingest_time``).
+
+    Two generators: one row per (knowledge row, histogram), then one row per
+    complete key and count pair.
+    """
+    base = ["stat_time", "service_name", *carry]
+    rows = knowledge.where(F.col("service_name").isNotNull())
+    if len(histograms) == 1:
+        h = histograms[0]
+        groups = rows.select(
+            *base, F.lit(h.name).alias("dimension"), F.col(h.keys).alias("ks"), F.col(h.freqs).alias("fs")
+        )
+    else:
+        groups = rows.select(*base, F.inline(group_array(histograms)))
+    return unnest_pairs(groups, [*base, "dimension"])
 
 
 def unnest_histogram(knowledge: DataFrame, group: str) -> DataFrame:

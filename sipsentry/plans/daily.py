@@ -9,13 +9,13 @@ from typing import Mapping
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from sipsentry.functions.histograms import histogram_entries
 from sipsentry.operators.days import (
     DEFAULT_OFFSET_DAYS,
     filter_day_range,
     resolve_run_day,
 )
 from sipsentry.operators.delimited import parse_delimited
+from sipsentry.operators.unnest import unnest_groups_with
 from sipsentry.operators.rules import (
     DEFAULT_RULES,
     RuleFn,
@@ -134,10 +134,7 @@ def restate_late_findings(knowledge: DataFrame, lag_days: int = -DEFAULT_OFFSET_
     """
     deadline = F.timestamp_seconds(F.unix_date(F.date_add(F.col("stat_time"), lag_days)).cast("bigint") * 86400)
     on_time = F.col("ingest_time") < deadline
-    rows = knowledge.where(F.col("service_name").isNotNull()).select(
-        "stat_time", "service_name", "ingest_time",
-        F.inline(histogram_entries(DIMENSIONS)),
-    )
+    rows = unnest_groups_with(knowledge, DIMENSIONS, ["ingest_time"])
     both = rows.groupBy("stat_time", "service_name").agg(
         *measure_aggregates(where=on_time, suffix="_a"), *measure_aggregates(suffix="_b")
     )
