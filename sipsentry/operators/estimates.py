@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from sipsentry.functions.endpoints import is_ipv4_endpoint
 from sipsentry.functions.histograms import times
 
-# Relative standard deviation asked of the HyperLogLog++ sketches.
-DISTINCT_RSD = 0.02
+# log2 of the HLL sketch's register count: 4096 registers, about 1.6% relative standard error.
+HLL_LG_K = 12
 # Accuracy of the quantile sketch: rank error about 1/accuracy of the population.
 QUANTILE_ACCURACY = 10_000
 
@@ -21,21 +21,24 @@ OWN_IP_SHARES_PERCENT = list(range(5, 55, 5))
 def approx_distinct_keys(entries: DataFrame, dimension: str = "ip") -> DataFrame:
     """Estimated distinct keys of one dimension per service and day.
 
-    HyperLogLog++ sketches merge map-side, so a service with millions of
-    entries costs one small sketch per map task in the shuffle.
+    HLL sketches merge map-side, so a service with millions of entries costs
+    one small sketch per map task in the shuffle.  Small sets are counted
+    exactly (the sketch keeps individual hashes until it fills up).
     """
     return (
         entries.where(F.col("dimension") == F.lit(dimension))
         .groupBy("stat_time", "service_name")
-        .agg(F.approx_count_distinct("key", DISTINCT_RSD).cast("bigint").alias("n_ips"))
+        .agg(_distinct_estimate("key").alias("n_ips"))
     )
 
 
+def _distinct_estimate(column: str):
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, HLL_LG_K)).cast("bigint")
+
+
 def approx_services_per_day(knowledge: DataFrame) -> DataFrame:
     """Estimated distinct non-NULL service names per day."""
-    return knowledge.groupBy("stat_time").agg(
-        F.approx_count_distinct("service_name", DISTINCT_RSD).cast("bigint").alias("n_services")
-    )
+    return knowledge.groupBy("stat_time").agg(_distinct_estimate("service_name").alias("n_services"))
 
 
 def share_quantiles(shares: DataFrame) -> DataFrame:

@@ -43,7 +43,8 @@ def detect_outliers(
     then all rules in a single projection.
     """
     day = resolve_run_day(as_of, offset_days)
-    return detect_day_range(knowledge, day, day, rules)
+    rows = knowledge.where(F.col("stat_time") == F.lit(day))
+    return judge(knowledge_measures(rows, DIMENSIONS), rules)
 
 
 def detect_day_range(
