@@ -204,6 +204,11 @@ def key_share(
     return rules.key_share(entries, dimension, target)
 
 
+def service_rule_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per service and day, every sum the rules read, whether or not a rule fired."""
+    return rules.knowledge_measures(knowledge(spark, tables_dir))
+
+
 def judge_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four rules applied to profiles built from the knowledge table."""
     return rules.judge_profiles(profiles.knowledge_profiles(knowledge(spark, tables_dir)))
@@ -590,6 +595,25 @@ FROM d GROUP BY service_name, stat_time
 """
 
 
+RULE_MEASURES_SQL = f"""
+SELECT stat_time, service_name,
+  CAST(COUNT(*) FILTER (WHERE dimension = 'domain_invalid') AS BIGINT) AS di_entries,
+  CAST(COALESCE(SUM(freq) FILTER (WHERE dimension = 'domain_invalid'), 0) AS BIGINT) AS di_total,
+  CAST(COALESCE(SUM(freq) FILTER (WHERE dimension = 'domain_invalid' AND key = '1'), 0) AS BIGINT) AS di_invalid,
+  CAST(COUNT(*) FILTER (WHERE dimension = 'ip') AS BIGINT) AS ip_entries,
+  CAST(COALESCE(SUM(freq) FILTER (WHERE dimension = 'ip'), 0) AS BIGINT) AS ip_total,
+  CAST(COALESCE(SUM(freq) FILTER (WHERE dimension = 'ip' AND key = split_part(service_name, ':', 1)), 0) AS BIGINT) AS ip_own,
+  CAST(COUNT(*) FILTER (WHERE dimension = 'method') AS BIGINT) AS method_entries,
+  CAST(COALESCE(SUM(freq) FILTER (WHERE dimension = 'method'), 0) AS BIGINT) AS method_total,
+  CAST(COALESCE(SUM(freq) FILTER (WHERE dimension = 'method' AND key = 'OPTIONS'), 0) AS BIGINT) AS method_options,
+  CAST(COUNT(*) FILTER (WHERE dimension = 'res_stat') AS BIGINT) AS res_entries,
+  CAST(COALESCE(SUM(freq) FILTER (WHERE dimension = 'res_stat'), 0) AS BIGINT) AS res_total,
+  CAST(COALESCE(SUM(freq) FILTER (WHERE dimension = 'res_stat' AND key = ''), 0) AS BIGINT) AS res_silent,
+  CAST(COUNT(*) FILTER (WHERE dimension = 'res_stat' AND key <> '') AS BIGINT) AS res_answered
+FROM ({ALL_ENTRIES_SQL}) GROUP BY stat_time, service_name
+"""
+
+
 def reference_sql(as_of: str, offset_days: int = DEFAULT_OFFSET_DAYS) -> dict[str, str]:
     """Reference SQL of each job with a run day, bound to ``as_of + offset_days``."""
     run_day = resolve_run_day(as_of, offset_days).isoformat()
@@ -625,5 +649,6 @@ def reference_sql(as_of: str, offset_days: int = DEFAULT_OFFSET_DAYS) -> dict[st
         "repeat_offenders": REPEAT_OFFENDERS_SQL,
         "new_abnormal_services": NEW_ABNORMAL_SQL,
         "rule_threshold_sweep": THRESHOLD_SWEEP_SQL,
+        "service_rule_measures": RULE_MEASURES_SQL,
     }
     return {name: sql.replace("{run_day}", run_day) for name, sql in bound.items()}

@@ -47,6 +47,7 @@ JOBS = {
     "repeat_offenders": jobs.repeat_offenders,
     "new_abnormal_services": lambda s, d: jobs.new_abnormal_services(s, d, as_of=AS_OF),
     "rule_threshold_sweep": lambda s, d: jobs.rule_threshold_sweep(s, d, as_of=AS_OF),
+    "service_rule_measures": jobs.service_rule_measures,
 }
 
 
