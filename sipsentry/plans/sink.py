@@ -14,10 +14,14 @@ from typing import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sipsentry.operators.days import DEFAULT_OFFSET_DAYS
+from sipsentry.operators.days import DEFAULT_OFFSET_DAYS, filter_run_day
+from sipsentry.operators.delimited import export_delimited
+from sipsentry.operators.profiles import compact_knowledge
+from sipsentry.operators.quality import quarantine_bad_entries
+from sipsentry.operators.unnest import unnest_all_histograms
 from sipsentry.operators.findings import dedupe_findings
 from sipsentry.operators.rules import DEFAULT_RULES, RuleFn
-from sipsentry.plans.daily import RunCounts, observed_findings
+from sipsentry.plans.daily import RunCounts, detect_outliers, observed_findings
 from sipsentry.schemas import FINDINGS_COLUMNS
 from sipsentry.sources.tables import read_findings
 
@@ -65,10 +69,11 @@ def replace_day_findings(spark: SparkSession, findings: DataFrame, sink_path: st
     """
     suffix = uuid.uuid4().hex
     table = f"findings_sink_{suffix}"
+    location = sink_path.replace("'", "\\'")
     view = f"findings_of_day_{suffix}"
     spark.sql(
         f"CREATE TABLE {table} (service_name STRING, abnormal_type INT, found_time DATE) "
-        f"USING parquet PARTITIONED BY (found_time) LOCATION '{sink_path}'"
+        f"USING parquet PARTITIONED BY (found_time) LOCATION '{location}'"
     )
     try:
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
@@ -129,3 +134,35 @@ def write_day_partitions(df: DataFrame, path: str, day_column: str = "stat_time"
         .partitionBy(day_column)
         .parquet(path)
     )
+
+
+def compact_days(knowledge: DataFrame, out_path: str) -> None:
+    """Write the compacted knowledge of the given rows, partitioned by day.
+
+    Each day present in ``knowledge`` is replaced in ``out_path``; rerunning
+    a day replaces that day's rows and leaves other days alone.
+    """
+    write_day_partitions(compact_knowledge(knowledge), out_path)
+
+
+def export_days(knowledge: DataFrame, out_path: str) -> None:
+    """Write the given rows in the legacy wide format, one folder per day, replacing those days."""
+    write_day_partitions(export_delimited(unnest_all_histograms(knowledge)), out_path)
+
+
+def detect_with_quarantine(
+    knowledge: DataFrame,
+    quarantine_path: str,
+    as_of: dt.date | str | None = None,
+    offset_days: int = DEFAULT_OFFSET_DAYS,
+    rules: Mapping[int, RuleFn] = DEFAULT_RULES,
+) -> DataFrame:
+    """Set aside the run day's malformed histogram groups, then judge the usable entries.
+
+    The defects of the run day replace that day's rows in the quarantine
+    table (partitioned by ``stat_time``).  The returned findings are judged on
+    the complete key/count pairs only, exactly as the daily run judges them.
+    """
+    day_rows = filter_run_day(knowledge, as_of, offset_days)
+    write_day_partitions(quarantine_bad_entries(day_rows), quarantine_path)
+    return detect_outliers(day_rows, as_of, offset_days, rules)

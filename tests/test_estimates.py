@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from build import knowledge_df, knowledge_row
@@ -15,7 +17,12 @@ def _rel_errors(pairs):
     return [abs(est - exact) / exact for est, exact in pairs if exact]
 
 
-def test_approx_distinct_ips(spark, tables):
+FOLDERS = ["sf0.01", "odd"]
+
+
+@pytest.mark.parametrize("which", FOLDERS)
+def test_approx_distinct_ips(spark, data_root, which):
+    tables = f"{data_root}/{which}"
     k = jobs.knowledge(spark, tables)
     est = jobs.approx_distinct_response_ips(spark, tables)
     exact = (
@@ -28,8 +35,9 @@ def test_approx_distinct_ips(spark, tables):
     assert math.sqrt(sum(e * e for e in errs) / len(errs)) <= 0.05 and max(errs) <= 0.2
 
 
-def test_approx_services_per_day(spark, tables):
-    k = jobs.knowledge(spark, tables)
+@pytest.mark.parametrize("which", FOLDERS)
+def test_approx_services_per_day(spark, data_root, which):
+    k = jobs.knowledge(spark, f"{data_root}/{which}")
     est = estimates.approx_services_per_day(k)
     exact = k.groupBy("stat_time").agg(F.count_distinct("service_name").alias("exact"))
     rows = est.join(exact, "stat_time").collect()
@@ -38,9 +46,10 @@ def test_approx_services_per_day(spark, tables):
     assert math.sqrt(sum(e * e for e in errs) / len(errs)) <= 0.05 and max(errs) <= 0.2
 
 
-def test_share_quantiles_rank(spark, tables):
+@pytest.mark.parametrize("which", FOLDERS)
+def test_share_quantiles_rank(spark, data_root, which):
     shares = rules.key_share(
-        unnest.unnest_histogram(jobs.knowledge(spark, tables), "domain_invalid"), "domain_invalid", "1"
+        unnest.unnest_histogram(jobs.knowledge(spark, f"{data_root}/{which}"), "domain_invalid"), "domain_invalid", "1"
     ).where("total > 0")
     population = {}
     for r in shares.collect():
@@ -103,8 +112,9 @@ def test_components_small(spark):
     assert got == {"A": ("A", 3), "B": ("A", 3), "C": ("A", 3), "D": ("D", 1)}
 
 
-def test_components_match_union_find(spark, tables):
-    k = jobs.knowledge(spark, tables).where(F.col("stat_time") == F.lit("2026-10-15").cast("date"))
+@pytest.mark.parametrize("which", FOLDERS)
+def test_components_match_union_find(spark, data_root, which):
+    k = jobs.knowledge(spark, f"{data_root}/{which}").where(F.col("stat_time") == F.lit("2026-10-15").cast("date"))
     merged = merge.merge_ip_histogram(k)
     edges = [(r.service_name, r.key) for r in merged.where("freq > 0").collect()]
     got = {r.service_name: (r.component, r.n_services) for r in components.responder_ip_components(merged).collect()}

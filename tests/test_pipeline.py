@@ -120,3 +120,35 @@ def test_restated_findings_are_the_difference(spark, tables):
     removed = changes.where("change = 'removed'").drop("change")
     assert added.exceptAll(b.exceptAll(a)).count() == 0 and b.exceptAll(a).exceptAll(added).count() == 0
     assert removed.exceptAll(a.exceptAll(b)).count() == 0 and a.exceptAll(b).exceptAll(removed).count() == 0
+
+
+def test_compacted_table_replaces_rerun_days(spark, scratch):
+    k = _three_days(spark)
+    sink.compact_days(k, scratch)
+    sink.compact_days(filter_run_day(k, "2024-03-05"), scratch)
+    stored = spark.read.parquet(scratch)
+    assert stored.count() == 4
+    assert stored.groupBy("service_name", "stat_time").count().where("count > 1").count() == 0
+
+
+def test_export_written_per_day(spark, scratch):
+    k = _three_days(spark)
+    sink.export_days(k, scratch)
+    sink.export_days(filter_run_day(k, "2024-03-05"), scratch)
+    stored = spark.read.parquet(scratch)
+    assert stored.count() == 4
+    row = stored.where("service_name = '10.0.0.2'").first()
+    assert (row.res_stat_list, row.res_stat_list_freq, row.method_list) == ("", "1", None)
+
+
+def test_quarantine_then_detect(spark, scratch):
+    rows = [
+        knowledge_row("10.0.0.1", "2024-02-29", method=(["OPTIONS", None], [1, 5]), res_stat={"200": 1}),
+        knowledge_row("10.0.0.1", "2024-03-01", method=None),
+    ]
+    found = sink.detect_with_quarantine(knowledge_df(spark, rows), scratch, "2024-03-05")
+    assert [(r.service_name, r.abnormal_type) for r in found.collect()] == [("10.0.0.1", 3)]
+    problems = sorted((r.dimension, r.problem) for r in spark.read.parquet(scratch).collect())
+    assert problems == [
+        ("domain_invalid", "null_group"), ("ip", "null_group"), ("method", "null_element"),
+    ]
