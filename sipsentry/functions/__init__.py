@@ -1,22 +1,17 @@
 """Column expressions shared by the operators; all run inside the JVM."""
 
-from sipsentry.functions.delimited import count_token, delimited_entries, split_tokens
+from sipsentry.functions.delimited import count_token, split_tokens
 from sipsentry.functions.endpoints import endpoint_host, is_ipv4_endpoint
-from sipsentry.functions.histograms import (
-    entry_array,
-    histogram_entries,
-    sum_entries,
-    times,
-)
+from sipsentry.functions.histograms import group_array, has_entry, pairs, times, unnest_pairs
 
 __all__ = [
     "count_token",
-    "delimited_entries",
     "endpoint_host",
-    "entry_array",
-    "histogram_entries",
+    "group_array",
+    "has_entry",
     "is_ipv4_endpoint",
+    "pairs",
     "split_tokens",
-    "sum_entries",
     "times",
+    "unnest_pairs",
 ]

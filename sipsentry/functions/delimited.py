@@ -25,16 +25,3 @@ def count_token(token: Column) -> Column:
     ``try_cast`` alone would accept ``" 7"``, so the shape is checked first.
     """
     return F.when(token.rlike(COUNT_TOKEN_PATTERN), token.try_cast("bigint"))
-
-
-def delimited_entries(keys: Column, counts: Column, separator: str, dimension: str) -> Column:
-    """Tagged entries of one delimited pair: tokens paired by position up to the shorter
-    list, pairs whose count token is not a valid integer dropped."""
-    pairs = F.zip_with(
-        split_tokens(keys, separator),
-        split_tokens(counts, separator),
-        lambda k, c: F.struct(
-            F.lit(dimension).alias("dimension"), k.alias("key"), count_token(c).alias("freq")
-        ),
-    )
-    return F.filter(pairs, lambda e: e["key"].isNotNull() & e["freq"].isNotNull())

@@ -1,34 +1,27 @@
-"""Turn a pair of parallel key and count arrays into an array of usable entries."""
+"""Unnest pairs of parallel key and count arrays, and compare shares exactly."""
 
 from __future__ import annotations
 
-from typing import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sipsentry.schemas import Histogram
 
-ENTRY_STRUCT = "array<struct<dimension:string,key:string,freq:bigint>>"
+def pairs(keys: Column, freqs: Column) -> Column:
+    """The arrays zipped position by position into ``(key, freq)`` structs.
 
+    ``arrays_zip`` pads the shorter array with NULLs; a NULL array gives NULL.
+    """
+    return F.arrays_zip(keys.alias("key"), freqs.alias("freq"))
 
-def entry_array(keys: Column, freqs: Column, dimension: str | None = None) -> Column:
-    """Pair the i-th key with the i-th count and keep pairs where both are set.
 
-    ``zip_with`` pads the shorter array with NULLs, so dropping pairs with a
-    NULL side cuts unequal arrays to the shorter one.  A NULL array gives a
-    NULL result; callers that concatenate wrap it in :func:`or_empty`.
-    With ``dimension`` each entry also carries that name.
-    """
+def complete(pair: Column) -> Column:
+    """True for a pair whose key and count are both set."""
+    return pair["key"].isNotNull() & pair["freq"].isNotNull()
 
-    def pair(k: Column, f: Column) -> Column:
-        fields = [k.alias("key"), f.alias("freq")]
-        if dimension is not None:
-            fields.insert(0, F.lit(dimension).alias("dimension"))
-        return F.struct(*fields)
 
-    zipped = F.zip_with(keys, freqs, pair)
-    return F.filter(zipped, lambda e: e["key"].isNotNull() & e["freq"].isNotNull())
+def has_entry(keys: Column, freqs: Column) -> Column:
+    """True when the arrays hold at least one complete pair (stops at the first one)."""
+    return F.coalesce(F.exists(pairs(keys, freqs), complete), F.lit(False))
 
 
 def group_array(histograms) -> Column:
@@ -44,44 +37,16 @@ def group_array(histograms) -> Column:
 def unnest_pairs(df: DataFrame, carry: list[str], outer: bool = False) -> DataFrame:
     """Unnest ``ks``/``fs`` array columns into ``key``/``freq`` rows, keeping complete pairs.
 
-    ``arrays_zip`` pads the shorter array with NULLs, so dropping rows with a
-    NULL side pairs by position up to the shorter array and skips NULL
-    elements.  Generator and filter both stay inside whole-stage code
-    generation.  With ``outer``, rows whose arrays give no pair are kept once
-    with NULL ``key`` and ``freq``.
+    Dropping rows with a NULL side pairs by position up to the shorter array
+    and skips NULL elements.  Generator and filter both stay inside
+    whole-stage code generation.  With ``outer``, rows whose arrays give no
+    pair at all are kept once with NULL ``key`` and ``freq`` (and so are
+    incomplete pairs; callers filter).
     """
-    zipped = F.arrays_zip(F.col("ks").alias("key"), F.col("fs").alias("freq"))
+    zipped = pairs(F.col("ks"), F.col("fs"))
     gen = F.inline_outer(zipped) if outer else F.inline(zipped)
-    pairs = df.select(*carry, gen)
-    complete = F.col("key").isNotNull() & F.col("freq").isNotNull()
-    return pairs.where(complete) if not outer else pairs
-
-
-def or_empty(entries: Column) -> Column:
-    """Replace a NULL entry array by an empty one of the tagged entry type."""
-    return F.coalesce(entries, F.array().cast(ENTRY_STRUCT))
-
-
-def histogram_entries(histograms: tuple[Histogram, ...] | list[Histogram]) -> Column:
-    """One array holding the tagged entries of several histograms of a knowledge row."""
-    parts = [
-        or_empty(entry_array(F.col(h.keys), F.col(h.freqs), h.name)) for h in histograms
-    ]
-    return parts[0] if len(parts) == 1 else F.concat(*parts)
-
-
-def sum_entries(entries: Column, predicate: Callable[[Column], Column] | None = None) -> Column:
-    """Exact BIGINT sum of the counts of an entry array, optionally of matching entries only.
-
-    ANSI arithmetic raises on overflow instead of wrapping.  A NULL array sums to NULL.
-    """
-    if predicate is None:
-        return F.aggregate(entries, F.lit(0).cast("bigint"), lambda acc, e: acc + e["freq"])
-    return F.aggregate(
-        entries,
-        F.lit(0).cast("bigint"),
-        lambda acc, e: acc + F.when(predicate(e), e["freq"]).otherwise(F.lit(0).cast("bigint")),
-    )
+    out = df.select(*carry, gen)
+    return out if outer else out.where(F.col("key").isNotNull() & F.col("freq").isNotNull())
 
 
 def times(value: Column, factor: int) -> Column:

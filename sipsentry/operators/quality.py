@@ -5,19 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sipsentry.functions.histograms import entry_array
+from sipsentry.functions.histograms import complete, has_entry, pairs
 from sipsentry.schemas import DIMENSIONS
 
-PROBLEMS = ("null_group", "null_array", "length_mismatch", "null_element")
-
-
 def _group_defects(group: str, keys: Column, freqs: Column, dimension: str) -> list[Column]:
     """Structs ``(dimension, problem)`` for each defect of one group, or NULL where clean."""
     both = keys.isNotNull() & freqs.isNotNull()
     paired = F.least(F.size(keys), F.size(freqs))
     has_null = F.exists(
-        F.slice(F.zip_with(keys, freqs, lambda k, f: k.isNull() | f.isNull()), 1, F.greatest(paired, F.lit(1))),
-        lambda x: x,
+        F.slice(pairs(keys, freqs), 1, F.greatest(paired, F.lit(1))), lambda p: ~complete(p)
     )
     cases = [
         (F.col(group).isNull(), "null_group"),
@@ -62,7 +58,7 @@ def incomplete_profiles(knowledge: DataFrame) -> DataFrame:
         "stat_time",
         "service_name",
         *[
-            F.coalesce(F.size(entry_array(F.col(h.keys), F.col(h.freqs))) > 0, F.lit(False)).alias(h.name)
+            has_entry(F.col(h.keys), F.col(h.freqs)).alias(h.name)
             for h in DIMENSIONS
         ],
     )
