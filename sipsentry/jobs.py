@@ -349,7 +349,7 @@ def responder_ip_components(
 
 ENDPOINT_SQL_PATTERN = ENDPOINT_BODY
 
-_JUDGED = [
+JUDGED_ARRAYS = [
     ("domain_invalid", "domain_invalid.domain_invalid_list", "domain_invalid.domain_invalid_list_freq"),
     ("ip", "res_ip_platform.res_ip_list", "res_ip_platform.res_ip_list_freq"),
     ("method", "method.method_list", "method.method_list_freq"),
@@ -357,7 +357,7 @@ _JUDGED = [
 ]
 
 
-def _entries_sql(groups, where: str = "TRUE", extra: str = "") -> str:
+def entries_sql(groups, where: str = "TRUE", extra: str = "") -> str:
     """Entries of the given histograms of ``service_knowledge`` rows matching ``where``."""
     parts = []
     for dim, keys, freqs in groups:
@@ -404,13 +404,13 @@ s AS (
 """
 
 
-ALL_ENTRIES_SQL = _entries_sql(_JUDGED)
-RUN_DAY_ENTRIES_SQL = _entries_sql(_JUDGED, "stat_time = DATE '{run_day}'")
-METHOD_ENTRIES_SQL = _entries_sql(_JUDGED[2:3])
-RESPONSE_IP_ENTRIES_SQL = _entries_sql(_JUDGED[1:2])
+ALL_ENTRIES_SQL = entries_sql(JUDGED_ARRAYS)
+RUN_DAY_ENTRIES_SQL = entries_sql(JUDGED_ARRAYS, "stat_time = DATE '{run_day}'")
+METHOD_ENTRIES_SQL = entries_sql(JUDGED_ARRAYS[2:3])
+RESPONSE_IP_ENTRIES_SQL = entries_sql(JUDGED_ARRAYS[1:2])
 MERGED_HISTOGRAM_SQL = (
     "SELECT stat_time, service_name, dimension, key, CAST(SUM(freq) AS BIGINT) AS freq FROM ("
-    + _entries_sql([_JUDGED[0], _JUDGED[2], _JUDGED[3]])
+    + entries_sql([JUDGED_ARRAYS[0], JUDGED_ARRAYS[2], JUDGED_ARRAYS[3]])
     + ") GROUP BY ALL"
 )
 MERGED_IP_HISTOGRAM_SQL = (
@@ -449,7 +449,7 @@ RUN_DAY_EVIDENCE_SQL = _judge_sql(RUN_DAY_ENTRIES_SQL).replace(
 
 RUN_DAY_SERVICE_COUNT_SQL = f"""
 SELECT DATE '{{run_day}}' AS stat_time, CAST(COUNT(DISTINCT service_name) AS BIGINT) AS n_services
-FROM ({_entries_sql(_JUDGED[:1], "stat_time = DATE '{run_day}'")})
+FROM ({entries_sql(JUDGED_ARRAYS[:1], "stat_time = DATE '{run_day}'")})
 """
 
 RUN_DAY_COUNTS_SQL = f"""
@@ -459,7 +459,7 @@ SELECT DATE '{{run_day}}' AS stat_time,
 """
 
 RESTATED_FINDINGS_SQL = f"""
-WITH a AS ({_judge_sql(_entries_sql(_JUDGED, "epoch_us(ingest_time) < (epoch_us(CAST(stat_time AS TIMESTAMP)) + 5 * 86400000000)"))}),
+WITH a AS ({_judge_sql(entries_sql(JUDGED_ARRAYS, "epoch_us(ingest_time) < (epoch_us(CAST(stat_time AS TIMESTAMP)) + 5 * 86400000000)"))}),
 b AS ({ALL_DAYS_FINDINGS_SQL})
 SELECT found_time, service_name, abnormal_type, 'added' AS change FROM (SELECT * FROM b EXCEPT SELECT * FROM a)
 UNION ALL
@@ -491,7 +491,7 @@ QUARANTINE_SQL = "\nUNION ALL\n".join(
         WHERE {keys}[g.i] IS NULL OR {freqs}[g.i] IS NULL) THEN 'null_element' END
   ]) AS problem) p
 WHERE p.problem IS NOT NULL"""
-        for dim, keys, freqs in _JUDGED
+        for dim, keys, freqs in JUDGED_ARRAYS
     ]
 )
 
@@ -571,7 +571,7 @@ COLLECTED_IP_SQL = f"""
 SELECT stat_time, service_name,
   string_agg(key, ',' ORDER BY key COLLATE "C", freq) AS keys,
   string_agg(CAST(freq AS VARCHAR), ',' ORDER BY key COLLATE "C", freq) AS freqs
-FROM ({_entries_sql(_JUDGED[1:2], "stat_time = DATE '{run_day}'")}) GROUP BY ALL
+FROM ({entries_sql(JUDGED_ARRAYS[1:2], "stat_time = DATE '{run_day}'")}) GROUP BY ALL
 """
 
 EXPORTED_DELIMITED_SQL = f"""
