@@ -50,7 +50,6 @@ MEASURE_COLUMNS = [
 ]
 
 
-
 def _zero() -> Column:
     return F.lit(0).cast("bigint")
 
