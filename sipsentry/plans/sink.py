@@ -23,6 +23,7 @@ from sipsentry.operators.findings import dedupe_findings
 from sipsentry.operators.rules import DEFAULT_RULES, RuleFn
 from sipsentry.plans.daily import RunCounts, detect_outliers, observed_findings
 from sipsentry.schemas import FINDINGS_COLUMNS
+from sipsentry.session import checkpoint_root
 from sipsentry.sources.tables import read_findings
 
 
@@ -62,31 +63,44 @@ def run_daily_detection(
 def replace_day_findings(spark: SparkSession, findings: DataFrame, sink_path: str, day: dt.date) -> None:
     """Replace the sink's rows of ``day`` with ``findings`` (rows of that day), idempotently.
 
-    Uses a static-partition ``INSERT OVERWRITE``: the day's partition is
-    replaced as one committed job, even when there are no findings, and rows
-    of every other day are untouched.  Repeats in ``findings`` collapse, so a
-    rerun, or a run after a stopped attempt, leaves the same table.
+    The day's findings are computed once and checkpointed to the shared
+    checkpoint folder.  When there are any, a dynamic partition overwrite
+    stages the new files and swaps the day's partition in at commit, so a
+    failed write leaves the old rows in place.  When there are none, a
+    static-partition ``INSERT OVERWRITE`` clears the day.  Rows of every other
+    day are untouched; repeats collapse, so a rerun, or a run after a stopped
+    attempt, leaves the same table.
     """
+    checkpoint_root(spark)
+    rows = (
+        findings.where((F.col("found_time") == F.lit(day)) & F.col("service_name").isNotNull())
+        .select(*FINDINGS_COLUMNS)
+        .distinct()
+        .checkpoint(eager=True)
+    )
+    if not rows.isEmpty():
+        (
+            rows.coalesce(1)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("found_time")
+            .parquet(sink_path)
+        )
+        return
     suffix = uuid.uuid4().hex
     table = f"findings_sink_{suffix}"
     location = sink_path.replace("'", "\\'")
-    view = f"findings_of_day_{suffix}"
     spark.sql(
         f"CREATE TABLE {table} (service_name STRING, abnormal_type INT, found_time DATE) "
         f"USING parquet PARTITIONED BY (found_time) LOCATION '{location}'"
     )
     try:
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-        rows = findings.where(
-            (F.col("found_time") == F.lit(day)) & F.col("service_name").isNotNull()
-        ).select("service_name", "abnormal_type").distinct()
-        rows.createOrReplaceTempView(view)
         spark.sql(
             f"INSERT OVERWRITE TABLE {table} PARTITION (found_time = DATE '{day.isoformat()}') "
-            f"SELECT service_name, abnormal_type FROM {view}"
+            "SELECT CAST(NULL AS STRING) AS service_name, CAST(NULL AS INT) AS abnormal_type WHERE false"
         )
     finally:
-        spark.catalog.dropTempView(view)
         # Dropping an external table removes only its catalog entry, never the files.
         spark.sql(f"DROP TABLE IF EXISTS {table}")
 
