@@ -14,13 +14,18 @@ from sipsentry.schemas import DELIMITED_SCHEMA, FINDINGS_SCHEMA, KNOWLEDGE_SCHEM
 
 def read_knowledge(spark: SparkSession, path: str) -> DataFrame:
     """Every knowledge row with its nested histograms intact: NULL groups, NULL or
-    empty arrays, NULL elements and unequal arrays are kept as stored."""
-    return spark.read.schema(KNOWLEDGE_SCHEMA).parquet(path)
+    empty arrays, NULL elements and unequal arrays are kept as stored.
+
+    The table may be one folder of files or partitioned by ``stat_time``; in
+    the latter case day filters prune partitions.  Columns come in the
+    declared order either way.
+    """
+    return spark.read.schema(KNOWLEDGE_SCHEMA).parquet(path).select(*KNOWLEDGE_SCHEMA.names)
 
 
 def read_delimited(spark: SparkSession, path: str) -> DataFrame:
     """The legacy export whose histograms are delimited key and count strings."""
-    return spark.read.schema(DELIMITED_SCHEMA).parquet(path)
+    return spark.read.schema(DELIMITED_SCHEMA).parquet(path).select(*DELIMITED_SCHEMA.names)
 
 
 def read_findings(spark: SparkSession, path: str) -> DataFrame:

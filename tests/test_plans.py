@@ -30,3 +30,22 @@ def test_profiles_shuffle_twice(spark, tables):
     plan = _plan(jobs.service_profiles(spark, tables))
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == 2
     assert "EvalPython" not in plan
+
+
+def test_day_partitioned_knowledge_is_pruned(spark, tables, scratch):
+    """Stored partitioned by day, the run day's filter prunes partitions instead of scanning all."""
+    from pyspark.sql import functions as F
+
+    from sipsentry.plans import daily
+    from sipsentry.sources import read_knowledge
+
+    jobs.knowledge(spark, tables).write.partitionBy("stat_time").parquet(scratch)
+    partitioned = read_knowledge(spark, scratch)
+    found = daily.detect_outliers(partitioned, "2026-10-20")
+    plan = _plan(found)
+    filters = [line for line in plan.splitlines() if line.startswith("PartitionFilters")][0]
+    assert "stat_time" in filters and "2026-10-15" in filters
+    want = jobs.detect_outliers(spark, tables, as_of="2026-10-20")
+    assert found.exceptAll(want).count() == 0 and want.exceptAll(found).count() == 0
+    assert partitioned.columns == jobs.knowledge(spark, tables).columns
+    assert partitioned.where(F.col("stat_time").isNull()).count() == 0
