@@ -77,3 +77,16 @@ def test_compaction_merges_all_five_groups(spark):
     assert s.ingest_time == dt.datetime(2024, 1, 9)
     v = got["v"]
     assert v.method is None and v.ingest_time == dt.datetime(2024, 1, 3)
+
+
+def test_late_rows_ignore_session_time_zone(spark, tables):
+    from sipsentry import jobs
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        utc = sorted(tuple(r) for r in jobs.late_rows_per_day(spark, tables).collect())
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        shifted = sorted(tuple(r) for r in jobs.late_rows_per_day(spark, tables).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == shifted
