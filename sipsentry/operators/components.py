@@ -48,7 +48,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             )
         )
         nxt = _checkpointed(nxt)
-        changed = nxt.where("changed").limit(1).count() > 0
+        changed = not nxt.where("changed").isEmpty()
         labels = nxt.select("node", "label")
         if not changed:
             break
