@@ -6,7 +6,7 @@ import datetime as dt
 from dataclasses import dataclass
 from typing import Mapping
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sipsentry.operators.days import (
@@ -27,7 +27,8 @@ from sipsentry.operators.rules import (
     measure_aggregates,
 )
 from sipsentry.schemas import DIMENSIONS, FINDINGS_COLUMNS
-from sipsentry.sources.jdbc import scan_entries_jdbc, write_findings_jdbc
+from sipsentry.session import checkpoint_root
+from sipsentry.sources.jdbc import Database, scan_entries_jdbc, write_findings_jdbc
 
 
 def detect_outliers(
@@ -39,8 +40,9 @@ def detect_outliers(
     """Findings of the run day ``as_of + offset_days``: one row per service and fired rule.
 
     Plan: one scan (day filter and nested-field pruning pushed into Parquet),
-    per-row measures, one shuffle of partial sums per ``(day, service)``,
-    then all rules in a single projection.
+    entries generated inside whole-stage code generation, conditional sums
+    with one shuffle of partial sums per ``(day, service)``, then all rules in
+    a single projection.
     """
     day = resolve_run_day(as_of, offset_days)
     rows = knowledge.where(F.col("stat_time") == F.lit(day))
@@ -152,10 +154,10 @@ def restate_late_findings(knowledge: DataFrame, lag_days: int = -DEFAULT_OFFSET_
 
 
 def detect_outliers_jdbc(
-    spark,
-    source,
+    spark: SparkSession,
+    source: Database,
     knowledge_table: str,
-    sink,
+    sink: Database,
     sink_table: str,
     as_of: dt.date | str | None = None,
     offset_days: int = DEFAULT_OFFSET_DAYS,
@@ -167,9 +169,10 @@ def detect_outliers_jdbc(
 
     Each judged dimension is read for the run day through a database
     subquery that filters and unnests; the four entry sets are judged
-    together and the findings appended to ``sink_table`` in batches.  Returns
-    the findings as a plan over the source database (not over the sink).
-    A database error fails the run.
+    together and the findings appended to ``sink_table`` in batches.  The
+    findings are checkpointed to the shared checkpoint folder first, so the
+    source database is read once and the returned rows are exactly those
+    written.  A database error fails the run.
     """
     day = resolve_run_day(as_of, offset_days)
     parts = [
@@ -179,6 +182,7 @@ def detect_outliers_jdbc(
     entries = parts[0]
     for p in parts[1:]:
         entries = entries.unionByName(p)
-    findings = judge(entry_measures(entries), rules)
+    checkpoint_root(spark)
+    findings = judge(entry_measures(entries), rules).checkpoint(eager=True)
     write_findings_jdbc(findings, sink, sink_table)
     return findings
