@@ -20,8 +20,15 @@ def complete(pair: Column) -> Column:
 
 
 def has_entry(keys: Column, freqs: Column) -> Column:
-    """True when the arrays hold at least one complete pair (stops at the first one)."""
-    return F.coalesce(F.exists(pairs(keys, freqs), complete), F.lit(False))
+    """True when the arrays hold at least one complete pair.
+
+    The first pair settles it in the common case; only otherwise are the
+    arrays zipped and searched.
+    """
+    first = F.try_element_at(keys, F.lit(1)).isNotNull() & F.try_element_at(freqs, F.lit(1)).isNotNull()
+    return F.when(first, F.lit(True)).otherwise(
+        F.coalesce(F.exists(pairs(keys, freqs), complete), F.lit(False))
+    )
 
 
 def group_array(histograms) -> Column:
