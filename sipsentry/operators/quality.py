@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sipsentry.functions.histograms import complete, has_entry, pairs
+from sipsentry.functions.histograms import has_entry
 from sipsentry.schemas import DIMENSIONS
 
 def _group_defects(group: str, keys: Column, freqs: Column, dimension: str) -> list[Column]:
     """Structs ``(dimension, problem)`` for each defect of one group, or NULL where clean."""
     both = keys.isNotNull() & freqs.isNotNull()
     paired = F.least(F.size(keys), F.size(freqs))
-    has_null = F.exists(
-        F.slice(pairs(keys, freqs), 1, F.greatest(paired, F.lit(1))), lambda p: ~complete(p)
+    width = F.greatest(paired, F.lit(1))
+    has_null = F.exists(F.slice(keys, 1, width), lambda k: k.isNull()) | F.exists(
+        F.slice(freqs, 1, width), lambda f: f.isNull()
     )
     cases = [
         (F.col(group).isNull(), "null_group"),
