@@ -19,3 +19,23 @@ def test_daily_rerun_and_dedupe(spark, tables, scratch):
     main(["dedupe", "--sink", scratch])
     stored = read_findings(spark, scratch)
     assert stored.count() == stored.distinct().count()
+
+
+def test_compact_export_and_stream_commands(spark, tables):
+    from sipsentry.plans import daily
+    from sipsentry.session import fresh_folder
+    from sipsentry.sources import read_knowledge
+    from sipsentry.streaming import read_current_findings
+
+    knowledge = table_path(tables, "service_knowledge")
+    compacted, exported, verdicts, ckpt, landing = (fresh_folder(spark, p) for p in ("c", "e", "v", "k", "l"))
+    main(["compact", "--knowledge", knowledge, "--out", compacted, "--as-of", "2026-10-20"])
+    main(["export", "--knowledge", knowledge, "--out", exported, "--all-days"])
+    assert spark.read.parquet(compacted).select("stat_time").distinct().count() == 1
+    assert spark.read.parquet(exported).select("stat_time").distinct().count() > 1
+    rows = read_knowledge(spark, knowledge)
+    rows.write.parquet(landing)
+    main(["stream", "--landing", landing, "--out", verdicts, "--checkpoint", ckpt, "--once"])
+    found = read_current_findings(spark, verdicts)
+    want = daily.detect_all_days(rows)
+    assert found.exceptAll(want).count() == 0 and want.exceptAll(found).count() == 0
