@@ -614,6 +614,18 @@ FROM ({ALL_ENTRIES_SQL}) GROUP BY stat_time, service_name
 """
 
 
+PROFILES_SQL = f"""
+WITH m AS (SELECT stat_time, service_name, dimension, key, SUM(freq) AS freq FROM ({ALL_ENTRIES_SQL}) GROUP BY ALL)
+SELECT service_name, stat_time,
+""" + ",\n".join(
+    f"""  list(key ORDER BY key COLLATE "C") FILTER (WHERE dimension = '{d}') AS {d}_list,
+  list(CAST(freq AS BIGINT) ORDER BY key COLLATE "C") FILTER (WHERE dimension = '{d}') AS {d}_list_freq"""
+    for d in ("domain_invalid", "ip", "method", "res_stat")
+) + """
+FROM m GROUP BY service_name, stat_time
+"""
+
+
 def reference_sql(as_of: str, offset_days: int = DEFAULT_OFFSET_DAYS) -> dict[str, str]:
     """Reference SQL of each job with a run day, bound to ``as_of + offset_days``."""
     run_day = resolve_run_day(as_of, offset_days).isoformat()
@@ -650,5 +662,8 @@ def reference_sql(as_of: str, offset_days: int = DEFAULT_OFFSET_DAYS) -> dict[st
         "new_abnormal_services": NEW_ABNORMAL_SQL,
         "rule_threshold_sweep": THRESHOLD_SWEEP_SQL,
         "service_rule_measures": RULE_MEASURES_SQL,
+        "service_profiles": PROFILES_SQL,
+        # Profiles built from the knowledge table judge exactly as detection over all days.
+        "judge_profiles": ALL_DAYS_FINDINGS_SQL,
     }
     return {name: sql.replace("{run_day}", run_day) for name, sql in bound.items()}
