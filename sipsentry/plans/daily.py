@@ -81,8 +81,8 @@ def detect_outliers_delimited(
 
 
 def run_report(knowledge: DataFrame, as_of=None, offset_days: int = DEFAULT_OFFSET_DAYS) -> DataFrame:
-    """One row for the run day: ``n_evaluations`` (4 per judged service, the number the
-    original job prints) and ``n_findings``."""
+    """One row for the run day: ``n_evaluations`` (4 rule evaluations per judged service)
+    and ``n_findings``."""
     day = resolve_run_day(as_of, offset_days)
     measures = knowledge_measures(knowledge.where(F.col("stat_time") == F.lit(day)))
     return measures.agg(

@@ -53,7 +53,7 @@ def test_late_rows(spark):
 
 
 def test_compaction_keeps_findings(spark, tables, odd_tables):
-    """Law: detection on the compacted table equals detection on the original."""
+    """Law: detection on the compacted table equals detection on the uncompacted one."""
     from sipsentry.jobs import knowledge
 
     for folder in (tables, odd_tables):
