@@ -12,9 +12,10 @@ import uuid
 from typing import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from sipsentry.operators.days import DEFAULT_OFFSET_DAYS, filter_run_day
+from sipsentry.operators.days import DEFAULT_OFFSET_DAYS, resolve_run_day
 from sipsentry.operators.delimited import export_delimited
 from sipsentry.operators.profiles import compact_knowledge
 from sipsentry.operators.quality import quarantine_bad_entries
@@ -60,51 +61,63 @@ def run_daily_detection(
     return RunCounts(day, len(rules) * n_judged, findings_obs.get.get("n", 0))
 
 
-def replace_day_findings(spark: SparkSession, findings: DataFrame, sink_path: str, day: dt.date) -> None:
-    """Replace the sink's rows of ``day`` with ``findings`` (rows of that day), idempotently.
+def replace_day(spark: SparkSession, rows: DataFrame, path: str, day: dt.date, day_column: str) -> None:
+    """Replace the rows of ``day`` in a table partitioned by ``day_column`` with ``rows``.
 
-    The day's findings are computed once and checkpointed to the shared
+    The day's rows are computed once and checkpointed to the shared
     checkpoint folder.  When there are any, a dynamic partition overwrite
     stages the new files and swaps the day's partition in at commit, so a
     failed write leaves the old rows in place.  When there are none, a
-    static-partition ``INSERT OVERWRITE`` clears the day.  Rows of every other
-    day are untouched; repeats collapse, so a rerun, or a run after a stopped
-    attempt, leaves the same table.
+    static-partition ``INSERT OVERWRITE`` clears the day.  Other days are
+    untouched, so a rerun leaves the same table.
     """
     checkpoint_root(spark)
-    rows = (
-        findings.where((F.col("found_time") == F.lit(day)) & F.col("service_name").isNotNull())
-        .select(*FINDINGS_COLUMNS)
-        .distinct()
-        .checkpoint(eager=True)
-    )
+    rows = rows.where(F.col(day_column) == F.lit(day)).checkpoint(eager=True)
     if not rows.isEmpty():
         (
-            rows.coalesce(1)
-            .write.mode("overwrite")
+            rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("found_time")
-            .parquet(sink_path)
+            .partitionBy(day_column)
+            .parquet(path)
         )
         return
-    suffix = uuid.uuid4().hex
-    table = f"findings_sink_{suffix}"
-    location = sink_path.replace("'", "\\'")
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return  # no table or no rows yet, so nothing to clear
+        raise
+    data_fields = [f for f in rows.schema.fields if f.name != day_column]
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_fields)
+    nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_fields)
+    table = f"day_table_{uuid.uuid4().hex}"
+    location = path.replace("'", "\\'")
     spark.sql(
-        f"CREATE TABLE {table} (service_name STRING, abnormal_type INT, found_time DATE) "
-        f"USING parquet PARTITIONED BY (found_time) LOCATION '{location}'"
+        f"CREATE TABLE {table} ({columns}, `{day_column}` DATE) "
+        f"USING parquet PARTITIONED BY (`{day_column}`) LOCATION '{location}'"
     )
     try:
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
         spark.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION (found_time = DATE '{day.isoformat()}') "
-            "SELECT CAST(NULL AS STRING) AS service_name, CAST(NULL AS INT) AS abnormal_type WHERE false"
+            f"INSERT OVERWRITE TABLE {table} PARTITION (`{day_column}` = DATE '{day.isoformat()}') "
+            f"SELECT {nulls} WHERE false"
         )
     finally:
         # Dropping an external table removes only its catalog entry, never the files.
         spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
+def replace_day_findings(spark: SparkSession, findings: DataFrame, sink_path: str, day: dt.date) -> None:
+    """Replace the sink's rows of ``day`` with ``findings`` (rows of that day), idempotently.
+
+    Repeats collapse and rows without a service name are never written; rows
+    of every other day are untouched, so a rerun, or a run after a stopped
+    attempt, leaves the same table.
+    """
+    rows = findings.where(F.col("service_name").isNotNull()).select(*FINDINGS_COLUMNS).distinct()
+    replace_day(spark, rows, sink_path, day, "found_time")
+
+
 def rerun_day(
     spark: SparkSession,
     knowledge: DataFrame,
@@ -174,9 +187,10 @@ def detect_with_quarantine(
     """Set aside the run day's malformed histogram groups, then judge the usable entries.
 
     The defects of the run day replace that day's rows in the quarantine
-    table (partitioned by ``stat_time``).  The returned findings are judged on
+    table (partitioned by ``stat_time``), also when there are none left.  The returned findings are judged on
     the complete key/count pairs only, exactly as the daily run judges them.
     """
-    day_rows = filter_run_day(knowledge, as_of, offset_days)
-    write_day_partitions(quarantine_bad_entries(day_rows), quarantine_path)
-    return detect_outliers(day_rows, as_of, offset_days, rules)
+    day = resolve_run_day(as_of, offset_days)
+    day_rows = knowledge.where(F.col("stat_time") == F.lit(day))
+    replace_day(knowledge.sparkSession, quarantine_bad_entries(day_rows), quarantine_path, day, "stat_time")
+    return detect_outliers(day_rows, day, 0, rules)

@@ -152,3 +152,17 @@ def test_quarantine_then_detect(spark, scratch):
     assert problems == [
         ("domain_invalid", "null_group"), ("ip", "null_group"), ("method", "null_element"),
     ]
+
+
+def test_quarantine_rerun_clears_fixed_day(spark, scratch):
+    bad = [knowledge_row("10.0.0.1", "2024-02-29", method=(["OPTIONS", None], [1, 5]), res_stat={"200": 1},
+                         domain_invalid={"0": 1}, ip={"10.0.0.1": 1})]
+    good = [knowledge_row("10.0.0.1", "2024-02-29", method={"OPTIONS": 1}, res_stat={"200": 1},
+                          domain_invalid={"0": 1}, ip={"10.0.0.1": 1})]
+    ddl = "service_name string, ingest_time timestamp, dimension string, problem string, stat_time date"
+    sink.detect_with_quarantine(knowledge_df(spark, bad), scratch, "2024-03-05")
+    assert spark.read.schema(ddl).parquet(scratch).count() == 1
+    sink.detect_with_quarantine(knowledge_df(spark, good), scratch, "2024-03-05")
+    assert spark.read.schema(ddl).parquet(scratch).count() == 0
+    sink.detect_with_quarantine(knowledge_df(spark, good), scratch, "2024-03-05")
+    assert spark.read.schema(ddl).parquet(scratch).count() == 0
