@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from sipsentry.session import checkpoint_root
 
-# Safety net against a non-converging loop; each round at least halves label distances.
+# Upper bound on rounds. Labels only ever decrease, so the loop converges; pointer jumping
+# keeps the number of rounds small even for long chains of shared addresses.
 MAX_ROUNDS = 200
 
 
