@@ -32,6 +32,9 @@ def _row(**pairs):
         (" a#&#b", "1#&#99999999999999999999", [(" a", 1)]),
         ("a", None, []),
         (None, "1", []),
+        ("a#&#b#&#c", "007#&#+#&#-0", [("a", 7), ("c", 0)]),
+        ("a#&#b", "9223372036854775807#&#9223372036854775808", [("a", 9223372036854775807)]),
+        ("a#&#b", "\u0663#&#\uff17", []),  # Arabic-Indic three, full-width seven
     ],
 )
 def test_parse_tokens(spark, keys, counts, expected):
