@@ -39,10 +39,18 @@ def tables(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
 
 
+def table_folder(data_root: str, which: str) -> str:
+    """A table folder under the test-data root; skips the test when that folder is absent."""
+    folder = os.path.join(data_root, which)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {which} tables under {data_root}")
+    return folder
+
+
 @pytest.fixture(scope="session")
 def odd_tables(data_root) -> str:
     """Small tables with NULLs, repeated rows and repeated keys."""
-    return os.path.join(data_root, "odd")
+    return table_folder(data_root, "odd")
 
 
 @pytest.fixture()

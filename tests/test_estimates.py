@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from build import knowledge_df, knowledge_row
+from conftest import table_folder
 from sipsentry import jobs
 from sipsentry.operators import components, estimates, merge, rules, unnest
 
@@ -22,7 +23,7 @@ FOLDERS = ["sf0.01", "odd"]
 
 @pytest.mark.parametrize("which", FOLDERS)
 def test_approx_distinct_ips(spark, data_root, which):
-    tables = f"{data_root}/{which}"
+    tables = table_folder(data_root, which)
     k = jobs.knowledge(spark, tables)
     est = jobs.approx_distinct_response_ips(spark, tables)
     exact = (
@@ -37,7 +38,7 @@ def test_approx_distinct_ips(spark, data_root, which):
 
 @pytest.mark.parametrize("which", FOLDERS)
 def test_approx_services_per_day(spark, data_root, which):
-    k = jobs.knowledge(spark, f"{data_root}/{which}")
+    k = jobs.knowledge(spark, table_folder(data_root, which))
     est = estimates.approx_services_per_day(k)
     exact = k.groupBy("stat_time").agg(F.count_distinct("service_name").alias("exact"))
     rows = est.join(exact, "stat_time").collect()
@@ -49,7 +50,7 @@ def test_approx_services_per_day(spark, data_root, which):
 @pytest.mark.parametrize("which", FOLDERS)
 def test_share_quantiles_rank(spark, data_root, which):
     shares = rules.key_share(
-        unnest.unnest_histogram(jobs.knowledge(spark, f"{data_root}/{which}"), "domain_invalid"), "domain_invalid", "1"
+        unnest.unnest_histogram(jobs.knowledge(spark, table_folder(data_root, which)), "domain_invalid"), "domain_invalid", "1"
     ).where("total > 0")
     population = {}
     for r in shares.collect():
@@ -114,7 +115,7 @@ def test_components_small(spark):
 
 @pytest.mark.parametrize("which", FOLDERS)
 def test_components_match_union_find(spark, data_root, which):
-    k = jobs.knowledge(spark, f"{data_root}/{which}").where(F.col("stat_time") == F.lit("2026-10-15").cast("date"))
+    k = jobs.knowledge(spark, table_folder(data_root, which)).where(F.col("stat_time") == F.lit("2026-10-15").cast("date"))
     merged = merge.merge_ip_histogram(k)
     edges = [(r.service_name, r.key) for r in merged.where("freq > 0").collect()]
     got = {r.service_name: (r.component, r.n_services) for r in components.responder_ip_components(merged).collect()}

@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import table_folder
 from sipsentry import jobs
 from sipsentry.operators import merge, unnest
 
@@ -22,7 +23,7 @@ def _same(a, b):
 
 @pytest.mark.parametrize("which", FOLDERS)
 def test_maps_flatten_to_merged_entries(spark, data_root, which):
-    folder = f"{data_root}/{which}"
+    folder = table_folder(data_root, which)
     maps = jobs.service_histogram_maps(spark, folder)
     flat = maps.select("stat_time", "service_name", "dimension", F.explode("histogram").alias("key", "freq"))
     assert _same(flat, _merged(spark, folder))
@@ -34,7 +35,7 @@ def test_maps_flatten_to_merged_entries(spark, data_root, which):
 
 @pytest.mark.parametrize("which", FOLDERS)
 def test_profiles_flatten_to_merged_entries(spark, data_root, which):
-    folder = f"{data_root}/{which}"
+    folder = table_folder(data_root, which)
     profiles = jobs.service_profiles(spark, folder)
     parts = []
     for d in ("domain_invalid", "ip", "method", "res_stat"):
@@ -59,7 +60,7 @@ def test_profiles_flatten_to_merged_entries(spark, data_root, which):
 
 @pytest.mark.parametrize("which", FOLDERS)
 def test_scan_and_run_day_keep_rows(spark, data_root, which):
-    folder = f"{data_root}/{which}"
+    folder = table_folder(data_root, which)
     raw = spark.read.parquet(jobs.table_path(folder, jobs.KNOWLEDGE))
     scanned = jobs.scan_knowledge(spark, folder)
     assert _same(scanned, raw)

@@ -10,6 +10,7 @@ from collections import Counter
 import duckdb
 import pytest
 
+from conftest import table_folder
 from sipsentry import jobs
 
 AS_OF = "2026-10-20"
@@ -81,7 +82,7 @@ def test_every_reference_has_a_job():
 @pytest.mark.parametrize("name", sorted(JOBS))
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_job_matches_reference(spark, data_root, name, which):
-    folder = f"{data_root}/{which}"
+    folder = table_folder(data_root, which)
     df = JOBS[name](spark, folder)
     got = Counter(tuple(_norm(v) for v in r) for r in df.collect())
     cols, want = _duck(folder, jobs.reference_sql(AS_OF)[name])
