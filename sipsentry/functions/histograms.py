@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sipsentry.schemas import Histogram
+
 
 def pairs(keys: Column, freqs: Column) -> Column:
     """The arrays zipped position by position into ``(key, freq)`` structs.
@@ -31,7 +35,7 @@ def has_entry(keys: Column, freqs: Column) -> Column:
     )
 
 
-def group_array(histograms) -> Column:
+def group_array(histograms: Sequence[Histogram]) -> Column:
     """One ``(dimension, ks, fs)`` struct per histogram of a row, for a first-level ``inline``."""
     return F.array(
         *[

@@ -27,7 +27,7 @@ from sipsentry.operators import (
     unnest,
 )
 from sipsentry.functions.endpoints import ENDPOINT_BODY
-from sipsentry.operators.days import DEFAULT_OFFSET_DAYS, filter_run_day, resolve_run_day
+from sipsentry.operators.days import DEFAULT_OFFSET_DAYS, RunDay, filter_run_day, resolve_run_day
 from sipsentry.plans import daily
 from sipsentry.sources.tables import read_delimited, read_findings, read_knowledge
 
@@ -62,7 +62,7 @@ def scan_knowledge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_run_day_job(
-    spark: SparkSession, tables_dir: str, as_of=None, offset_days: int = DEFAULT_OFFSET_DAYS
+    spark: SparkSession, tables_dir: str, as_of: RunDay = None, offset_days: int = DEFAULT_OFFSET_DAYS
 ) -> DataFrame:
     """Knowledge rows of the run day, unchanged."""
     return _run_day_knowledge(spark, tables_dir, as_of, offset_days)
@@ -125,7 +125,7 @@ def collect_delimited(
     spark: SparkSession,
     tables_dir: str,
     dimension: str = "ip",
-    as_of=None,
+    as_of: RunDay = None,
     offset_days: int = DEFAULT_OFFSET_DAYS,
 ) -> DataFrame:
     """One dimension's raw entries of the run day as delimited key and count strings."""
@@ -134,7 +134,7 @@ def collect_delimited(
 
 
 def export_delimited(
-    spark: SparkSession, tables_dir: str, as_of=None, offset_days: int = DEFAULT_OFFSET_DAYS
+    spark: SparkSession, tables_dir: str, as_of: RunDay = None, offset_days: int = DEFAULT_OFFSET_DAYS
 ) -> DataFrame:
     """The run day's knowledge in the legacy wide format."""
     rows = _run_day_knowledge(spark, tables_dir, as_of, offset_days)
@@ -150,21 +150,21 @@ def parse_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def detect_outliers(
-    spark: SparkSession, tables_dir: str, as_of=None, offset_days: int = DEFAULT_OFFSET_DAYS
+    spark: SparkSession, tables_dir: str, as_of: RunDay = None, offset_days: int = DEFAULT_OFFSET_DAYS
 ) -> DataFrame:
     """Findings of the run day."""
     return daily.detect_outliers(knowledge(spark, tables_dir), as_of, offset_days)
 
 
 def detect_outliers_backfill(
-    spark: SparkSession, tables_dir: str, from_day=FIRST_DAY, to_day=LAST_DAY
+    spark: SparkSession, tables_dir: str, from_day: RunDay = FIRST_DAY, to_day: RunDay = LAST_DAY
 ) -> DataFrame:
     """Findings of every day in ``[from_day, to_day]``, each day judged on its own rows."""
     return daily.detect_day_range(knowledge(spark, tables_dir), from_day, to_day)
 
 
 def detect_outliers_delimited(
-    spark: SparkSession, tables_dir: str, as_of=None, offset_days: int = DEFAULT_OFFSET_DAYS
+    spark: SparkSession, tables_dir: str, as_of: RunDay = None, offset_days: int = DEFAULT_OFFSET_DAYS
 ) -> DataFrame:
     """Findings of the run day from the legacy export."""
     rows = read_delimited(spark, table_path(tables_dir, DELIMITED))
@@ -215,7 +215,7 @@ def judge_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def finding_evidence(
-    spark: SparkSession, tables_dir: str, as_of=None, offset_days: int = DEFAULT_OFFSET_DAYS
+    spark: SparkSession, tables_dir: str, as_of: RunDay = None, offset_days: int = DEFAULT_OFFSET_DAYS
 ) -> DataFrame:
     """Findings of the run day with the hit and total behind each."""
     rows = _run_day_knowledge(spark, tables_dir, as_of, offset_days)
@@ -223,14 +223,14 @@ def finding_evidence(
 
 
 def count_services(
-    spark: SparkSession, tables_dir: str, as_of=None, offset_days: int = DEFAULT_OFFSET_DAYS
+    spark: SparkSession, tables_dir: str, as_of: RunDay = None, offset_days: int = DEFAULT_OFFSET_DAYS
 ) -> DataFrame:
     """Services with invalid-domain data on the run day."""
     return daily.count_services(knowledge(spark, tables_dir), as_of, offset_days)
 
 
 def count_findings(
-    spark: SparkSession, tables_dir: str, as_of=None, offset_days: int = DEFAULT_OFFSET_DAYS
+    spark: SparkSession, tables_dir: str, as_of: RunDay = None, offset_days: int = DEFAULT_OFFSET_DAYS
 ) -> DataFrame:
     """Rule evaluations and findings of the run day."""
     return daily.run_report(knowledge(spark, tables_dir), as_of, offset_days)
@@ -288,7 +288,7 @@ def daily_finding_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeat_offenders(
-    spark: SparkSession, tables_dir: str, from_day=FIRST_DAY, to_day=LAST_DAY
+    spark: SparkSession, tables_dir: str, from_day: RunDay = FIRST_DAY, to_day: RunDay = LAST_DAY
 ) -> DataFrame:
     """Services flagged by one rule on several days of a range."""
     found = daily.detect_day_range(knowledge(spark, tables_dir), from_day, to_day)
@@ -296,7 +296,7 @@ def repeat_offenders(
 
 
 def new_abnormal_services(
-    spark: SparkSession, tables_dir: str, as_of=None, offset_days: int = DEFAULT_OFFSET_DAYS
+    spark: SparkSession, tables_dir: str, as_of: RunDay = None, offset_days: int = DEFAULT_OFFSET_DAYS
 ) -> DataFrame:
     """Findings of the run day never recorded in the sink before that day."""
     day = resolve_run_day(as_of, offset_days)
@@ -326,7 +326,7 @@ def share_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rule_threshold_sweep(
-    spark: SparkSession, tables_dir: str, as_of=None, offset_days: int = DEFAULT_OFFSET_DAYS
+    spark: SparkSession, tables_dir: str, as_of: RunDay = None, offset_days: int = DEFAULT_OFFSET_DAYS
 ) -> DataFrame:
     """Services rules 1 and 2 would flag on the run day under other shares."""
     rows = _run_day_knowledge(spark, tables_dir, as_of, offset_days)
@@ -334,7 +334,7 @@ def rule_threshold_sweep(
 
 
 def responder_ip_components(
-    spark: SparkSession, tables_dir: str, as_of=None, offset_days: int = DEFAULT_OFFSET_DAYS
+    spark: SparkSession, tables_dir: str, as_of: RunDay = None, offset_days: int = DEFAULT_OFFSET_DAYS
 ) -> DataFrame:
     """Clusters of services sharing responding addresses on the run day."""
     rows = _run_day_knowledge(spark, tables_dir, as_of, offset_days)

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 DEFAULT_OFFSET_DAYS = -5
 
+# A day given as a date or an ISO string; None means today where a reference day is asked for.
+RunDay = dt.date | str | None
+
 
 def resolve_run_day(as_of: dt.date | str | None = None, offset_days: int = DEFAULT_OFFSET_DAYS) -> dt.date:
     """``as_of + offset_days`` calendar days, resolved once on the driver.

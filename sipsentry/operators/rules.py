@@ -23,7 +23,7 @@ Measures (all BIGINT, 0 when the dimension has no entries):
 
 from __future__ import annotations
 
-from typing import Callable, Mapping
+from typing import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from sipsentry.functions.endpoints import endpoint_host, is_ipv4_endpoint
 from sipsentry.functions.histograms import times
 from sipsentry.operators.unnest import unnest_groups
-from sipsentry.schemas import DIMENSIONS, FINDINGS_COLUMNS
+from sipsentry.schemas import DIMENSIONS, FINDINGS_COLUMNS, Histogram
 
 # Keys the rules look for, compared byte for byte.
 INVALID_DOMAIN_KEY = "1"
@@ -113,7 +113,7 @@ def entry_measures(entries: DataFrame, keys: tuple[str, ...] = ("stat_time", "se
     return entries.groupBy(*keys).agg(*measure_aggregates())
 
 
-def knowledge_measures(knowledge: DataFrame, histograms=DIMENSIONS) -> DataFrame:
+def knowledge_measures(knowledge: DataFrame, histograms: Sequence[Histogram] = DIMENSIONS) -> DataFrame:
     """Measures per day and service straight from knowledge rows.
 
     Entries are generated inside whole-stage code generation and summed with

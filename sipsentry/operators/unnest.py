@@ -8,6 +8,8 @@ arrays, give no entries.  Keys are kept byte for byte and zero counts stay.
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from sipsentry.schemas import (
 JUDGED_GROUPS = ("domain_invalid", "method", "res_stat")
 
 
-def unnest_groups(knowledge: DataFrame, histograms: tuple[Histogram, ...] | list[Histogram]) -> DataFrame:
+def unnest_groups(knowledge: DataFrame, histograms: Sequence[Histogram]) -> DataFrame:
     """Entries of several histograms from one scan, in one generator.
 
     The table is read once however many dimensions are wanted, and only the
@@ -33,7 +35,7 @@ def unnest_groups(knowledge: DataFrame, histograms: tuple[Histogram, ...] | list
 
 
 def unnest_groups_with(
-    knowledge: DataFrame, histograms: tuple[Histogram, ...] | list[Histogram], carry: list[str]
+    knowledge: DataFrame, histograms: Sequence[Histogram], carry: list[str]
 ) -> DataFrame:
     """Entries of several histograms, carrying extra row columns (such as ``ingest_time``).
 

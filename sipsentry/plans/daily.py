@@ -80,7 +80,7 @@ def detect_outliers_delimited(
     return judge(entry_measures(parse_delimited(rows)), rules)
 
 
-def run_report(knowledge: DataFrame, as_of=None, offset_days: int = DEFAULT_OFFSET_DAYS) -> DataFrame:
+def run_report(knowledge: DataFrame, as_of: dt.date | str | None = None, offset_days: int = DEFAULT_OFFSET_DAYS) -> DataFrame:
     """One row for the run day: ``n_evaluations`` (4 rule evaluations per judged service)
     and ``n_findings``."""
     day = resolve_run_day(as_of, offset_days)
@@ -91,7 +91,7 @@ def run_report(knowledge: DataFrame, as_of=None, offset_days: int = DEFAULT_OFFS
     ).select(F.lit(day).alias("stat_time"), "n_evaluations", "n_findings")
 
 
-def count_services(knowledge: DataFrame, as_of=None, offset_days: int = DEFAULT_OFFSET_DAYS) -> DataFrame:
+def count_services(knowledge: DataFrame, as_of: dt.date | str | None = None, offset_days: int = DEFAULT_OFFSET_DAYS) -> DataFrame:
     """Distinct services with at least one usable ``domain_invalid`` entry on the run day."""
     day = resolve_run_day(as_of, offset_days)
     rows = knowledge.where((F.col("stat_time") == F.lit(day)) & F.col("service_name").isNotNull())
@@ -112,7 +112,7 @@ class RunCounts:
 
 def observed_findings(
     knowledge: DataFrame,
-    as_of=None,
+    as_of: dt.date | str | None = None,
     offset_days: int = DEFAULT_OFFSET_DAYS,
     rules: Mapping[int, RuleFn] = DEFAULT_RULES,
 ) -> tuple[dt.date, DataFrame, Observation, Observation]:
