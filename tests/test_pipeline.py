@@ -37,7 +37,7 @@ def test_only_the_run_day_is_judged(spark):
 def test_empty_day_gives_empty_findings(spark):
     found = daily.detect_outliers(_three_days(spark), "2030-01-01")
     assert found.count() == 0
-    assert found.schema == FINDINGS_SCHEMA or [f.name for f in found.schema] == FINDINGS_SCHEMA.names
+    assert [(f.name, f.dataType) for f in found.schema] == [(f.name, f.dataType) for f in FINDINGS_SCHEMA]
 
 
 def test_report_counts(spark):
