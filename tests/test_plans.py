@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import re
 
 from sipsentry import jobs
@@ -9,8 +11,10 @@ from sipsentry import jobs
 
 def _plan(df) -> str:
     """The formatted physical plan, as ``DataFrame.explain("formatted")`` prints it."""
-    jvm = df.sparkSession._jvm
-    return jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
 
 
 def test_daily_detection_plan(spark, tables):
