@@ -626,6 +626,24 @@ FROM m GROUP BY service_name, stat_time
 """
 
 
+# Reachability by recursion over address-sharing pairs: fine for a test oracle, quadratic in
+# component size, unlike the label propagation of the job itself.
+RESPONDER_COMPONENTS_SQL = f"""
+WITH RECURSIVE
+m AS (SELECT service_name, key, SUM(freq) AS freq
+      FROM ({entries_sql(JUDGED_ARRAYS[1:2], "stat_time = DATE '{run_day}'")}) GROUP BY ALL),
+edges AS (SELECT DISTINCT service_name AS node, key AS via FROM m WHERE freq > 0),
+links AS (SELECT DISTINCT a.node AS src, b.node AS dst FROM edges a JOIN edges b ON a.via = b.via),
+reach(src, dst) AS (
+  SELECT src, dst FROM links
+  UNION
+  SELECT r.src, l.dst FROM reach r JOIN links l ON r.dst = l.src),
+comp AS (SELECT src AS service_name, MIN(dst) AS component FROM reach GROUP BY src)
+SELECT service_name, component, CAST(COUNT(*) OVER (PARTITION BY component) AS BIGINT) AS n_services
+FROM comp
+"""
+
+
 def reference_sql(as_of: str, offset_days: int = DEFAULT_OFFSET_DAYS) -> dict[str, str]:
     """Reference SQL of each job with a run day, bound to ``as_of + offset_days``."""
     run_day = resolve_run_day(as_of, offset_days).isoformat()
@@ -665,5 +683,6 @@ def reference_sql(as_of: str, offset_days: int = DEFAULT_OFFSET_DAYS) -> dict[st
         "service_profiles": PROFILES_SQL,
         # Profiles built from the knowledge table judge exactly as detection over all days.
         "judge_profiles": ALL_DAYS_FINDINGS_SQL,
+        "responder_ip_components": RESPONDER_COMPONENTS_SQL,
     }
     return {name: sql.replace("{run_day}", run_day) for name, sql in bound.items()}

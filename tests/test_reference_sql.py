@@ -51,6 +51,7 @@ JOBS = {
     "service_rule_measures": jobs.service_rule_measures,
     "service_profiles": jobs.service_profiles,
     "judge_profiles": jobs.judge_profiles,
+    "responder_ip_components": lambda s, d: jobs.responder_ip_components(s, d, as_of=AS_OF),
 }
 
 
