@@ -27,7 +27,8 @@ from sipsentry.operators import (
     unnest,
 )
 from sipsentry.functions.endpoints import ENDPOINT_BODY
-from sipsentry.operators.days import DEFAULT_OFFSET_DAYS, RunDay, filter_run_day, resolve_run_day
+from sipsentry.operators import days
+from sipsentry.operators.days import DEFAULT_OFFSET_DAYS, RunDay, resolve_run_day
 from sipsentry.plans import daily
 from sipsentry.sources.tables import read_delimited, read_findings, read_knowledge
 
@@ -50,7 +51,7 @@ def knowledge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _run_day_knowledge(spark, tables_dir, as_of, offset_days) -> DataFrame:
-    return filter_run_day(knowledge(spark, tables_dir), as_of, offset_days)
+    return days.filter_run_day(knowledge(spark, tables_dir), as_of, offset_days)
 
 
 # Scans and unnesting ------------------------------------------------------------------
@@ -61,7 +62,7 @@ def scan_knowledge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return knowledge(spark, tables_dir)
 
 
-def filter_run_day_job(
+def filter_run_day(
     spark: SparkSession, tables_dir: str, as_of: RunDay = None, offset_days: int = DEFAULT_OFFSET_DAYS
 ) -> DataFrame:
     """Knowledge rows of the run day, unchanged."""

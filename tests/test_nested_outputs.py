@@ -64,5 +64,5 @@ def test_scan_and_run_day_keep_rows(spark, data_root, which):
     raw = spark.read.parquet(jobs.table_path(folder, jobs.KNOWLEDGE))
     scanned = jobs.scan_knowledge(spark, folder)
     assert _same(scanned, raw)
-    day = jobs.filter_run_day_job(spark, folder, as_of="2026-10-20")
+    day = jobs.filter_run_day(spark, folder, as_of="2026-10-20")
     assert _same(day, raw.where(F.col("stat_time") == F.lit("2026-10-15").cast("date")))
