@@ -26,7 +26,7 @@ JUDGED_GROUPS = ("domain_invalid", "method", "res_stat")
 
 
 def unnest_groups(knowledge: DataFrame, histograms: Sequence[Histogram]) -> DataFrame:
-    """Entries of several histograms from one scan, in one generator.
+    """Entries of several histograms from one scan.
 
     The table is read once however many dimensions are wanted, and only the
     named nested fields are read from Parquet.
