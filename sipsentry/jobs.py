@@ -134,6 +134,19 @@ def collect_delimited(
     return delimited.collect_delimited(unnest.unnest_all_histograms(rows), dimension)
 
 
+def collect_delimited_chunked(
+    spark: SparkSession,
+    tables_dir: str,
+    dimension: str = "ip",
+    chunk_size: int = 1000,
+    as_of: RunDay = None,
+    offset_days: int = DEFAULT_OFFSET_DAYS,
+) -> DataFrame:
+    """The run day's delimited strings of one dimension in numbered chunks of bounded size."""
+    rows = _run_day_knowledge(spark, tables_dir, as_of, offset_days)
+    return delimited.collect_delimited_chunked(unnest.unnest_all_histograms(rows), dimension, chunk_size)
+
+
 def export_delimited(
     spark: SparkSession, tables_dir: str, as_of: RunDay = None, offset_days: int = DEFAULT_OFFSET_DAYS
 ) -> DataFrame:
@@ -575,6 +588,17 @@ SELECT stat_time, service_name,
 FROM ({entries_sql(JUDGED_ARRAYS[1:2], "stat_time = DATE '{run_day}'")}) GROUP BY ALL
 """
 
+CHUNKED_IP_SQL = f"""
+WITH r AS (
+  SELECT stat_time, service_name, key, freq,
+    (ROW_NUMBER() OVER (PARTITION BY stat_time, service_name ORDER BY key COLLATE "C", freq) - 1) // 1000 AS chunk
+  FROM ({entries_sql(JUDGED_ARRAYS[1:2], "stat_time = DATE '{run_day}'")}))
+SELECT stat_time, service_name, CAST(chunk AS INTEGER) AS chunk,
+  string_agg(key, ',' ORDER BY key COLLATE "C", freq) AS keys,
+  string_agg(CAST(freq AS VARCHAR), ',' ORDER BY key COLLATE "C", freq) AS freqs
+FROM r GROUP BY stat_time, service_name, chunk
+"""
+
 EXPORTED_DELIMITED_SQL = f"""
 WITH e AS ({RUN_DAY_ENTRIES_SQL}),
 d AS (SELECT stat_time, service_name, dimension,
@@ -657,6 +681,7 @@ def reference_sql(as_of: str, offset_days: int = DEFAULT_OFFSET_DAYS) -> dict[st
         "distinct_keys_per_profile": HISTOGRAM_SIZES_SQL,
         "collect_delimited": COLLECTED_IP_SQL,
         "export_delimited": EXPORTED_DELIMITED_SQL,
+        "collect_delimited_chunked": CHUNKED_IP_SQL,
         "parse_delimited": PARSED_DELIMITED_SQL,
         "detect_outliers": RUN_DAY_FINDINGS_SQL,
         "detect_outliers_backfill": ALL_DAYS_FINDINGS_SQL,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sipsentry.functions.delimited import count_token, split_tokens
@@ -91,3 +91,51 @@ def export_delimited(entries: DataFrame) -> DataFrame:
         keys, freqs = _joined(F.col(dim), sep)
         out += [keys.alias(column), freqs.alias(f"{column}_freq")]
     return wide.select(*out)
+
+
+def collect_delimited_chunked(entries: DataFrame, dimension: str, chunk_size: int = 100_000) -> DataFrame:
+    """The key and count strings of :func:`collect_delimited`, cut into chunks of at most
+    ``chunk_size`` entries, numbered from 0 per service and day.
+
+    Joining a service-day's chunks in order (with the separator) gives exactly
+    its ``collect_delimited`` strings, but no row, task or shuffle record has to
+    hold more than one chunk, however busy the service.  Identical
+    ``(key, count)`` pairs are counted first; a running sum over the distinct
+    pairs (ordered by key, then count) gives each pair its first entry
+    position, and a pair spanning a chunk boundary is split between chunks.
+    """
+    if chunk_size < 1:
+        raise ValueError("chunk_size must be positive")
+    sep = SEPARATORS[dimension]
+    keys = ["stat_time", "service_name"]
+    pairs = (
+        entries.where(F.col("dimension") == F.lit(dimension))
+        .groupBy(*keys, "key", "freq")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    before = Window.partitionBy(*keys).orderBy("key", "freq").rowsBetween(Window.unboundedPreceding, -1)
+    size = F.lit(chunk_size).cast("bigint")
+    placed = pairs.withColumn("start", F.coalesce(F.sum("n").over(before), F.lit(0).cast("bigint")))
+    end = F.col("start") + F.col("n")
+    pieces = placed.select(
+        *keys, "key", "freq", "start", "n",
+        F.explode(F.sequence(F.floor(F.col("start") / size), F.floor((end - 1) / size))).alias("chunk"),
+    ).withColumn(
+        "count",
+        F.least(end, (F.col("chunk") + 1) * size) - F.greatest(F.col("start"), F.col("chunk") * size),
+    )
+    collected = pieces.groupBy(*keys, "chunk").agg(
+        F.sort_array(F.collect_list(F.struct("key", "freq", "count"))).alias("pieces")
+    )
+    expanded = F.flatten(
+        F.transform(
+            F.col("pieces"),
+            lambda p: F.array_repeat(
+                F.struct(p["key"].alias("key"), p["freq"].alias("freq")), p["count"].cast("int")
+            ),
+        )
+    )
+    joined_keys, joined_freqs = _joined(expanded, sep)
+    return collected.select(
+        *keys, F.col("chunk").cast("int").alias("chunk"), joined_keys.alias("keys"), joined_freqs.alias("freqs")
+    )

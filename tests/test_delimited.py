@@ -68,3 +68,29 @@ def test_export_then_parse_gives_back_entries(spark, tables):
     assert clean.count() == entries.count()
     back = delimited.parse_delimited(delimited.export_delimited(entries))
     assert entries.exceptAll(back).count() == 0 and back.exceptAll(entries).count() == 0
+
+
+@pytest.mark.parametrize("size", [1, 3, 1000])
+def test_chunks_rebuild_the_whole_strings(spark, tables, size):
+    from sipsentry.jobs import knowledge
+
+    k = knowledge(spark, tables).where(F.col("stat_time") == F.lit("2026-10-15").cast("date"))
+    entries = unnest.unnest_all_histograms(k)
+    whole = {(r.stat_time, r.service_name): (r.keys, r.freqs) for r in delimited.collect_delimited(entries, "method").collect()}
+    chunks = {}
+    for r in delimited.collect_delimited_chunked(entries, "method", size).collect():
+        chunks.setdefault((r.stat_time, r.service_name), []).append((r.chunk, r.keys, r.freqs))
+        assert len(r.freqs.split("#&#")) <= size
+    rebuilt = {
+        key: ("#&#".join(c[1] for c in sorted(v)), "#&#".join(c[2] for c in sorted(v)))
+        for key, v in chunks.items()
+    }
+    assert rebuilt == whole
+    assert all(sorted(c[0] for c in v) == list(range(len(v))) for v in chunks.values())
+
+
+def test_repeated_pair_split_across_chunks(spark):
+    rows = [knowledge_row("s", "2024-01-01", method=(["a"] * 5 + ["b"], [1] * 5 + [2]))]
+    entries = unnest.unnest_all_histograms(knowledge_df(spark, rows))
+    got = sorted((r.chunk, r.keys, r.freqs) for r in delimited.collect_delimited_chunked(entries, "method", 2).collect())
+    assert got == [(0, "a#&#a", "1#&#1"), (1, "a#&#a", "1#&#1"), (2, "a#&#b", "1#&#2")]

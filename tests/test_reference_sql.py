@@ -25,6 +25,7 @@ JOBS = {
     "distinct_keys_per_profile": jobs.distinct_keys_per_profile,
     "collect_delimited": lambda s, d: jobs.collect_delimited(s, d, as_of=AS_OF),
     "export_delimited": lambda s, d: jobs.export_delimited(s, d, as_of=AS_OF),
+    "collect_delimited_chunked": lambda s, d: jobs.collect_delimited_chunked(s, d, as_of=AS_OF),
     "parse_delimited": jobs.parse_delimited,
     "detect_outliers": lambda s, d: jobs.detect_outliers(s, d, as_of=AS_OF),
     "detect_outliers_backfill": jobs.detect_outliers_backfill,
