@@ -15,8 +15,10 @@ import argparse
 import json
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from sipsentry.operators.days import DEFAULT_OFFSET_DAYS, filter_run_day
+from sipsentry.operators.days import DEFAULT_OFFSET_DAYS, filter_run_day, resolve_run_day
+from sipsentry.operators.quality import quarantine_bad_entries
 from sipsentry.plans import daily, sink
 from sipsentry.sources.tables import read_knowledge
 from sipsentry.streaming import (
@@ -40,6 +42,7 @@ def _parser() -> argparse.ArgumentParser:
         cmd = sub.add_parser(name, help=text)
         cmd.add_argument("--knowledge", required=True)
         cmd.add_argument("--sink", required=True)
+        cmd.add_argument("--quarantine", default=None, help="also replace the day's malformed groups here")
         day_args(cmd)
 
     cmd = sub.add_parser("backfill", help="judge every day of a range and append the findings")
@@ -76,6 +79,11 @@ def main(argv: list[str] | None = None) -> dict:
     report: dict = {"command": args.command}
     if args.command in ("daily", "rerun"):
         knowledge = read_knowledge(spark, args.knowledge)
+        if args.quarantine:
+            day = resolve_run_day(args.as_of, args.offset_days)
+            defects = quarantine_bad_entries(knowledge.where(F.col("stat_time") == F.lit(day)))
+            sink.replace_day(spark, defects, args.quarantine, day, "stat_time")
+            args.as_of, args.offset_days = day, 0
         if args.command == "daily":
             counts = sink.run_daily_detection(knowledge, args.sink, args.as_of, args.offset_days)
         else:

@@ -8,8 +8,13 @@ from sipsentry.sources.tables import read_findings
 
 
 def test_daily_rerun_and_dedupe(spark, tables, scratch):
+    from sipsentry.session import fresh_folder
+
     knowledge = table_path(tables, "service_knowledge")
-    first = main(["daily", "--knowledge", knowledge, "--sink", scratch, "--as-of", "2026-10-20"])
+    quarantine = fresh_folder(spark, "quarantine")
+    first = main(["daily", "--knowledge", knowledge, "--sink", scratch, "--as-of", "2026-10-20",
+                  "--quarantine", quarantine])
+    assert spark.read.parquet(quarantine).select("stat_time").distinct().count() == 1
     assert first["run_day"] == "2026-10-15" and first["n_findings"] == 33
     main(["daily", "--knowledge", knowledge, "--sink", scratch, "--as-of", "2026-10-20"])
     assert read_findings(spark, scratch).count() == 66
