@@ -6,6 +6,8 @@ import contextlib
 import io
 import re
 
+import pytest
+
 from sipsentry import jobs
 
 
@@ -53,3 +55,15 @@ def test_day_partitioned_knowledge_is_pruned(spark, tables, scratch):
     assert found.exceptAll(want).count() == 0 and want.exceptAll(found).count() == 0
     assert partitioned.columns == jobs.knowledge(spark, tables).columns
     assert partitioned.where(F.col("stat_time").isNull()).count() == 0
+
+
+@pytest.mark.parametrize(
+    "job",
+    ["detect_outliers_backfill", "detect_invalid_domain", "detect_ip_mismatch", "detect_options_only",
+     "detect_no_response", "service_rule_measures", "restate_late_findings"],
+)
+def test_detection_family_shuffles_once(spark, tables, job):
+    plan = _plan(getattr(jobs, job)(spark, tables))
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == 1, job
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) == 1, job
+    assert "EvalPython" not in plan
