@@ -54,3 +54,44 @@ def test_null_name_is_unknown(spark):
     df = spark.createDataFrame([(None,)], "service_name string")
     row = endpoints.endpoint_hosts(endpoints.classify_endpoints(df)).first()
     assert row.is_endpoint is None and row.host is None
+
+
+def _parsed_endpoint(name: str) -> bool:
+    """IPv4 endpoint test by parsing: four dotted decimals, optional port, no leading zeros."""
+    host, colon, port = name.partition(":")
+    if colon and not (port.isascii() and port.isdigit() and port[0] != "0" and 1 <= int(port) <= 65535):
+        return False
+    parts = host.split(".")
+    if len(parts) != 4:
+        return False
+    for i, part in enumerate(parts):
+        if not (part.isascii() and part.isdigit()) or (len(part) > 1 and part[0] == "0"):
+            return False
+        if int(part) > 255 or (i == 0 and int(part) == 0):
+            return False
+    return True
+
+
+def test_endpoint_pattern_matches_parsing(spark):
+    import random
+
+    rng = random.Random(7)
+    pieces = ["0", "1", "9", "10", "01", "99", "100", "199", "255", "256", "300", "00", "", "65535", "65536", "5060"]
+    names = set()
+    for _ in range(4000):
+        n = rng.choice([3, 4, 4, 4, 5])
+        name = ".".join(rng.choice(pieces) for _ in range(n))
+        roll = rng.random()
+        if roll < 0.5:
+            name += ":" + rng.choice(pieces)
+        elif roll < 0.55:
+            name += ":" + rng.choice(pieces) + ":" + rng.choice(pieces)
+        elif roll < 0.6:
+            name = rng.choice([" ", "x", "\n", "٣"]) + name
+        elif roll < 0.65:
+            name += rng.choice([" ", "\n", "x"])
+        names.add(name)
+    df = spark.createDataFrame([(n,) for n in sorted(names)], "service_name string")
+    got = {r.service_name: r.is_endpoint for r in endpoints.classify_endpoints(df).collect()}
+    assert {n: _parsed_endpoint(n) for n in names} == got
+    assert sum(got.values()) >= 50  # the sample holds enough genuine endpoints
