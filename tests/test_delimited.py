@@ -94,3 +94,36 @@ def test_repeated_pair_split_across_chunks(spark):
     entries = unnest.unnest_all_histograms(knowledge_df(spark, rows))
     got = sorted((r.chunk, r.keys, r.freqs) for r in delimited.collect_delimited_chunked(entries, "method", 2).collect())
     assert got == [(0, "a#&#a", "1#&#1"), (1, "a#&#a", "1#&#1"), (2, "a#&#b", "1#&#2")]
+
+
+def _parsed(keys, counts, sep):
+    """Plain-Python parse of one delimited pair."""
+    if keys is None or counts is None:
+        return []
+    out = []
+    for k, c in zip(keys.split(sep), counts.split(sep)):
+        body = c[1:] if c[:1] in ("+", "-") else c
+        if body and body.isascii() and body.isdigit() and -(2**63) <= int(c) < 2**63:
+            out.append((k, int(c)))
+    return out
+
+
+def test_parse_matches_plain_python(spark):
+    import datetime as dt
+    import random
+
+    rng = random.Random(11)
+    # Made-up tokens, junk included on purpose.
+    keys = ["a", "", " a", "INVITE", "10.0.0.1", "x y", "٣"]
+    counts = ["1", "0", "007", "+3", "-2", "", " 7", "4.0", "1e3", "n/a", "-", "12x", "99999999999999999999", "٣"]
+    rows, want = [], []
+    for i in range(300):
+        n, m = rng.randint(0, 4), rng.randint(0, 4)
+        k = None if rng.random() < 0.05 else "#&#".join(rng.choice(keys) for _ in range(n))
+        c = None if rng.random() < 0.05 else "#&#".join(rng.choice(counts) for _ in range(m))
+        day = dt.date(2024, 1, 1) + dt.timedelta(days=i)
+        rows.append(_row(stat_time=day, method_list=k, method_list_freq=c))
+        want += [(day, key, freq) for key, freq in _parsed(k, c, "#&#")]
+    df = spark.createDataFrame(rows, DELIMITED_SCHEMA)
+    got = [(r.stat_time, r.key, r.freq) for r in delimited.parse_delimited(df).collect()]
+    assert sorted(got) == sorted(want)
