@@ -13,6 +13,10 @@ applies four fixed rules:
 Every operator is a ``DataFrame -> DataFrame`` function built from Spark's own
 expressions, so Catalyst prunes columns, pushes the day filter into the scan
 and plans partial aggregation before each shuffle.
+
+Entry points: :mod:`sipsentry.jobs` (one function per query over a folder of
+tables), :mod:`sipsentry.plans.sink` (the daily run and its sink writes),
+:mod:`sipsentry.streaming` (streaming jobs) and ``python -m sipsentry``.
 """
 
 from sipsentry.schemas import (
