@@ -120,3 +120,18 @@ FINDINGS_SCHEMA = T.StructType(
 PROFILE_COLUMNS = ["service_name", "stat_time"] + [
     c for d in DIMENSION_NAMES for c in (f"{d}_list", f"{d}_list_freq")
 ]
+
+PROFILE_SCHEMA = T.StructType(
+    [
+        T.StructField("service_name", T.StringType(), True),
+        T.StructField("stat_time", T.DateType(), True),
+    ]
+    + [
+        field
+        for d in DIMENSION_NAMES
+        for field in (
+            T.StructField(f"{d}_list", T.ArrayType(T.StringType(), True), True),
+            T.StructField(f"{d}_list_freq", T.ArrayType(T.LongType(), True), True),
+        )
+    ]
+)

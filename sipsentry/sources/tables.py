@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sipsentry.schemas import DELIMITED_SCHEMA, FINDINGS_SCHEMA, KNOWLEDGE_SCHEMA
+from sipsentry.schemas import DELIMITED_SCHEMA, FINDINGS_SCHEMA, KNOWLEDGE_SCHEMA, PROFILE_SCHEMA
 
 
 def read_knowledge(spark: SparkSession, path: str) -> DataFrame:
@@ -31,3 +31,8 @@ def read_delimited(spark: SparkSession, path: str) -> DataFrame:
 def read_findings(spark: SparkSession, path: str) -> DataFrame:
     """A findings sink, flat or partitioned by ``found_time``."""
     return spark.read.schema(FINDINGS_SCHEMA).parquet(path).select(*FINDINGS_SCHEMA.names)
+
+
+def read_profiles(spark: SparkSession, path: str) -> DataFrame:
+    """A stored profiles table: per service and day, four pairs of key and count arrays."""
+    return spark.read.schema(PROFILE_SCHEMA).parquet(path).select(*PROFILE_SCHEMA.names)

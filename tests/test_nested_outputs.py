@@ -66,3 +66,12 @@ def test_scan_and_run_day_keep_rows(spark, data_root, which):
     assert _same(scanned, raw)
     day = jobs.filter_run_day(spark, folder, as_of="2026-10-20")
     assert _same(day, raw.where(F.col("stat_time") == F.lit("2026-10-15").cast("date")))
+
+
+def test_stored_profiles_judge_like_built_ones(spark, tables, scratch):
+    from sipsentry.operators import rules
+    from sipsentry.sources import read_profiles
+
+    jobs.service_profiles(spark, tables).write.parquet(scratch)
+    stored = rules.judge_profiles(read_profiles(spark, scratch))
+    assert _same(stored, jobs.judge_profiles(spark, tables))
