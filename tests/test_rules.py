@@ -157,3 +157,16 @@ def test_null_service_gives_nothing(spark):
     rows = [knowledge_row(None, "2024-03-03", method={"OPTIONS": 2}, res_stat={"": 1})]
     assert daily.detect_all_days(knowledge_df(spark, rows)).collect() == []
     assert daily.detect_all_days(knowledge_df(spark, rows)).where(F.lit(True)).count() == 0
+
+
+def test_custom_rules_extend_the_defaults(spark):
+    """Rules are a mapping of code to a condition over the measures; callers may add their own."""
+    busy = {**rules.DEFAULT_RULES, 9: lambda m: m("method_total") > 100}
+    rows = [
+        knowledge_row("10.0.0.1", "2024-04-01", domain_invalid={"0": 1}, ip={"10.0.0.1": 1},
+                      method={"INVITE": 150}, res_stat={"200": 1}),
+        knowledge_row("10.0.0.2", "2024-04-01", domain_invalid={"0": 1}, ip={"10.0.0.2": 1},
+                      method={"INVITE": 5}, res_stat={"200": 1}),
+    ]
+    found = daily.detect_all_days(knowledge_df(spark, rows), busy).collect()
+    assert [(r.service_name, r.abnormal_type) for r in found] == [("10.0.0.1", 9)]
