@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -25,3 +25,36 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the shared checkpoint folder (not created)."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as Parquet under the shared checkpoint folder and read back.
+
+    Later steps read the files instead of computing ``df`` again, also after
+    an executor is lost, and the plan and its size estimates start afresh.
+    The folder is deleted when the application ends; ``drop_stored`` does it sooner.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, purpose)
+    df.write.parquet(path)
+    fs, folder = _hadoop_path(spark, path)
+    fs.deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def drop_stored(*tables: DataFrame) -> None:
+    """Delete the files of tables made by ``stored`` that nothing will read again."""
+    for table in tables:
+        spark = table.sparkSession
+        root = checkpoint_root(spark)
+        for parent in {name.rpartition("/")[0] for name in table.inputFiles()}:
+            fs, folder = _hadoop_path(spark, parent)
+            _, allowed = _hadoop_path(spark, root)
+            if folder.getParent().toUri().getPath() != allowed.toUri().getPath():
+                raise ValueError(f"{parent} is not a table stored by this application")
+            fs.delete(folder, True)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()), folder
