@@ -28,8 +28,9 @@ CELL_BITS = (16, 28)
 RANGE_BITS = 20
 # Windows that one group of the second pass holds, about, before the filter.
 WINDOWS_PER_GROUP = 4_000_000
-# A window counted more often than this is spread over all groups.
+# A window is spread over all groups if it is counted this often and this many times as often as others.
 COMMON = 10_000
+COMMON_TIMES = 100
 # Bytes of text per window, for sizing only.
 BYTES_PER_WORD = 6
 # Counted windows that a worker gathers before it hands on a sketch.
@@ -91,7 +92,7 @@ def text_windows(part: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarr
     return hashes[starts], text, (starts - words.offsets[text]).astype(np.uint32)
 
 
-def count_windows(docs: DataFrame, width: int, bits: int) -> Sketch:
+def count_windows(docs: DataFrame, width: int, bits: int, common_from: int) -> Sketch:
     """One sketch of all windows of ``text``, gathered in stretches of the input and added up by cell range."""
     range_bits = min(RANGE_BITS, bits)
 
@@ -127,11 +128,10 @@ def count_windows(docs: DataFrame, width: int, bits: int) -> Sketch:
                 [raw] = unpack(data, ["u1"])
                 steps = np.ascontiguousarray(raw.reshape(4, -1).T).view(np.uint32).ravel()
                 found = np.bincount(np.cumsum(steps), minlength=1 << range_bits)
-                total = counts.setdefault(key, np.zeros(1 << range_bits, np.uint16))
-                np.minimum(total + found, 0xFFFF, out=total, casting="unsafe")
+                counts[key] = counts.get(key, 0) + found
         for key, total in counts.items():
             repeated = np.packbits(total >= 2, bitorder="little").tobytes()
-            common = np.flatnonzero(total > COMMON).astype("<u4").tobytes()
+            common = np.flatnonzero(total >= common_from).astype("<u4").tobytes()
             yield pa.RecordBatch.from_pydict({"range": [key], "repeated": [repeated], "common": [common]})
 
     merged = (
@@ -140,8 +140,8 @@ def count_windows(docs: DataFrame, width: int, bits: int) -> Sketch:
     )
     out = Sketch(bits, [np.zeros(1 << bits - 3, np.uint8) for _ in range(ROWS)], [])
     common: list[list[np.ndarray]] = [[] for _ in range(ROWS)]
-    # At most 64 MB of bits, whatever the number of documents.
-    for key, repeated, full in merged.toLocalIterator():
+    # At most 64 MB of bits, and one very full cell in a hundred, whatever the number of documents.
+    for key, repeated, full in merged.collect():
         row, first = key >> 32, (key & 0xFFFFFFFF) << range_bits
         out.repeated[row][first >> 3 : (first >> 3) + len(repeated)] = np.frombuffer(repeated, np.uint8)
         common[row].append(np.frombuffer(full, "<u4") + np.uint32(first))
@@ -156,11 +156,22 @@ def first_in_smaller(data: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndar
     order = np.argsort(window)
     new = np.r_[True, window[order][1:] != window[order][:-1]]
     smallest = np.minimum.reduceat(doc[order], np.flatnonzero(new))[np.cumsum(new) - 1]
-    gone = order[(doc[order] > smallest) & (start[order] != BOUND_ONLY)]
-    gone = gone[np.lexsort((start[gone], check[gone], doc[gone]))]
+    gone = np.sort(order[(doc[order] > smallest) & (start[order] != BOUND_ONLY)])
     return doc[gone], check[gone], start[gone]
 
 
+def starts_by_document(data: list[bytes]) -> pa.Table:
+    """Packed (document, check, start) entries as one row per document, with its starts in order."""
+    columns = [unpack(d, ["<i8", "<u4", "<u4"]) for d in data]
+    doc, check, start = (np.concatenate(c) for c in zip(*columns))
+    order = np.lexsort((start, check, doc))
+    doc, check, start = doc[order], check[order], start[order]
+    new = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (check[1:] != check[:-1])])
+    ends = (np.r_[new, len(doc)] * start.itemsize).astype(np.int32)
+    starts = pa.Array.from_buffers(pa.binary(), len(new), [None, pa.py_buffer(ends), pa.py_buffer(start)])
+    return pa.table({"key": doc[new], "check": check[new].astype(np.int64), "starts": starts})
+
+
 def repeated_windows(docs: DataFrame, width: int, sketch: Sketch, n_groups: int) -> DataFrame:
     """``key``, ``check`` and ``starts`` (packed 32-bit numbers) of windows that start in a smaller document too."""
     shared = docs.sparkSession.sparkContext.broadcast(sketch)
@@ -200,16 +211,18 @@ def repeated_windows(docs: DataFrame, width: int, sketch: Sketch, n_groups: int)
 
     def compare(group: pa.Table) -> pa.Table:
         doc, check, start = first_in_smaller(group.column("entries").to_pylist())
-        new = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (check[1:] != check[:-1])]) if len(doc) else []
-        starts = pa.Array.from_buffers(
-            pa.binary(), len(new),
-            [None, pa.py_buffer((np.r_[new, len(doc)] * 4).astype(np.int32)), pa.py_buffer(start.astype("<u4"))],
-        )
-        return pa.table({"key": pa.array(doc[new] if len(doc) else [], pa.int64()),
-                         "check": pa.array(check[new] if len(doc) else [], pa.int64()), "starts": starts})
+        # Back to the documents, in as many groups.
+        to = mix(doc.astype(np.uint64)) % np.uint64(n_groups)
+        order = np.argsort(to, kind="stable")
+        cuts = np.searchsorted(to[order], np.arange(n_groups + 1))
+        parts = [(i, order[a:b]) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
+        data = [pack(doc[own], check[own], start[own]) for _, own in parts]
+        return pa.table({"g": pa.array([i for i, _ in parts], pa.int64()), "entries": pa.array(data, pa.binary())})
 
     found = docs.where("key is not null").mapInArrow(candidates, "g long, entries binary")
-    return found.groupBy("g").applyInArrow(compare, "key long, check long, starts binary")
+    return found.groupBy("g").applyInArrow(compare, "g long, entries binary").groupBy("g").applyInArrow(
+        lambda group: starts_by_document(group.column("entries").to_pylist()), "key long, check long, starts binary"
+    )
 
 
 def remove_repeats(docs: DataFrame, width: int = 13, key: str = "doc_id") -> DataFrame:
@@ -231,8 +244,8 @@ def remove_repeats(docs: DataFrame, width: int = 13, key: str = "doc_id") -> Dat
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = int(np.clip((n_bytes // BYTES_PER_WORD * 2).bit_length(), *CELL_BITS))
     n_groups = n_bytes // BYTES_PER_WORD // WINDOWS_PER_GROUP + 1
-    repeated = repeated_windows(docs, width, count_windows(docs, width, bits), n_groups)
-    starts = repeated.groupBy("key", "check").agg(F.collect_list("starts").alias("starts"))
+    common_from = max(COMMON, COMMON_TIMES * (n_bytes // BYTES_PER_WORD >> bits))
+    starts = repeated_windows(docs, width, count_windows(docs, width, bits, common_from), n_groups)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -241,7 +254,7 @@ def remove_repeats(docs: DataFrame, width: int = 13, key: str = "doc_id") -> Dat
                 edges = np.zeros(len(words.codes) + width + 1, np.int32)
                 for first, packed in zip(words.offsets.tolist(), part.column("starts").to_pylist()):
                     if packed:
-                        at = np.frombuffer(b"".join(packed), "<u4").astype(np.int64) + first
+                        at = np.frombuffer(packed, "<u4").astype(np.int64) + first
                         np.add.at(edges, at, 1)
                         np.add.at(edges, at + width, -1)
                 kept = np.cumsum(edges)[: len(words.codes)] == 0
