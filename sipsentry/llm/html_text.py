@@ -69,6 +69,9 @@ class LineParser(HTMLParser):
     def updatepos(self, i, j):
         return j  # positions in the page aren't needed
 
+    def parse_marked_section(self, i, report=1):
+        return self.parse_bogus_comment(i)  # as browsers do; the inherited method raises on unknown sections
+
     def end_line(self) -> None:
         if not self.text:
             return

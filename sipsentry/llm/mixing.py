@@ -132,7 +132,8 @@ def mix_sources(
     slots = source_slots(targets, block_words, seed)
     return Mixture(
         docs.join(targets.drop("src").withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source"),
-        blocks.join(slots, ["src", "block"]).select("row", "round", "start", "length", "shard"),
+        # Both grow with the words; the planner can't see that a few targets make many slots.
+        blocks.join(slots.hint("merge"), ["src", "block"]).select("row", "round", "start", "length", "shard"),
     )
 
 

@@ -198,7 +198,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, key: str
     )
     banded = nodes.select("node", F.explode(bands).alias("bucket"))
     heads = banded.groupBy("bucket").agg(F.min("node").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    buckets = stored(banded.join(heads, "bucket"), "buckets")
+    buckets = stored(banded.join(heads.hint("merge"), "bucket"), "buckets")
 
     node = lambda name: nodes.select(*(F.col(c).alias(f"{name}_{c}") for c in ("node", "key", "check", "n_shingles", "registers")))
     pairs = buckets.where("node != head").select(F.col("node").alias("src"), F.col("head").alias("dst")).distinct()

@@ -139,7 +139,7 @@ def link_vectors(vectors: DataFrame, least: float = 0.93, key: str = "vec_id", v
         F.sequence(F.lit(0).cast("long"), n_blocks - 1), lambda j: F.struct(F.least(part, j).alias("i"), F.greatest(part, j).alias("j"))
     )
     found = stored(
-        banded.join(shared, ["band", "bucket"]).select("band", "bucket", "node", part.alias("part"), F.explode(meets).alias("block"))
+        banded.join(shared.hint("merge"), ["band", "bucket"]).select("band", "bucket", "node", part.alias("part"), F.explode(meets).alias("block"))
         .join(nodes, "node").select("band", "bucket", "block", "part", "node", "copies", "unit", "codes")
         .groupBy("band", "bucket", "block")
         .applyInArrow(lambda table: compare_block(table, least), "node long, n long, head long"),
