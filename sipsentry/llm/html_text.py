@@ -127,8 +127,8 @@ def text_clusters(ratios: np.ndarray) -> np.ndarray:
     threshold = smooth.mean()
     for _ in range(20):
         upper = smooth >= threshold
-        if upper.all():
-            return upper
+        if upper.all() or not upper.any():
+            return np.ones_like(upper)
         moved = (smooth[upper].mean() + smooth[~upper].mean()) / 2
         if abs(moved - threshold) < 1e-9:
             break
