@@ -9,8 +9,6 @@ the action to the caller.  Run-day jobs take ``as_of`` (default: today) and
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,10 +33,8 @@ from sipsentry.sources.tables import read_delimited, read_findings, read_knowled
 KNOWLEDGE = "service_knowledge"
 DELIMITED = "knowledge_delimited"
 FINDINGS = "abnormal_findings"
+PLATFORMS = "platform_knowledge"
 
-# Widest day range: every day a table can hold, the 1970-01-01 placeholder included.
-FIRST_DAY = dt.date(1970, 1, 1)
-LAST_DAY = dt.date(9999, 12, 31)
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -131,7 +127,7 @@ def collect_delimited(
 ) -> DataFrame:
     """One dimension's raw entries of the run day as delimited key and count strings."""
     rows = _run_day_knowledge(spark, tables_dir, as_of, offset_days)
-    return delimited.collect_delimited(unnest.unnest_all_histograms(rows), dimension)
+    return delimited.collect_delimited(unnest.unnest_dimension(rows, dimension), dimension)
 
 
 def collect_delimited_chunked(
@@ -144,7 +140,7 @@ def collect_delimited_chunked(
 ) -> DataFrame:
     """The run day's delimited strings of one dimension in numbered chunks of bounded size."""
     rows = _run_day_knowledge(spark, tables_dir, as_of, offset_days)
-    return delimited.collect_delimited_chunked(unnest.unnest_all_histograms(rows), dimension, chunk_size)
+    return delimited.collect_delimited_chunked(unnest.unnest_dimension(rows, dimension), dimension, chunk_size)
 
 
 def export_delimited(
@@ -171,9 +167,9 @@ def detect_outliers(
 
 
 def detect_outliers_backfill(
-    spark: SparkSession, tables_dir: str, from_day: RunDay = FIRST_DAY, to_day: RunDay = LAST_DAY
+    spark: SparkSession, tables_dir: str, from_day: RunDay = None, to_day: RunDay = None
 ) -> DataFrame:
-    """Findings of every day in ``[from_day, to_day]``, each day judged on its own rows."""
+    """Findings of every day in ``[from_day, to_day]``, each day judged on its own rows; None leaves an end open."""
     return daily.detect_day_range(knowledge(spark, tables_dir), from_day, to_day)
 
 
@@ -214,7 +210,7 @@ def key_share(
     spark: SparkSession, tables_dir: str, dimension: str = "method", target: str = "OPTIONS"
 ) -> DataFrame:
     """Count of one key and the dimension's total per service and day."""
-    entries = unnest.unnest_all_histograms(knowledge(spark, tables_dir))
+    entries = unnest.unnest_dimension(knowledge(spark, tables_dir), dimension)
     return rules.key_share(entries, dimension, target)
 
 
@@ -301,8 +297,14 @@ def daily_finding_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return findings.daily_finding_counts(daily.detect_all_days(knowledge(spark, tables_dir)))
 
 
+def findings_by_endpoint_host(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every day's findings over platforms, grouped by host address across ports."""
+    platforms = read_knowledge(spark, table_path(tables_dir, PLATFORMS))
+    return findings.findings_by_endpoint_host(daily.detect_all_days(platforms))
+
+
 def repeat_offenders(
-    spark: SparkSession, tables_dir: str, from_day: RunDay = FIRST_DAY, to_day: RunDay = LAST_DAY
+    spark: SparkSession, tables_dir: str, from_day: RunDay = None, to_day: RunDay = None
 ) -> DataFrame:
     """Services flagged by one rule on several days of a range."""
     found = daily.detect_day_range(knowledge(spark, tables_dir), from_day, to_day)
@@ -328,6 +330,11 @@ def approx_distinct_response_ips(spark: SparkSession, tables_dir: str) -> DataFr
     return estimates.approx_distinct_keys(entries, "ip")
 
 
+def request_ip_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct requesting addresses per service and day, with the busiest one's share."""
+    return merge.key_fanout(merge.merge_ip_histogram(knowledge(spark, tables_dir), "req"))
+
+
 def approx_services_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct services per day."""
     return estimates.approx_services_per_day(knowledge(spark, tables_dir))

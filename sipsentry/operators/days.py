@@ -43,9 +43,12 @@ def filter_run_day(
 
 
 def filter_day_range(
-    df: DataFrame, from_day: dt.date | str, to_day: dt.date | str, column: str = "stat_time"
+    df: DataFrame, from_day: dt.date | str | None, to_day: dt.date | str | None, column: str = "stat_time"
 ) -> DataFrame:
-    """Keep rows whose day lies in ``[from_day, to_day]``."""
-    lo = dt.date.fromisoformat(from_day) if isinstance(from_day, str) else from_day
-    hi = dt.date.fromisoformat(to_day) if isinstance(to_day, str) else to_day
-    return df.where(F.col(column).between(F.lit(lo), F.lit(hi)))
+    """Keep rows whose day lies in ``[from_day, to_day]``; None leaves that end open."""
+    df = df.where(F.col(column).isNotNull())
+    if from_day is not None:
+        df = df.where(F.col(column) >= F.lit(str(from_day)).cast("date"))
+    if to_day is not None:
+        df = df.where(F.col(column) <= F.lit(str(to_day)).cast("date"))
+    return df

@@ -33,7 +33,9 @@ def approx_distinct_keys(entries: DataFrame, dimension: str = "ip") -> DataFrame
 
 
 def _distinct_estimate(column: str):
-    return F.hll_sketch_estimate(F.hll_sketch_agg(column, HLL_LG_K)).cast("bigint")
+    # Sketches ignore empty strings, which are keys like any other here.
+    value = F.concat(F.lit("="), column)
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, HLL_LG_K)).cast("bigint")
 
 
 def approx_services_per_day(knowledge: DataFrame) -> DataFrame:

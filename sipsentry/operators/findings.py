@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sipsentry.functions.endpoints import endpoint_host
 from sipsentry.schemas import FINDINGS_COLUMNS
 
 
@@ -43,3 +44,16 @@ def new_abnormal_services(findings: DataFrame, history: DataFrame, run_day: dt.d
         .distinct()
     )
     return findings.join(seen, ["service_name", "abnormal_type"], "left_anti").select(*FINDINGS_COLUMNS)
+
+
+def findings_by_endpoint_host(findings: DataFrame) -> DataFrame:
+    """Findings per day and host of IPv4 endpoints: flagged services, findings and their types.
+
+    Each port of a host is a service of its own, as is the address without one.
+    """
+    hosts = findings.withColumn("host", endpoint_host(F.col("service_name"))).where("host is not null")
+    services = hosts.groupBy("found_time", "host", "service_name").agg(F.collect_set("abnormal_type").alias("types"))
+    types = F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.array_sort("types")))))
+    return services.groupBy("found_time", "host").agg(
+        F.count(F.lit(1)).alias("n_services"), F.sum(F.size("types")).alias("n_findings"), types.alias("abnormal_types")
+    )

@@ -73,3 +73,8 @@ def unnest_ip_histogram(knowledge: DataFrame, prefix: str = "res") -> DataFrame:
 def unnest_all_histograms(knowledge: DataFrame) -> DataFrame:
     """Entries of the four judged dimensions in one pass; requesting addresses are not read."""
     return unnest_groups(knowledge, DIMENSIONS)
+
+
+def unnest_dimension(knowledge: DataFrame, dimension: str) -> DataFrame:
+    """Entries of one judged dimension, reading no other histogram; addresses are dimension ``ip``."""
+    return unnest_ip_histogram(knowledge, "res") if dimension == "ip" else unnest_histogram(knowledge, dimension)

@@ -51,8 +51,8 @@ def detect_outliers(
 
 def detect_day_range(
     knowledge: DataFrame,
-    from_day: dt.date | str,
-    to_day: dt.date | str,
+    from_day: dt.date | str | None,
+    to_day: dt.date | str | None,
     rules: Mapping[int, RuleFn] = DEFAULT_RULES,
 ) -> DataFrame:
     """Findings for every day of ``[from_day, to_day]``, each day judged only on its own rows.
