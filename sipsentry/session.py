@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Folder of each table that ``stored`` has written.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, ``spark.checkpoint.dir``.
@@ -26,7 +30,6 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once as Parquet under the shared checkpoint folder and read back.
 
@@ -39,20 +42,23 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     df.write.parquet(path)
     fs, folder = _hadoop_path(spark, path)
     fs.deleteOnExit(folder)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
 
 
 def drop_stored(*tables: DataFrame) -> None:
-    """Delete the files of tables made by ``stored`` that nothing will read again."""
+    """Delete the files of tables that ``stored`` returned and nothing will read again.
+
+    Only folders that this application wrote itself can be deleted: any other
+    table is refused.
+    """
     for table in tables:
-        spark = table.sparkSession
-        root = checkpoint_root(spark)
-        for parent in {name.rpartition("/")[0] for name in table.inputFiles()}:
-            fs, folder = _hadoop_path(spark, parent)
-            _, allowed = _hadoop_path(spark, root)
-            if folder.getParent().toUri().getPath() != allowed.toUri().getPath():
-                raise ValueError(f"{parent} is not a table stored by this application")
-            fs.delete(folder, True)
+        path = _folders.pop(table, None)
+        if path is None:
+            raise ValueError("not a table returned by stored(), or already dropped")
+        fs, folder = _hadoop_path(table.sparkSession, path)
+        fs.delete(folder, True)
 
 
 def _hadoop_path(spark: SparkSession, path: str):
