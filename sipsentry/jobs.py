@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sipsentry.operators import (
+    behaviour,
     components,
     delimited,
     endpoints,
@@ -36,7 +37,6 @@ FINDINGS = "abnormal_findings"
 PLATFORMS = "platform_knowledge"
 
 
-
 def table_path(tables_dir: str, name: str) -> str:
     """Location of a named table inside a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -362,6 +362,39 @@ def responder_ip_components(
     return components.responder_ip_components(merge.merge_ip_histogram(rows, "res"))
 
 
+# Behaviour beyond the rules --------------------------------------------------------------
+
+
+def service_drift(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: RunDay = None,
+    offset_days: int = DEFAULT_OFFSET_DAYS,
+    from_day: RunDay = None,
+) -> DataFrame:
+    """How far each service's behaviour on the run day departs from its own past since ``from_day`` (None: all of it)."""
+    day = resolve_run_day(as_of, offset_days)
+    rows = days.filter_day_range(knowledge(spark, tables_dir), from_day, day)
+    return behaviour.service_drift(unnest.unnest_all_histograms(rows), day)
+
+
+def trace_abnormal_requesters(
+    spark: SparkSession, tables_dir: str, as_of: RunDay = None, offset_days: int = DEFAULT_OFFSET_DAYS
+) -> DataFrame:
+    """Requesting addresses behind the run day's abnormal services, with their traffic there and in all."""
+    rows = _run_day_knowledge(spark, tables_dir, as_of, offset_days)
+    return behaviour.abnormal_requesters(merge.merge_ip_histogram(rows, "req"), daily.detect_all_days(rows))
+
+
+def score_unusual_services(
+    spark: SparkSession, tables_dir: str, as_of: RunDay = None, offset_days: int = DEFAULT_OFFSET_DAYS
+) -> DataFrame:
+    """Score of how unusual each service of the run day is among all, and whether a rule caught it."""
+    rows = _run_day_knowledge(spark, tables_dir, as_of, offset_days)
+    merged = merge.merge_entries(unnest.unnest_all_histograms(rows))
+    return behaviour.unusual_services(merged, daily.detect_all_days(rows))
+
+
 # Reference SQL ---------------------------------------------------------------------------
 #
 # Independent statements of what the jobs above return, in DuckDB SQL over views named
@@ -675,6 +708,33 @@ SELECT service_name, component, CAST(COUNT(*) OVER (PARTITION BY component) AS B
 FROM comp
 """
 
+DRIFT_SQL = f"""
+WITH e AS (SELECT *, stat_time = DATE '{{run_day}}' AS now
+           FROM ({entries_sql(JUDGED_ARRAYS, "stat_time <= DATE '{run_day}'")})),
+sides AS (SELECT service_name, dimension, now, SUM(freq) AS total, COUNT(DISTINCT stat_time) AS days
+          FROM e GROUP BY ALL HAVING SUM(freq) > 0),
+keys AS (SELECT service_name, dimension, now, key, SUM(freq) AS n FROM e GROUP BY ALL),
+shares AS (SELECT k.service_name, k.dimension, k.key, CASE WHEN k.now THEN 1 ELSE -1 END * k.n / s.total AS share
+           FROM keys k JOIN sides s USING (service_name, dimension, now)),
+gaps AS (SELECT service_name, dimension, key, ABS(SUM(share)) AS gap FROM shares GROUP BY ALL),
+drift AS (SELECT service_name, dimension, SUM(gap) / 2 AS distance FROM gaps GROUP BY ALL)
+SELECT DATE '{{run_day}}' AS stat_time, d.service_name, d.dimension,
+       CASE WHEN distance < 1e-9 THEN 0 ELSE distance END AS distance,
+       CAST(a.total AS BIGINT) AS total, CAST(b.total AS BIGINT) AS past_total, b.days AS past_days
+FROM drift d JOIN sides a ON a.service_name = d.service_name AND a.dimension = d.dimension AND a.now
+JOIN sides b ON b.service_name = d.service_name AND b.dimension = d.dimension AND NOT b.now
+"""
+
+REQUESTER_ARRAYS = [("req_ip", "req_ip_platform.req_ip_list", "req_ip_platform.req_ip_list_freq")]
+ABNORMAL_REQUESTERS_SQL = f"""
+WITH contacts AS (SELECT stat_time, service_name, key, SUM(freq) AS n
+                  FROM ({entries_sql(REQUESTER_ARRAYS, "stat_time = DATE '{run_day}'")}) GROUP BY ALL HAVING SUM(freq) > 0),
+marked AS (SELECT *, service_name IN (SELECT service_name FROM ({RUN_DAY_FINDINGS_SQL})) AS flagged FROM contacts)
+SELECT stat_time, key AS req_ip, COUNT(*) AS n_services, COUNT(*) FILTER (flagged) AS n_flagged,
+       CAST(SUM(n) AS BIGINT) AS requests, CAST(SUM(n) FILTER (flagged) AS BIGINT) AS flagged_requests
+FROM marked GROUP BY ALL HAVING COUNT(*) FILTER (flagged) > 0
+"""
+
 
 def reference_sql(as_of: str, offset_days: int = DEFAULT_OFFSET_DAYS) -> dict[str, str]:
     """Reference SQL of each job with a run day, bound to ``as_of + offset_days``."""
@@ -717,5 +777,7 @@ def reference_sql(as_of: str, offset_days: int = DEFAULT_OFFSET_DAYS) -> dict[st
         # Profiles built from the knowledge table judge exactly as detection over all days.
         "judge_profiles": ALL_DAYS_FINDINGS_SQL,
         "responder_ip_components": RESPONDER_COMPONENTS_SQL,
+        "service_drift": DRIFT_SQL,
+        "trace_abnormal_requesters": ABNORMAL_REQUESTERS_SQL,
     }
     return {name: sql.replace("{run_day}", run_day) for name, sql in bound.items()}

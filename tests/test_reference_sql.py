@@ -53,6 +53,8 @@ JOBS = {
     "service_profiles": jobs.service_profiles,
     "judge_profiles": jobs.judge_profiles,
     "responder_ip_components": lambda s, d: jobs.responder_ip_components(s, d, as_of=AS_OF),
+    "service_drift": lambda s, d: jobs.service_drift(s, d, as_of=AS_OF),
+    "trace_abnormal_requesters": lambda s, d: jobs.trace_abnormal_requesters(s, d, as_of=AS_OF),
 }
 
 
