@@ -17,7 +17,7 @@ import json
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from sipsentry.operators.days import DEFAULT_OFFSET_DAYS, filter_run_day, resolve_run_day
+from sipsentry.operators.days import DEFAULT_OFFSET_DAYS, resolve_run_day
 from sipsentry.operators.quality import quarantine_bad_entries
 from sipsentry.plans import daily, sink
 from sipsentry.sources.tables import read_knowledge
@@ -51,8 +51,9 @@ def _parser() -> argparse.ArgumentParser:
     cmd.add_argument("--from", dest="from_day", required=True)
     cmd.add_argument("--to", dest="to_day", required=True)
 
-    cmd = sub.add_parser("dedupe", help="rewrite the findings sink without repeats")
+    cmd = sub.add_parser("dedupe", help="write the findings sink without repeats to a new folder")
     cmd.add_argument("--sink", required=True)
+    cmd.add_argument("--out", required=True)
 
     for name, text in (("compact", "write one merged knowledge row per service and day"),
                        ("export", "write the legacy delimited format")):
@@ -94,12 +95,11 @@ def main(argv: list[str] | None = None) -> dict:
         knowledge = read_knowledge(spark, args.knowledge)
         sink.append_findings(daily.detect_day_range(knowledge, args.from_day, args.to_day), args.sink)
     elif args.command == "dedupe":
-        sink.dedupe_sink(spark, args.sink)
+        sink.dedupe_sink(spark, args.sink, args.out)
     elif args.command in ("compact", "export"):
         knowledge = read_knowledge(spark, args.knowledge)
-        if not args.all_days:
-            knowledge = filter_run_day(knowledge, args.as_of, args.offset_days)
-        (sink.compact_days if args.command == "compact" else sink.export_days)(knowledge, args.out)
+        day = None if args.all_days else resolve_run_day(args.as_of, args.offset_days)
+        (sink.compact_days if args.command == "compact" else sink.export_days)(knowledge, args.out, day)
     elif args.command == "stream":
         stream = knowledge_stream(spark, args.landing, args.files_per_trigger)
         trigger = {"availableNow": True} if args.once else {"processingTime": "1 minute"}

@@ -24,7 +24,7 @@ from sipsentry.operators.findings import dedupe_findings
 from sipsentry.operators.rules import DEFAULT_RULES, RuleFn
 from sipsentry.plans.daily import RunCounts, detect_outliers, observed_findings
 from sipsentry.schemas import FINDINGS_COLUMNS
-from sipsentry.session import checkpoint_root
+from sipsentry.session import drop_stored, stored
 from sipsentry.sources.tables import read_findings
 
 
@@ -64,23 +64,22 @@ def run_daily_detection(
 def replace_day(spark: SparkSession, rows: DataFrame, path: str, day: dt.date, day_column: str) -> None:
     """Replace the rows of ``day`` in a table partitioned by ``day_column`` with ``rows``.
 
-    The day's rows are computed once and checkpointed to the shared
-    checkpoint folder.  When there are any, a dynamic partition overwrite
-    stages the new files and swaps the day's partition in at commit, so a
-    failed write leaves the old rows in place.  When there are none, a
-    static-partition ``INSERT OVERWRITE`` clears the day.  Other days are
-    untouched, so a rerun leaves the same table.
+    The day's rows are computed and stored first.  When there are any, a
+    dynamic partition overwrite stages the new files and puts them in place of
+    the day's partition at commit; when there are none, a static-partition
+    ``INSERT OVERWRITE`` clears the day.  Other days are untouched.  A run that
+    stops between removing the old partition and placing the new one leaves
+    the day empty until it is repeated, which gives the same table.
     """
-    checkpoint_root(spark)
-    rows = rows.where(F.col(day_column) == F.lit(day)).checkpoint(eager=True)
-    if not rows.isEmpty():
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(day_column)
-            .parquet(path)
-        )
-        return
+    new = stored(rows.where(F.col(day_column) == F.lit(day)), "day")
+    if new.isEmpty():
+        _clear_day(spark, new, path, day, day_column)
+    else:
+        write_day_partitions(new, path, day_column)
+    drop_stored(new)
+
+
+def _clear_day(spark: SparkSession, rows: DataFrame, path: str, day: dt.date, day_column: str) -> None:
     try:
         spark.read.parquet(path)
     except AnalysisException as exc:
@@ -133,48 +132,54 @@ def rerun_day(
     return RunCounts(day, len(rules) * judged_obs.get.get("n", 0), findings_obs.get.get("n", 0))
 
 
-def dedupe_sink(spark: SparkSession, sink_path: str) -> None:
-    """Rewrite the day-partitioned sink without repeats.
+def dedupe_sink(spark: SparkSession, sink_path: str, out_path: str) -> None:
+    """Write the day-partitioned sink without repeats to the new folder ``out_path``.
 
-    Dynamic partition overwrite stages the new files and swaps each day's
-    partition at commit; no day disappears because deduplication keeps at
-    least one row of every day it reads.
+    Nothing else may hold the history of findings, so the sink itself isn't
+    touched: point readers and later runs at ``out_path`` once this returns.
     """
     deduped = dedupe_findings(read_findings(spark, sink_path))
-    (
-        deduped.repartition("found_time")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("found_time")
-        .parquet(sink_path)
-    )
+    deduped.hint("rebalance", F.col("found_time")).write.partitionBy("found_time").parquet(out_path)
 
 
 def write_day_partitions(df: DataFrame, path: str, day_column: str = "stat_time") -> None:
     """Write a table partitioned by day, replacing exactly the days present in ``df``.
 
-    Rerunning a day replaces that day's rows; other days stay.
+    Rows are brought together by day first, so that a day gets few files; a
+    large day is split over tasks.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", F.col(day_column))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(day_column)
         .parquet(path)
     )
 
 
-def compact_days(knowledge: DataFrame, out_path: str) -> None:
-    """Write the compacted knowledge of the given rows, partitioned by day.
+def _write_days(rows: DataFrame, out_path: str, day: dt.date | None) -> None:
+    if day is None:
+        write_day_partitions(rows, out_path)
+    else:
+        replace_day(rows.sparkSession, rows, out_path, day, "stat_time")
+
 
-    Each day present in ``knowledge`` is replaced in ``out_path``; rerunning
-    a day replaces that day's rows and leaves other days alone.
+def compact_days(knowledge: DataFrame, out_path: str, day: dt.date | None = None) -> None:
+    """Write the compacted knowledge, partitioned by day.
+
+    With ``day`` that day alone is replaced, also when it has no rows any
+    more; otherwise each day present in ``knowledge`` is.
     """
-    write_day_partitions(compact_knowledge(knowledge), out_path)
+    _write_days(compact_knowledge(_of_day(knowledge, day)), out_path, day)
+
+
+def export_days(knowledge: DataFrame, out_path: str, day: dt.date | None = None) -> None:
+    """Write knowledge in the legacy wide format, one folder per day, replacing days as ``compact_days`` does."""
+    _write_days(export_delimited(unnest_all_histograms(_of_day(knowledge, day))), out_path, day)
 
 
-def export_days(knowledge: DataFrame, out_path: str) -> None:
-    """Write the given rows in the legacy wide format, one folder per day, replacing those days."""
-    write_day_partitions(export_delimited(unnest_all_histograms(knowledge)), out_path)
+def _of_day(knowledge: DataFrame, day: dt.date | None) -> DataFrame:
+    return knowledge if day is None else knowledge.where(F.col("stat_time") == F.lit(day))
 
 
 def detect_with_quarantine(

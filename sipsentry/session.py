@@ -7,7 +7,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Folder of each table that ``stored`` has written.
+# Folder of each table that this application has stored.
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -39,24 +39,47 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_folder(spark, purpose)
-    df.write.parquet(path)
+    table = _written(df, path)
     fs, folder = _hadoop_path(spark, path)
     fs.deleteOnExit(folder)
-    table = spark.read.schema(df.schema).parquet(path)
+    return table
+
+
+def stored_for_replay(df: DataFrame, folder: str) -> DataFrame:
+    """``df`` as an earlier attempt stored it under ``folder``; if none finished, stored there now.
+
+    Unlike the tables of ``stored`` it outlives the application until
+    ``drop_stored``, so an attempt that was stopped while publishing the rows
+    can be repeated with the same ones.
+    """
+    spark = df.sparkSession
+    fs, finished = _hadoop_path(spark, f"{folder}/*/_SUCCESS")
+    if found := fs.globStatus(finished):
+        return spark.read.schema(df.schema).parquet(found[0].getPath().getParent().toString())
+    return _written(df, f"{folder}/{uuid.uuid4().hex}")
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
     _folders[table] = path
     return table
 
 
+def stored_here(table: DataFrame) -> bool:
+    """Whether this application stored ``table`` and hasn't dropped it."""
+    return table in _folders
+
+
 def drop_stored(*tables: DataFrame) -> None:
-    """Delete the files of tables that ``stored`` returned and nothing will read again.
+    """Delete the files of tables that this application stored and nothing will read again.
 
-    Only folders that this application wrote itself can be deleted: any other
-    table is refused.
+    Any other table is refused.
     """
     for table in tables:
         path = _folders.pop(table, None)
         if path is None:
-            raise ValueError("not a table returned by stored(), or already dropped")
+            raise ValueError("not a table that this application stored, or already dropped")
         fs, folder = _hadoop_path(table.sparkSession, path)
         fs.delete(folder, True)
 

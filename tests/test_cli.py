@@ -21,8 +21,8 @@ def test_daily_rerun_and_dedupe(spark, tables, scratch):
     main(["rerun", "--knowledge", knowledge, "--sink", scratch, "--as-of", "2026-10-20"])
     assert read_findings(spark, scratch).count() == 33
     main(["backfill", "--knowledge", knowledge, "--sink", scratch, "--from", "2026-10-14", "--to", "2026-10-15"])
-    main(["dedupe", "--sink", scratch])
-    stored = read_findings(spark, scratch)
+    main(["dedupe", "--sink", scratch, "--out", f"{scratch}-clean"])
+    stored = read_findings(spark, f"{scratch}-clean")
     assert stored.count() == stored.distinct().count()
 
 

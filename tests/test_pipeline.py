@@ -94,8 +94,9 @@ def test_rerun_after_partial_attempt(spark, scratch):
 def test_dedupe_sink(spark, scratch):
     rows = [(dt.date(2024, 1, d), f"s{d}", 1) for d in (1, 2)] * 3
     spark.createDataFrame(rows, FINDINGS_SCHEMA).write.partitionBy("found_time").parquet(scratch)
-    sink.dedupe_sink(spark, scratch)
-    assert read_findings(spark, scratch).count() == 2
+    sink.dedupe_sink(spark, scratch, f"{scratch}-clean")
+    assert read_findings(spark, f"{scratch}-clean").count() == 2
+    assert read_findings(spark, scratch).count() == 6
 
 
 def test_backfill_equals_each_day(spark, tables):
@@ -131,6 +132,18 @@ def test_compacted_table_replaces_rerun_days(spark, scratch):
     assert stored.groupBy("service_name", "stat_time").count().where("count > 1").count() == 0
 
 
+def test_rerun_of_an_emptied_day_leaves_none(spark, scratch):
+    k = _three_days(spark)
+    day = dt.date(2024, 2, 29)
+    for write in (sink.compact_days, sink.export_days):
+        out = f"{scratch}-{write.__name__}"
+        write(k, out)
+        write(k, out, day)
+        assert spark.read.parquet(out).count() == 4
+        write(k.where(F.col("stat_time") != F.lit(day)), out, day)
+        assert spark.read.parquet(out).count() == 2
+
+
 def test_export_written_per_day(spark, scratch):
     k = _three_days(spark)
     sink.export_days(k, scratch)
