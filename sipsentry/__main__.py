@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from sipsentry.operators.days import DEFAULT_OFFSET_DAYS, resolve_run_day
 from sipsentry.operators.quality import quarantine_bad_entries
 from sipsentry.plans import daily, sink
+from sipsentry.sources.jdbc import Database
 from sipsentry.sources.tables import read_knowledge
 from sipsentry.streaming import (
     knowledge_stream,
@@ -45,6 +46,16 @@ def _parser() -> argparse.ArgumentParser:
         cmd.add_argument("--quarantine", default=None, help="also replace the day's malformed groups here")
         day_args(cmd)
 
+    cmd = sub.add_parser("database", help="judge the run day between databases and append findings")
+    cmd.add_argument("--url", required=True, help="JDBC URL of the database")
+    cmd.add_argument("--driver", required=True, help="JDBC driver class")
+    cmd.add_argument("--properties", type=json.loads, default={}, help="connection properties as JSON")
+    cmd.add_argument("--knowledge", required=True, help="knowledge table")
+    cmd.add_argument("--sink", required=True, help="findings table")
+    cmd.add_argument("--columns", type=json.loads, default={}, help="names of the findings columns there, as JSON")
+    cmd.add_argument("--layout", choices=["arrays", "positions"], default="arrays")
+    day_args(cmd)
+
     cmd = sub.add_parser("backfill", help="judge every day of a range and append the findings")
     cmd.add_argument("--knowledge", required=True)
     cmd.add_argument("--sink", required=True)
@@ -74,6 +85,10 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
+def _counts(counts: daily.RunCounts) -> dict:
+    return {"run_day": counts.run_day.isoformat(), "n_evaluations": counts.n_evaluations, "n_findings": counts.n_findings}
+
+
 def main(argv: list[str] | None = None) -> dict:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"sipsentry-{args.command}").getOrCreate()
@@ -89,8 +104,13 @@ def main(argv: list[str] | None = None) -> dict:
             counts = sink.run_daily_detection(knowledge, args.sink, args.as_of, args.offset_days)
         else:
             counts = sink.rerun_day(spark, knowledge, args.sink, args.as_of, args.offset_days)
-        report.update(run_day=counts.run_day.isoformat(), n_evaluations=counts.n_evaluations,
-                      n_findings=counts.n_findings)
+        report.update(_counts(counts))
+    elif args.command == "database":
+        db = Database(args.url, args.driver, args.properties)
+        _, counts = daily.detect_outliers_jdbc(
+            spark, db, args.knowledge, db, args.sink, args.as_of, args.offset_days, args.layout, column_names=args.columns
+        )
+        report.update(_counts(counts))
     elif args.command == "backfill":
         knowledge = read_knowledge(spark, args.knowledge)
         sink.append_findings(daily.detect_day_range(knowledge, args.from_day, args.to_day), args.sink)

@@ -160,10 +160,16 @@ def parse_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def detect_outliers(
-    spark: SparkSession, tables_dir: str, as_of: RunDay = None, offset_days: int = DEFAULT_OFFSET_DAYS
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: RunDay = None,
+    offset_days: int = DEFAULT_OFFSET_DAYS,
+    invalid_share: int = rules.INVALID_SHARE_PERCENT,
+    own_ip_share: int = rules.OWN_IP_SHARE_PERCENT,
 ) -> DataFrame:
-    """Findings of the run day."""
-    return daily.detect_outliers(knowledge(spark, tables_dir), as_of, offset_days)
+    """Findings of the run day; the shares of rules 1 and 2 are in percent."""
+    at = rules.rules_at(invalid_share, own_ip_share)
+    return daily.detect_outliers(knowledge(spark, tables_dir), as_of, offset_days, at)
 
 
 def detect_outliers_backfill(

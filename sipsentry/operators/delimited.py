@@ -45,51 +45,48 @@ def _joined(sorted_entries: Column, separator: str) -> tuple[Column, Column]:
     return keys, freqs
 
 
-def _sorted_raw_entries(entries: DataFrame, keys: list[str]) -> DataFrame:
-    """Per group, every raw entry ordered by key (binary) then count, duplicates kept.
+def _counted_pairs(entries: DataFrame, keys: list[str]) -> DataFrame:
+    """Distinct ``(key, freq)`` pairs per group with the number ``n`` of their entries, so that
+    later shuffles and sorts carry each pair once."""
+    return entries.groupBy(*keys, "key", "freq").agg(F.count(F.lit(1)).alias("n"))
 
-    Identical ``(key, count)`` pairs are first counted with a partial
-    aggregate, so the shuffle carries each distinct pair once per map task;
-    ``array_repeat`` restores the duplicates after sorting.
-    """
-    pairs = entries.groupBy(*keys, "key", "freq").agg(F.count(F.lit(1)).alias("n"))
-    collected = pairs.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct("key", "freq", "n"))).alias("pairs")
-    )
-    expanded = F.flatten(
+
+def _every_entry(counted: Column) -> Column:
+    """An array of ``(key, freq, n)`` in order of key (binary) and count, each pair ``n`` times."""
+    return F.flatten(
         F.transform(
-            F.col("pairs"),
+            F.sort_array(counted),
             lambda p: F.array_repeat(F.struct(p["key"].alias("key"), p["freq"].alias("freq")), p["n"].cast("int")),
         )
     )
-    return collected.select(*keys, expanded.alias("entries"))
 
 
 def collect_delimited(entries: DataFrame, dimension: str) -> DataFrame:
     """One row per service and day: the dimension's raw entries joined into a key string and a
     count string, token i of one belonging to token i of the other."""
-    sep = SEPARATORS[dimension]
-    rows = _sorted_raw_entries(
-        entries.where(F.col("dimension") == F.lit(dimension)), ["stat_time", "service_name"]
-    )
-    keys, freqs = _joined(F.col("entries"), sep)
-    return rows.select("stat_time", "service_name", keys.alias("keys"), freqs.alias("freqs"))
+    day = ["stat_time", "service_name"]
+    pairs = _counted_pairs(entries.where(F.col("dimension") == F.lit(dimension)), day)
+    rows = pairs.groupBy(*day).agg(F.collect_list(F.struct("key", "freq", "n")).alias("pairs"))
+    keys, freqs = _joined(_every_entry(F.col("pairs")), SEPARATORS[dimension])
+    return rows.select(*day, keys.alias("keys"), freqs.alias("freqs"))
 
 
 def export_delimited(entries: DataFrame) -> DataFrame:
     """The legacy wide row per service and day: for each dimension its delimited strings, both
-    NULL when the dimension has no entries."""
-    rows = _sorted_raw_entries(entries, ["stat_time", "service_name", "dimension"])
-    wide = rows.groupBy("stat_time", "service_name").agg(
-        *[
-            F.first(F.when(F.col("dimension") == F.lit(d), F.col("entries")), ignorenulls=True).alias(d)
-            for d in DIMENSION_NAMES
-        ]
+    NULL when the dimension has no entries.
+
+    Entries are counted by pair and expanded only in the finished row, so
+    repeats never cross the network.
+    """
+    pair = F.struct("key", "freq", "n")
+    wide = _counted_pairs(entries, ["stat_time", "service_name", "dimension"]).groupBy("stat_time", "service_name").agg(
+        *(F.collect_list(F.when(F.col("dimension") == F.lit(d), pair)).alias(d) for d in DIMENSION_NAMES)
     )
     out = [F.col("service_name"), F.col("stat_time")]
     for dim, column, sep in DELIMITED_PAIRS:
-        keys, freqs = _joined(F.col(dim), sep)
-        out += [keys.alias(column), freqs.alias(f"{column}_freq")]
+        keys, freqs = _joined(_every_entry(F.col(dim)), sep)
+        some = F.size(dim) > 0
+        out += [F.when(some, keys).alias(column), F.when(some, freqs).alias(f"{column}_freq")]
     return wide.select(*out)
 
 
@@ -98,8 +95,8 @@ def collect_delimited_chunked(entries: DataFrame, dimension: str, chunk_size: in
     ``chunk_size`` entries, numbered from 0 per service and day.
 
     Joining a service-day's chunks in order (with the separator) gives exactly
-    its ``collect_delimited`` strings, but no row, task or shuffle record has to
-    hold more than one chunk, however busy the service.  Identical
+    its ``collect_delimited`` strings, but no row holds more than one chunk,
+    however busy the service.  Identical
     ``(key, count)`` pairs are counted first; a running sum over the distinct
     pairs (ordered by key, then count) gives each pair its first entry
     position, and a pair spanning a chunk boundary is split between chunks.
@@ -108,11 +105,7 @@ def collect_delimited_chunked(entries: DataFrame, dimension: str, chunk_size: in
         raise ValueError("chunk_size must be positive")
     sep = SEPARATORS[dimension]
     keys = ["stat_time", "service_name"]
-    pairs = (
-        entries.where(F.col("dimension") == F.lit(dimension))
-        .groupBy(*keys, "key", "freq")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    pairs = _counted_pairs(entries.where(F.col("dimension") == F.lit(dimension)), keys)
     before = Window.partitionBy(*keys).orderBy("key", "freq").rowsBetween(Window.unboundedPreceding, -1)
     size = F.lit(chunk_size).cast("bigint")
     placed = pairs.withColumn("start", F.coalesce(F.sum("n").over(before), F.lit(0).cast("bigint")))
@@ -125,17 +118,9 @@ def collect_delimited_chunked(entries: DataFrame, dimension: str, chunk_size: in
         F.least(end, (F.col("chunk") + 1) * size) - F.greatest(F.col("start"), F.col("chunk") * size),
     )
     collected = pieces.groupBy(*keys, "chunk").agg(
-        F.sort_array(F.collect_list(F.struct("key", "freq", "count"))).alias("pieces")
-    )
-    expanded = F.flatten(
-        F.transform(
-            F.col("pieces"),
-            lambda p: F.array_repeat(
-                F.struct(p["key"].alias("key"), p["freq"].alias("freq")), p["count"].cast("int")
-            ),
-        )
+        F.collect_list(F.struct("key", "freq", F.col("count").alias("n"))).alias("pieces")
     )
-    joined_keys, joined_freqs = _joined(expanded, sep)
+    joined_keys, joined_freqs = _joined(_every_entry(F.col("pieces")), sep)
     return collected.select(
         *keys, F.col("chunk").cast("int").alias("chunk"), joined_keys.alias("keys"), joined_freqs.alias("freqs")
     )

@@ -134,16 +134,6 @@ def judged(suffix: str = "") -> Column:
 RuleFn = Callable[[Callable[[str], Column]], Column]
 
 
-def _invalid_domain(m: Callable[[str], Column]) -> Column:
-    return times(m("di_invalid"), 100) > times(m("di_total"), INVALID_SHARE_PERCENT)
-
-
-def _ip_mismatch(m: Callable[[str], Column]) -> Column:
-    return is_ipv4_endpoint(m("service_name")) & (
-        times(m("ip_own"), 100) < times(m("ip_total"), OWN_IP_SHARE_PERCENT)
-    )
-
-
 def _options_only(m: Callable[[str], Column]) -> Column:
     return (m("method_entries") > 0) & (m("method_options") == m("method_total"))
 
@@ -152,13 +142,23 @@ def _no_response(m: Callable[[str], Column]) -> Column:
     return (m("res_total") == 0) | (m("res_answered") == 0)
 
 
-# Rule code -> condition over the measures of one service and day.
-DEFAULT_RULES: Mapping[int, RuleFn] = {
-    1: _invalid_domain,
-    2: _ip_mismatch,
-    3: _options_only,
-    4: _no_response,
-}
+def rules_at(
+    invalid_share: int = INVALID_SHARE_PERCENT, own_ip_share: int = OWN_IP_SHARE_PERCENT
+) -> dict[int, RuleFn]:
+    """Rule code -> condition over the measures of one service and day.
+
+    Rule 1 fires above ``invalid_share`` and rule 2 below ``own_ip_share``,
+    both in whole percent; a share that equals them exactly doesn't fire.
+    """
+    return {
+        1: lambda m: times(m("di_invalid"), 100) > times(m("di_total"), invalid_share),
+        2: lambda m: is_ipv4_endpoint(m("service_name")) & (times(m("ip_own"), 100) < times(m("ip_total"), own_ip_share)),
+        3: _options_only,
+        4: _no_response,
+    }
+
+
+DEFAULT_RULES: Mapping[int, RuleFn] = rules_at()
 
 
 def fired_types(rules: Mapping[int, RuleFn] = DEFAULT_RULES, suffix: str = "") -> Column:

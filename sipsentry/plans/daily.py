@@ -27,7 +27,7 @@ from sipsentry.operators.rules import (
     measure_aggregates,
 )
 from sipsentry.schemas import DIMENSIONS, FINDINGS_COLUMNS
-from sipsentry.session import checkpoint_root
+from sipsentry.session import stored
 from sipsentry.sources.jdbc import Database, scan_entries_jdbc, write_findings_jdbc
 
 
@@ -164,15 +164,16 @@ def detect_outliers_jdbc(
     layout: str = "arrays",
     num_partitions: int = 4,
     rules: Mapping[int, RuleFn] = DEFAULT_RULES,
-) -> DataFrame:
-    """The daily run as deployed against databases.
+    column_names: Mapping[str, str] | None = None,
+) -> tuple[DataFrame, RunCounts]:
+    """The daily run as deployed against databases: the findings written, and the run's counts.
 
     Each judged dimension is read for the run day through a database
     subquery that filters and unnests; the four entry sets are judged
-    together and the findings appended to ``sink_table`` in batches.  The
-    findings are checkpointed to the shared checkpoint folder first, so the
-    source database is read once and the returned rows are exactly those
-    written.  A database error fails the run.
+    together and the findings appended to ``sink_table`` in batches, under
+    other ``column_names`` if given.  The findings are stored in the shared
+    checkpoint folder first, so the source database is read once and the
+    returned rows are exactly those written.  A database error fails the run.
     """
     day = resolve_run_day(as_of, offset_days)
     parts = [
@@ -182,7 +183,8 @@ def detect_outliers_jdbc(
     entries = parts[0]
     for p in parts[1:]:
         entries = entries.unionByName(p)
-    checkpoint_root(spark)
-    findings = judge(entry_measures(entries), rules).checkpoint(eager=True)
-    write_findings_jdbc(findings, sink, sink_table)
-    return findings
+    judged_obs = Observation("judged_services")
+    measures = entry_measures(entries).observe(judged_obs, F.count(F.lit(1)).alias("n"))
+    findings = stored(judge(measures, rules), "findings")
+    write_findings_jdbc(findings, sink, sink_table, column_names=column_names)
+    return findings, RunCounts(day, len(rules) * judged_obs.get.get("n", 0), findings.count())

@@ -32,8 +32,9 @@ def test_daily_detection_plan(spark, tables):
     assert "partial_sum" in plan
 
 
-def test_profiles_shuffle_twice(spark, tables):
-    plan = _plan(jobs.service_profiles(spark, tables))
+@pytest.mark.parametrize("job", [jobs.service_profiles, jobs.export_delimited])
+def test_rows_per_service_shuffle_twice(spark, tables, job):
+    plan = _plan(job(spark, tables))
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == 2
     assert "EvalPython" not in plan
 

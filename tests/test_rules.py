@@ -170,3 +170,17 @@ def test_custom_rules_extend_the_defaults(spark):
     ]
     found = daily.detect_all_days(knowledge_df(spark, rows), busy).collect()
     assert [(r.service_name, r.abnormal_type) for r in found] == [("10.0.0.1", 9)]
+
+
+def test_other_shares_and_exact_ties(spark):
+    from sipsentry.plans import daily
+
+    day = dt.date(2024, 1, 15)
+    rows = [
+        knowledge_row("10.0.0.1", day, domain_invalid={"1": 50, "0": 50}, ip={"10.0.0.1": 20, "10.9.9.9": 80}, res_stat={"200": 1}),
+        knowledge_row("10.0.0.2", day, domain_invalid={"1": 51, "0": 49}, ip={"10.0.0.2": 19, "10.9.9.9": 81}, res_stat={"200": 1}),
+    ]
+    k = knowledge_df(spark, rows)
+    found = daily.detect_outliers(k, day, 0, rules.rules_at(invalid_share=50, own_ip_share=20))
+    assert sorted((r.service_name, r.abnormal_type) for r in found.collect()) == [("10.0.0.2", 1), ("10.0.0.2", 2)]
+    assert daily.detect_outliers(k, day, 0).count() == 0
