@@ -137,7 +137,7 @@ def text_clusters(ratios: np.ndarray) -> np.ndarray:
 
 
 def main_text(html: str | None) -> str:
-    """The article of a page: its blocks in page order, joined by line feeds.
+    """The article of a page: its blocks in page order, with an empty line between them.
 
     Character references are decoded and white space in a block becomes one
     space.  A page without text outside skipped elements, an empty or a null
@@ -158,7 +158,7 @@ def main_text(html: str | None) -> str:
         if chosen:
             held.update(dict.fromkeys(line.regions, size))
     region = max(r for r, size in held.items() if size >= 0.6 * held[0])
-    return "\n".join(line.text for line in lines if region in line.regions)
+    return "\n\n".join(line.text for line in lines if region in line.regions)
 
 
 @F.pandas_udf(StringType())
