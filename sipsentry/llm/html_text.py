@@ -3,9 +3,10 @@
 A streaming parser turns a page into lines, one for each block of text.  Lines
 of running text have many characters for each tag, menus and link lists have
 few.  The ratios are smoothed with a Gaussian, so that a short line among long
-ones counts as text, and a threshold splits them into two clusters.  The page
-element that holds the upper cluster is the content region, and every line in
-it is kept, headings and one-word paragraphs included.
+ones counts as text, and a threshold splits them into two clusters.  The
+article around most of the upper cluster is the content region, or else the
+smallest page element that holds all of that cluster, and every line in it is
+kept, headings and one-word paragraphs included.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ BLOCKS = frozenset(
 )
 # Elements that can hold a content region.
 REGIONS = frozenset("article aside body div footer form header html main nav section table td".split())
+# Regions that tell by themselves where the content is, the most telling first.
+LANDMARKS = ("article", "main")
 # Elements whose text is never part of an article.
 SKIPPED = frozenset(
     "aside button dialog footer form head iframe menu nav noscript object script select style svg template textarea "
@@ -62,6 +65,7 @@ class LineParser(HTMLParser):
         self.open_skips: list[bool] = []
         self.regions: tuple[int, ...] = (0,)
         self.n_regions = 0
+        self.landmarks: dict[int, str] = {}
         self.skipping = 0
         self.text: list[str] = []
         self.tags = 0
@@ -98,6 +102,8 @@ class LineParser(HTMLParser):
             self.skipping += skipped
             self.n_regions += 1
             self.regions += (self.n_regions,)
+            if tag in LANDMARKS:
+                self.landmarks[self.n_regions] = tag
 
     def handle_endtag(self, tag):
         self.tags += 1
@@ -136,6 +142,23 @@ def text_clusters(ratios: np.ndarray) -> np.ndarray:
     return upper
 
 
+def content_region(lines: list[Line], sizes: np.ndarray, upper: np.ndarray, landmarks: dict[int, str]) -> int:
+    """The outermost article around most of the upper cluster's text, else its main element, else what holds all of it."""
+    held: Counter[int] = Counter()
+    around: dict[int, tuple[int, ...]] = {}
+    for line, size, chosen in zip(lines, sizes, upper):
+        if chosen:
+            held.update(dict.fromkeys(line.regions, size))
+            around.update(dict.fromkeys(line.regions, line.regions))
+    # Regions are numbered from outside in.
+    densest = max(region for region, size in held.items() if size >= 0.6 * held[0])
+    for landmark in LANDMARKS:
+        for region in around[densest]:
+            if region <= densest and landmarks.get(region) == landmark:
+                return region
+    return max(region for region, size in held.items() if size == held[0])
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, with an empty line between them.
 
@@ -152,12 +175,7 @@ def main_text(html: str | None) -> str:
         return ""
     sizes = np.array([len(line.text) for line in lines], float)
     upper = text_clusters(sizes / np.array([max(line.tags, 1) for line in lines]))
-    # The innermost region with most of the upper cluster's text; regions are numbered from outside in.
-    held: Counter[int] = Counter()
-    for line, size, chosen in zip(lines, sizes, upper):
-        if chosen:
-            held.update(dict.fromkeys(line.regions, size))
-    region = max(r for r, size in held.items() if size >= 0.6 * held[0])
+    region = content_region(lines, sizes, upper, parser.landmarks)
     return "\n\n".join(line.text for line in lines if region in line.regions)
 
 
