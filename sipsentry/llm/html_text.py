@@ -36,14 +36,23 @@ SKIPPED = frozenset(
     "aside button dialog footer form head iframe menu nav noscript object script select style svg template textarea "
     "title".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Words in an element's class, id or role that tell the same.
+# Words in an element's class, id or role that tell the same, unless it holds an article or most of the text.
 SKIPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disqus footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
     "respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 
+# Elements that may lack an end tag: the start of any of the first tags ends an open one of the second, but
+# not across one of the third.
+IMPLIED_ENDS = (
+    (BLOCKS - frozenset("body caption head html legend option tbody td tfoot th thead title tr".split()), {"p"}, {"button", "object", "td", "th"}),
+    ({"li"}, {"li"}, {"menu", "ol", "ul"}),
+    ({"dd", "dt"}, {"dd", "dt"}, {"dl"}),
+)
+
 SMOOTHING = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 SMOOTHING /= SMOOTHING.sum()
 
@@ -56,18 +65,27 @@ class Line:
 
 
 class LineParser(HTMLParser):
-    """Collects the lines of a page outside skipped elements, each with the regions around it."""
+    """Collects the lines of a page outside skipped elements, each with the regions around it.
+
+    Whether an element is skipped for its name depends on the whole page, so
+    its text is collected too, and ``lines`` leaves it out at the end.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[Line] = []
+        self.blocks: list[tuple[list[tuple[str, tuple[int, ...]]], int, tuple[int, ...]]] = []
         self.open: list[str] = []
-        self.open_skips: list[bool] = []
+        # What held outside each open element: regions, elements with a skipped name, skipped elements.
+        self.outside: list[tuple[tuple[int, ...], tuple[int, ...], int]] = []
         self.regions: tuple[int, ...] = (0,)
-        self.n_regions = 0
-        self.landmarks: dict[int, str] = {}
+        self.named: tuple[int, ...] = ()
         self.skipping = 0
-        self.text: list[str] = []
+        self.n_elements = 0
+        self.landmarks: dict[int, str] = {}
+        # The regions around each element with a skipped name, and those of them that hold an article.
+        self.around_named: dict[int, tuple[int, ...]] = {}
+        self.with_article: set[int] = set()
+        self.text: list[tuple[str, tuple[int, ...]]] = []
         self.tags = 0
 
     def updatepos(self, i, j):
@@ -77,54 +95,105 @@ class LineParser(HTMLParser):
         return self.parse_bogus_comment(i)  # as browsers do; the inherited method raises on unknown sections
 
     def end_line(self) -> None:
-        if not self.text:
-            return
-        text = " ".join("".join(self.text).split())
-        if text:
-            self.lines.append(Line(text, self.tags, self.regions))
-            self.tags = 0
-        self.text = []
+        if self.text:
+            self.blocks.append((self.text, self.tags, self.regions))
+            self.text, self.tags = [], 0
+
+    def end_element(self) -> str:
+        self.regions, self.named, self.skipping = self.outside.pop()
+        return self.open.pop()
+
+    def end_implied(self, tag: str) -> None:
+        for starts, ended, limits in IMPLIED_ENDS:
+            if tag in starts:
+                for i in range(len(self.open) - 1, -1, -1):
+                    if self.open[i] in limits:
+                        break
+                    if self.open[i] in ended:
+                        while len(self.open) > i:
+                            self.end_element()
+                        break
 
     def handle_starttag(self, tag, attrs):
         self.tags += 1
         if tag in BLOCKS:
             self.end_line()
+            if self.named or self.skipping:
+                self.end_implied(tag)
         elif tag == "br":
-            self.text.append(" ")
+            self.text.append((" ", ()))
         if tag in VOID:
             return
         skipped = tag in SKIPPED or tag == "header" and "article" not in self.open
-        if attrs and not skipped and tag not in ("html", "body", "article", "main"):
-            skipped = self.is_named_skipped(attrs)
-        if tag in REGIONS or skipped:
-            self.open.append(tag)
-            self.open_skips.append(skipped)
-            self.skipping += skipped
-            self.n_regions += 1
-            self.regions += (self.n_regions,)
-            if tag in LANDMARKS:
-                self.landmarks[self.n_regions] = tag
+        named = bool(attrs) and not skipped and tag not in ("html", "body") and self.is_named_skipped(tag, attrs)
+        # In a skipped element every end tag must find its own start.
+        if not (tag in REGIONS or skipped or named or self.named or self.skipping or tag in ("ol", "ul", "dl")):
+            return
+        self.open.append(tag)
+        self.outside.append((self.regions, self.named, self.skipping))
+        self.n_elements += 1
+        self.skipping += skipped
+        if tag in LANDMARKS:
+            self.landmarks[self.n_elements] = tag
+            if not named and not self.skipping:  # a comment can be an article too
+                self.with_article.update(self.named)
+        elif named:
+            self.around_named[self.n_elements] = self.regions
+            self.named += (self.n_elements,)
+        if tag in REGIONS:
+            self.regions += (self.n_elements,)
 
     def handle_endtag(self, tag):
         self.tags += 1
         if tag in BLOCKS:
             self.end_line()
         if tag in self.open:
-            name = None
-            while name != tag:
-                name = self.open.pop()
-                self.skipping -= self.open_skips.pop()
-                self.regions = self.regions[:-1]
+            while self.end_element() != tag:
+                pass
 
     def handle_data(self, data):
         if not self.skipping:
-            self.text.append(data)
+            self.text.append((data, self.named))
 
     @staticmethod
-    def is_named_skipped(attrs) -> bool:
-        names = " ".join(value for name, value in attrs if name in ("class", "id", "role") and value)
+    def is_named_skipped(tag, attrs) -> bool:
+        told = ("class", "role") if tag in HEADINGS else ("class", "id", "role")  # a heading's id names its subject
+        names = " ".join(value for name, value in attrs if name in told and value)
         return bool(names) and not SKIPPED_NAMES.isdisjoint(re.split(r"[^a-z]+", names.lower()))
 
+    def skipped_by_name(self) -> set[int]:
+        """Elements with a skipped name, but for those that hold an article or most of the text around them.
+
+        That is the text of the article they are in, on a page without articles
+        that of the main element, and else the whole page's.
+        """
+        if not self.around_named:
+            return set()
+        held: Counter[int] = Counter()
+        for pieces, _, regions in self.blocks:
+            for text, named in pieces:
+                if size := len(text.strip()):
+                    held.update(dict.fromkeys(regions + named, size))
+        present = {tag for region, tag in self.landmarks.items() if held[region]}
+        scope = next((tag for tag in LANDMARKS if tag in present), None)
+        skipped = set()
+        for element, regions in self.around_named.items():
+            whole = next((r for r in regions if self.landmarks.get(r) == scope), None) if scope else 0
+            if element not in self.with_article and (whole is None or 2 * held[element] <= held[whole]):
+                skipped.add(element)
+        return skipped
+
+    @property
+    def lines(self) -> list[Line]:
+        skipped, lines, tags = self.skipped_by_name(), [], 0
+        for pieces, more_tags, regions in self.blocks:
+            tags += more_tags
+            text = " ".join("".join(text for text, named in pieces if skipped.isdisjoint(named)).split())
+            if text:
+                lines.append(Line(text, tags, regions))
+                tags = 0
+        return lines
+
 
 def text_clusters(ratios: np.ndarray) -> np.ndarray:
     """Which of the smoothed ratios lie in the upper of two clusters; all of them if they don't differ."""
