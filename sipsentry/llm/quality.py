@@ -9,7 +9,6 @@ together, so one unreliable rule can't reject it and one reliable rule can.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,11 +24,15 @@ from sipsentry.session import stored
 SYMBOLS = b"#*$%&|<>"
 WHITE_SPACE = b" \t\n\v\f\r"
 REPEAT_WINDOW = 5
-CAPITALS = re.compile(r"[^\W\d_a-zß-öø-ÿ]")
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_shouts"]
 
 
+def count_capitals(text: str) -> int:
+    """Upper-case letters of any script; scripts without case have none."""
+    return sum(text.count(letter) for letter in set(text) if letter.isupper())
+
+
 def repeated_words(codes: np.ndarray, offsets: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """For each text, its words in five-word windows that it holds twice or more, the first included."""
     windows = window_hashes(hashes, REPEAT_WINDOW)
@@ -56,7 +59,7 @@ def measure_texts(texts: pa.Array) -> dict[str, np.ndarray]:
         blanks = len(raw) - len(raw.translate(None, WHITE_SPACE))
         rows.append(
             (len(text) - blanks, len(raw) - len(raw.translate(None, SYMBOLS)), len(lines) - len(set(lines)), len(lines),
-             len(CAPITALS.findall(text)), raw.count(b"!"))
+             count_capitals(text), raw.count(b"!"))
         )
     chars, symbols, repeats, lines, capitals, shouts = np.array(rows, np.int64).reshape(-1, 6).T
     columns = [words.counts, chars, symbols, repeats,
