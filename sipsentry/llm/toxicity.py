@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sipsentry.llm.words import Words, slices, split_words, word_hashes
+from sipsentry.session import stored
 
 BUCKETS = 1 << 16
 DIMENSIONS = 8
@@ -33,6 +34,8 @@ PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 # what the driver holds.
 ROWS_PER_CLASS = 4000
 LONGEST_EXAMPLE = 20_000
+# Thresholds are set from counts of scores in so many equal steps.
+SCORE_STEPS = 1 << 10
 
 
 def word_features(vocabulary: pa.Array) -> np.ndarray:
@@ -147,15 +150,15 @@ class TextClassifier:
         step(-1, error.sum(keepdims=True))
 
 
-def best_threshold(scores: np.ndarray, toxic: np.ndarray) -> float:
-    """The threshold with the fewest errors, in the middle of the widest gap between scores that has them."""
-    order = np.argsort(scores)
-    cuts = np.concatenate([[0.0], scores[order], [1.0]])
-    missed = np.concatenate([[0], np.cumsum(toxic[order] == 1)])
-    errors = missed + (toxic == 0).sum() - np.arange(len(scores) + 1) + missed
-    gaps = np.where(errors == errors.min(), np.diff(cuts), -1)
-    widest = int(gaps.argmax())
-    return float((cuts[widest] + cuts[widest + 1]) / 2)
+def best_threshold(clean: np.ndarray, toxic: np.ndarray) -> float:
+    """The threshold with the fewest errors, in the middle of the widest range that has them.
+
+    ``clean`` and ``toxic`` say how many texts of each class score in each step.
+    """
+    errors = np.r_[0, np.cumsum(toxic)] + clean.sum() - np.r_[0, np.cumsum(clean)]
+    best = np.flatnonzero(np.isclose(errors, errors.min()))
+    widest = max(np.split(best, np.flatnonzero(np.diff(best) > 1) + 1), key=len)
+    return float((widest[0] + widest[-1]) / 2 / len(clean))
 
 
 def train_classifier(
@@ -163,33 +166,58 @@ def train_classifier(
 ) -> TextClassifier:
     """Learn from ``text``, ``toxic`` (0 or 1) and ``lang``.
 
-    At most ``rows_per_class`` rows of each class with texts up to
-    ``LONGEST_EXAMPLE`` characters are used, those of lowest hash.  A fifth of
-    them is held back to calibrate thresholds: one for each language with
-    enough rows of both classes there, and one for all others.  Rows with a
-    null text or label teach nothing; without examples every score is 0.5.
+    The classifier learns from at most ``rows_per_class`` rows of each class
+    with texts up to ``LONGEST_EXAMPLE`` characters, those of lowest hash, and
+    never from a fixed fifth of the texts.  All rows it didn't learn from
+    calibrate thresholds: one for each language with enough rows of both
+    classes, and one for all others.  Rows with a null text or label teach
+    nothing; without examples every score is 0.5.
     """
-    usable = labelled.where((F.length("text") <= LONGEST_EXAMPLE) & F.col("toxic").isin(0, 1)).select(
+    usable = labelled.where(F.col("text").isNotNull() & F.col("toxic").isin(0, 1)).select(
         "text", F.col("toxic").cast("int").alias("toxic"), "lang", F.xxhash64("text", F.lit(seed)).alias("turn")
     )
-    picked = [usable.where(F.col("toxic") == c).orderBy("turn", "text", "lang").limit(rows_per_class) for c in (0, 1)]
+    usable = stored(usable, "labelled")  # read three times
+    to_learn = (F.length("text") <= LONGEST_EXAMPLE) & (F.pmod("turn", F.lit(5)) != 0)
+    picked = [
+        usable.where(to_learn & (F.col("toxic") == c)).orderBy("turn", "text", "lang").limit(rows_per_class) for c in (0, 1)
+    ]
     examples = picked[0].union(picked[1]).toPandas().sort_values(["turn", "text"], kind="stable")
     model = TextClassifier(seed)
     if examples.empty:
         model.weights[:] = 0
         return model
-    toxic = examples["toxic"].to_numpy()
-    held = np.arange(len(examples)) % 5 == 0
-    texts = pa.array(examples["text"], pa.string())
-    model.fit(texts.filter(pa.array(~held)), toxic[~held])
-    calibrating = examples[held].assign(score=np.concatenate([model.score(texts.filter(pa.array(held)))]))
-    model.thresholds[None] = best_threshold(calibrating["score"].to_numpy(), calibrating["toxic"].to_numpy())
-    for lang, rows in calibrating.groupby("lang"):
-        if rows["toxic"].value_counts().reindex([0, 1], fill_value=0).min() * 5 >= fewest_to_calibrate:
-            model.thresholds[lang] = best_threshold(rows["score"].to_numpy(), rows["toxic"].to_numpy())
+    model.fit(pa.array(examples["text"], pa.string()), examples["toxic"].to_numpy())
+    last = examples.groupby("toxic")["turn"].max()
+    learned = F.lit(False)
+    for c, turn in last.items():
+        learned |= to_learn & (F.col("toxic") == int(c)) & (F.col("turn") <= int(turn))
+    model.thresholds = calibrated_thresholds(model, usable.withColumn("learned", learned), fewest_to_calibrate)
     return model
 
 
+def calibrated_thresholds(model: TextClassifier, rows: DataFrame, fewest: int) -> dict[str | None, float]:
+    """Thresholds by language, from the scores of all ``rows`` that aren't ``learned``.
+
+    Learning takes more of the rarer class, so what is left of each language
+    and class stands for all its rows.
+    """
+    step = F.least(F.floor(toxicity_score(model) * SCORE_STEPS), F.lit(SCORE_STEPS - 1)).cast("int")
+    counts = rows.select("lang", "toxic", "learned", step.alias("step")).groupBy("lang", "toxic", "learned", "step").count().toPandas()
+    common, thresholds = np.zeros((2, SCORE_STEPS)), {}
+    for lang, of_lang in counts.groupby("lang", dropna=False):
+        scores, left = np.zeros((2, SCORE_STEPS)), np.zeros(2)
+        for c in (0, 1):
+            of_class = of_lang[of_lang["toxic"] == c]
+            free = of_class[~of_class["learned"]]
+            left[c] = free["count"].sum()
+            if left[c]:
+                scores[c, free["step"]] = free["count"] * (of_class["count"].sum() / left[c])
+        common += scores
+        if isinstance(lang, str) and left.min() * 5 >= fewest:
+            thresholds[lang] = best_threshold(*scores)
+    return {None: best_threshold(*common), **thresholds}
+
+
 def toxicity_score(model: TextClassifier, text: str | Column = "text") -> Column:
     """Score of each whole text, from 0 to 1; null and empty texts get the score of having no words."""
     shared: list[TextClassifier] = [model]
