@@ -13,7 +13,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sipsentry.llm import html_text, mixing, near_duplicates, packing, quality, repeats, secrets, sharding, similar_vectors, toxicity
+from sipsentry.llm import (
+    html_text,
+    mixing,
+    near_duplicates,
+    packing,
+    quality,
+    repeated_lines,
+    repeats,
+    secrets,
+    sharding,
+    similar_vectors,
+    toxicity,
+)
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -118,3 +130,9 @@ def link_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each embedding's links to near-duplicates of its label, and whether it is the one to keep."""
     linked = similar_vectors.link_vectors(table(spark, sf_dir, "embeddings"))
     return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def remove_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many lines each document loses because others share them, with a checksum of the text left."""
+    kept = repeated_lines.remove_repeated_lines(table(spark, sf_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
