@@ -9,23 +9,23 @@ tokens of two documents.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sipsentry.llm.words import slices
+from sipsentry.llm.words import slices, split_words
 
 TOKEN_BYTES = 4
 
-# Words whose tokens a worker remembers; when there are more, it starts afresh.
-REMEMBERED_WORDS = 1_000_000
-
 # The tokenizer cuts letters from the punctuation behind them, so both parts can be merged on their
 # own. Apostrophes follow another rule and aren't listed.
 PUNCTUATION = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
@@ -34,20 +34,26 @@ PUNCTUATION = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
 END = "\0"
 
 
+# Letters for which that holds: those of Latin-1.
+LETTERS = "A-Za-zªµºÀ-ÖØ-öø-ÿ"
+
+PLAIN_WORD = rf"^(?P<letters>[{LETTERS}]*)(?P<rest>[{re.escape(PUNCTUATION)}]*)$"
+
+# Rows of one output batch, so that its tokens stay below 2 GB however long a text is.
+ROWS_PER_BATCH = 1 << 16
+
+
 class WordTokenizer:
-    """Token ids of texts, worked out once per distinct word.
+    """Token ids of texts, worked out once per distinct word of a batch.
 
     For byte-level BPE vocabularies that mark word ends, lower the case and
     drop white space: there the ids of a text are those of its words one after
-    another.  Ids are kept and returned as little-endian 32-bit integers in
-    ``bytes``.  Plain words are merged many in a call; any other word goes
-    through the tokenizer itself.
+    another.  Plain words are merged many in a call; any other word goes
+    through the tokenizer itself.  Nothing is remembered from batch to batch.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {}
         # Byte-level vocabularies spell each byte as a printable character: itself, or one from 256 on.
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in printable]
@@ -61,45 +67,43 @@ class WordTokenizer:
                 ranks[bytes(byte[c] for c in body) + END.encode() * (body != token)] = number
         self.merges = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
 
-    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
-        """Ids of each text, in order."""
-        texts = [text.split() for text in texts]
-        new = set().union(*texts).difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known, self.parts, new = {}, {}, set().union(*texts)
-        self._learn(list(new))
-        return (b"".join(map(self.known.__getitem__, words)) for words in texts)
-
-    def _learn(self, words: list[bytes]) -> None:
-        split, other = [], []
-        for word in words:
-            whole = word.decode()
-            letters = whole.rstrip(PUNCTUATION)
-            if not letters or letters.isalpha() and max(letters) <= "ÿ":
-                split.append((word, letters.lower(), whole[len(letters) :]))
-            else:
-                other.append((word, whole))
-        self._merge(list({part for _, *both in split for part in both if part}.difference(self.parts)))
-        self.parts[""] = b""
-        self.known.update((word, self.parts[letters] + self.parts[rest]) for word, letters, rest in split)
-        for word, whole in other:
-            self.known[word] = _packed(self.tokenizer.encode(whole, add_special_tokens=False).ids)
-
-    def _merge(self, parts: list[str]) -> None:
-        ids = np.asarray(self.merges.encode_ordinary("".join(part + END for part in parts)), "<u4")
-        packed, start = ids.tobytes(), 0
-        for part, end in zip(parts, (np.flatnonzero(self.ends[ids]) + 1).tolist()):
-            self.parts[part] = packed[start * TOKEN_BYTES : end * TOKEN_BYTES]
-            start = end
-
-
-def _packed(ids: list[int]) -> bytes:
-    return np.asarray(ids, "<u4").tobytes()
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts one after another, and where those of each text begin."""
+        words = split_words(texts)
+        ids, starts, lengths = self._learn(words.vocabulary)
+        starts, lengths = starts[words.codes].ravel(), lengths[words.codes].ravel()
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        places = np.arange(ends[-1]) + np.repeat(starts - ends[:-1], lengths)
+        return ids[places], ends[2 * words.offsets]
+
+    def _learn(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids, and for each word the starts and lengths of its two parts among them."""
+        split = pc.extract_regex(vocabulary, PLAIN_WORD)
+        plain = split.is_valid().to_numpy(zero_copy_only=False)
+        letters, rest = (split.field(i).filter(pa.array(plain)) for i in (0, 1))
+        parts = pa.concat_arrays([pc.utf8_lower(letters), rest]).dictionary_encode()
+        filled = pc.not_equal(parts.dictionary, "")
+        spelled = parts.dictionary.filter(filled)
+        text = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(spelled)], pa.int32()), spelled), END)[0].as_py()
+        merged = self.merges.encode_to_numpy(text + END if text else "")
+        others = [self.tokenizer.encode(word, add_special_tokens=False).ids for word in vocabulary.filter(pa.array(~plain)).to_pylist()]
+
+        part_ends = np.flatnonzero(self.ends[merged]) + 1
+        part_lengths = np.zeros(len(parts.dictionary), np.int64)
+        part_lengths[filled.to_numpy(zero_copy_only=False)] = np.diff(part_ends, prepend=0)
+        part_starts = np.cumsum(part_lengths) - part_lengths
+        codes = parts.indices.to_numpy().reshape(2, -1).T
+        other_lengths = np.fromiter(map(len, others), np.int64, len(others))
+
+        starts, lengths = np.zeros((2, len(vocabulary), 2), np.int64)
+        starts[plain], lengths[plain] = part_starts[codes], part_lengths[codes]
+        starts[~plain, 0], lengths[~plain, 0] = len(merged) + np.cumsum(other_lengths) - other_lengths, other_lengths
+        return np.concatenate([merged, *others]).astype("<u4"), starts, lengths
 
 
 @cache
 def word_tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer per worker process, so that words stay known from task to task."""
+    """One tokenizer per worker process; reading its file takes a while."""
     return WordTokenizer(path)
 
 
@@ -130,31 +134,37 @@ def pack_documents(
     """
     if sequence_length & (sequence_length - 1) or sequence_length < 1:
         raise ValueError("sequence_length must be a power of two")
-    end = _packed([end_id])
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_tokenizer(tokenizer_path).encode
         for batch in batches:
             for part in slices(batch):
-                rows = []
-                texts = [text or b"" for text in part.column("text").to_pylist()]
-                for doc, tokens in zip(part.column("key").to_pylist(), encode(texts)):
-                    tokens += end
-                    total, start = len(tokens) // TOKEN_BYTES, 0
-                    for length in piece_lengths(total, sequence_length):
-                        piece = tokens[start * TOKEN_BYTES : (start + length) * TOKEN_BYTES]
-                        rows.append((doc, start, length, piece, total))
-                        start += length
-                keys, *columns = zip(*rows)
-                kinds = [part.schema.field("key").type, pa.int64(), pa.int64(), pa.binary(), pa.int64()]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(values, kind) for values, kind in zip([keys, *columns], kinds)], names
-                )
+                ids, begins = encode(part.column("text"))
+                totals = np.diff(begins) + 1
+                tokens = np.insert(ids, begins[1:], end_id).astype("<u4")
+                lengths = [piece_lengths(total, sequence_length) for total in totals.tolist()]
+                owners = np.repeat(np.arange(len(totals)), list(map(len, lengths)))
+                ends = np.cumsum([0, *chain.from_iterable(lengths)])
+                starts = ends[:-1] - (np.cumsum(totals) - totals)[owners]
+                for first in range(0, len(owners), ROWS_PER_BATCH):
+                    own = ends[first : first + ROWS_PER_BATCH + 1]
+                    rows = slice(first, first + len(own) - 1)
+                    offsets = pa.py_buffer(((own - own[0]) * TOKEN_BYTES).astype(np.int32))
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            part.column("key").take(pa.array(owners[rows])), pa.array(starts[rows]), pa.array(np.diff(own)),
+                            pa.BinaryArray.from_buffers(
+                                pa.binary(), len(own) - 1, [None, offsets, pa.py_buffer(tokens[own[0] : own[-1]])]
+                            ),
+                            pa.array(totals[owners[rows]]),
+                        ],
+                        names,
+                    )
 
     names = ["key", "start", "length", "tokens", "doc_tokens"]
     kind = docs.schema[key].dataType.simpleString()
     return (
-        docs.select(F.col(key).alias("key"), F.col("text").cast("binary").alias("text"))
+        docs.select(F.col(key).alias("key"), F.col("text").cast("string").alias("text"))
         .mapInArrow(pieces, f"key {kind}, start long, length long, tokens binary, doc_tokens long")
         .select(
             F.col("key").alias(key), "start", "length", "tokens", "doc_tokens",
