@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sipsentry.llm import mixing, near_duplicates, packing, queries, secrets, toxicity
+from sipsentry.llm import mixing, near_duplicates, packing, queries, secrets
 from sipsentry.session import stored
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -19,8 +19,8 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below their language's threshold."""
-    model = queries.toxicity_model(docs, queries.table(spark, sf_dir, "labels"))
-    return docs.where(toxicity.toxicity_score(model) < toxicity.rejection_threshold(model)).select(COLUMNS)
+    scored = queries.scored_documents(docs, queries.table(spark, sf_dir, "labels"), COLUMNS)
+    return scored.where("score < threshold").select(COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

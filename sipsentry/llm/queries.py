@@ -88,21 +88,16 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
-def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.TextClassifier:
-    """A classifier trained on the labelled documents that aren't held out."""
-    return toxicity.train_classifier(docs.where(~held_out()).join(labels.select("doc_id", "toxic"), "doc_id"))
+def scored_documents(docs: DataFrame, labels: DataFrame, columns: list[str]) -> DataFrame:
+    """Documents with toxicity ``score`` and ``threshold``; nothing is learned from those held out."""
+    return toxicity.score_documents(docs, labels, columns, teaches=~held_out())
 
 
 def score_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's toxicity score, and whether its language's threshold rejects it."""
-    docs = table(spark, sf_dir, "documents")
-    model = toxicity_model(docs, table(spark, sf_dir, "labels"))
-    scored = docs.select(
-        "doc_id", held_out().alias("held_out"), toxicity.toxicity_score(model).alias("score"),
-        toxicity.rejection_threshold(model).alias("threshold"),
-    )
+    scored = scored_documents(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"), ["doc_id"])
     return scored.select(
-        "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
         "threshold", (F.col("score") >= F.col("threshold")).alias("rejected"),
     )
 

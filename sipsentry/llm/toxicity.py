@@ -161,48 +161,96 @@ def best_threshold(clean: np.ndarray, toxic: np.ndarray) -> float:
     return float((widest[0] + widest[-1]) / 2 / len(clean))
 
 
-def train_classifier(
-    labelled: DataFrame, rows_per_class: int = ROWS_PER_CLASS, fewest_to_calibrate: int = 100, seed: int = 0
-) -> TextClassifier:
-    """Learn from ``text``, ``toxic`` (0 or 1) and ``lang``.
+def turn_to_teach(seed: int) -> Column:
+    """A text's place in the order in which examples are picked."""
+    return F.xxhash64("text", F.lit(seed))
 
-    The classifier learns from at most ``rows_per_class`` rows of each class
-    with texts up to ``LONGEST_EXAMPLE`` characters, those of lowest hash, and
-    never from a fixed fifth of the texts.  All rows it didn't learn from
-    calibrate thresholds: one for each language with enough rows of both
-    classes, and one for all others.  Rows with a null text or label teach
-    nothing; without examples every score is 0.5.
+
+def may_learn() -> Column:
+    """Whether a row with ``turn`` and ``short`` may be an example: a fixed fifth never is."""
+    return F.col("short") & (F.pmod("turn", F.lit(5)) != 0)
+
+
+def train_classifier(
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", rows_per_class: int = ROWS_PER_CLASS, seed: int = 0
+) -> tuple[TextClassifier, dict[int, int]]:
+    """A classifier and, for each class, the last ``turn`` that it learned from.
+
+    ``docs`` has ``key`` and ``text``, ``labels`` has ``key`` and ``toxic`` (0 or
+    1).  At most ``rows_per_class`` rows of each class are learned from, those of
+    lowest hash with texts up to ``LONGEST_EXAMPLE`` characters, one of each
+    text, and never a fixed fifth of the texts.  Rows with a null text or label
+    teach nothing; without examples every score is 0.5.  Only keys and hashes
+    are shuffled.
     """
-    usable = labelled.where(F.col("text").isNotNull() & F.col("toxic").isin(0, 1)).select(
-        "text", F.col("toxic").cast("int").alias("toxic"), "lang", F.xxhash64("text", F.lit(seed)).alias("turn")
+    docs = docs.where("text is not null").select(
+        F.col(key).alias("key"), "text", turn_to_teach(seed).alias("turn"), (F.length("text") <= LONGEST_EXAMPLE).alias("short")
     )
-    usable = stored(usable, "labelled")  # read three times
-    to_learn = (F.length("text") <= LONGEST_EXAMPLE) & (F.pmod("turn", F.lit(5)) != 0)
-    picked = [
-        usable.where(to_learn & (F.col("toxic") == c)).orderBy("turn", "text", "lang").limit(rows_per_class) for c in (0, 1)
-    ]
-    examples = picked[0].union(picked[1]).toPandas().sort_values(["turn", "text"], kind="stable")
+    usable = docs.drop("text").join(known_labels(labels, key), "key").where(may_learn())
+    usable = stored(usable.groupBy("turn", "toxic").agg(F.min("key").alias("key")), "labelled")
+    picked = [usable.where(F.col("toxic") == c).orderBy("turn").limit(rows_per_class) for c in (0, 1)]
+    picked = F.broadcast(picked[0].union(picked[1]))
+    examples = docs.join(picked, ["key", "turn"]).select("turn", "text", "toxic").dropDuplicates(["turn", "toxic"])
+    examples = examples.toPandas().sort_values(["turn", "toxic"], kind="stable")
     model = TextClassifier(seed)
     if examples.empty:
         model.weights[:] = 0
-        return model
+        return model, {}
     model.fit(pa.array(examples["text"], pa.string()), examples["toxic"].to_numpy())
-    last = examples.groupby("toxic")["turn"].max()
+    return model, {int(c): int(turn) for c, turn in examples.groupby("toxic")["turn"].max().items()}
+
+
+def known_labels(labels: DataFrame, key: str) -> DataFrame:
+    return labels.where(F.col("toxic").isin(0, 1)).select(F.col(key).alias("key"), F.col("toxic").cast("int").alias("toxic"))
+
+
+def score_documents(
+    docs: DataFrame,
+    labels: DataFrame,
+    columns: list[str],
+    key: str = "doc_id",
+    teaches: Column | None = None,
+    rows_per_class: int = ROWS_PER_CLASS,
+    fewest_to_calibrate: int = 100,
+    seed: int = 0,
+) -> DataFrame:
+    """``columns`` of every row of ``docs`` with its toxicity ``score`` and the ``threshold`` to reject it at.
+
+    ``docs`` has ``key``, ``text`` and ``lang``; see ``train_classifier`` for
+    ``labels``.  Rows that ``teaches`` is false for are neither learned from nor
+    used for thresholds.  All other labelled rows that weren't learned from
+    calibrate thresholds: one for each language with enough rows of both
+    classes, and one for all others.  Each text is scored once, and scores are
+    joined with labels by ``key`` alone.
+    """
+    teaches = F.lit(True) if teaches is None else teaches
+    model, last = train_classifier(docs.where(teaches), labels, key, rows_per_class, seed)
+    scored = stored(
+        docs.select(
+            F.struct(*columns).alias("row"), F.col(key).alias("key"), "lang", turn_to_teach(seed).alias("turn"),
+            (F.length("text") <= LONGEST_EXAMPLE).alias("short"), (teaches & F.col("text").isNotNull()).alias("teaches"),
+            toxicity_score(model).alias("score"),
+        ),
+        "toxicity-scores",
+    )
     learned = F.lit(False)
     for c, turn in last.items():
-        learned |= to_learn & (F.col("toxic") == int(c)) & (F.col("turn") <= int(turn))
-    model.thresholds = calibrated_thresholds(model, usable.withColumn("learned", learned), fewest_to_calibrate)
-    return model
+        learned |= may_learn() & (F.col("toxic") == c) & (F.col("turn") <= turn)
+    labelled = scored.where("teaches").drop("row").join(known_labels(labels, key), "key").withColumn("learned", learned)
+    if last:
+        model.thresholds = calibrated_thresholds(labelled, fewest_to_calibrate)
+    kept = [F.col("row")[c].alias(c) for c in columns if c not in ("score", "threshold")]
+    return scored.select(*kept, "score", rejection_threshold(model).alias("threshold"))
 
 
-def calibrated_thresholds(model: TextClassifier, rows: DataFrame, fewest: int) -> dict[str | None, float]:
-    """Thresholds by language, from the scores of all ``rows`` that aren't ``learned``.
+def calibrated_thresholds(rows: DataFrame, fewest: int) -> dict[str | None, float]:
+    """Thresholds by language, from the ``score`` of all ``rows`` that aren't ``learned``.
 
     Learning takes more of the rarer class, so what is left of each language
     and class stands for all its rows.
     """
-    step = F.least(F.floor(toxicity_score(model) * SCORE_STEPS), F.lit(SCORE_STEPS - 1)).cast("int")
-    counts = rows.select("lang", "toxic", "learned", step.alias("step")).groupBy("lang", "toxic", "learned", "step").count().toPandas()
+    step = F.least(F.floor(F.col("score") * SCORE_STEPS), F.lit(SCORE_STEPS - 1)).cast("int")
+    counts = rows.groupBy("lang", "toxic", "learned", step.alias("step")).count().toPandas()
     common, thresholds = np.zeros((2, SCORE_STEPS)), {}
     for lang, of_lang in counts.groupby("lang", dropna=False):
         scores, left = np.zeros((2, SCORE_STEPS)), np.zeros(2)
