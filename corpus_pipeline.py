@@ -40,7 +40,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often and as far as their source's weight asks for."""
-    mixed = mixing.mixed_texts(mixing.mix_sources(docs, mixing.n_words("text"), block_words=2048))
+    mixture = mixing.mix_sources(docs, mixing.n_words("text"), block_words=2048, slots_per_shard=2048)
+    mixed = mixing.mixed_texts(mixture)
     return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(COLUMNS)
 
 

@@ -73,7 +73,7 @@ def permuted(place: Column, n: Column, *key: Column) -> Column:
 
 @dataclass
 class Mixture:
-    """``rows``: the input with ``row``, ``size``, ``source_size`` and ``target``.
+    """``rows``: the input as ``doc``, with ``row``, ``size``, ``source_size`` and ``target``.
 
     ``pieces``: what the mixture takes, as ``row``, ``start`` and ``length`` in
     words, the ``round`` through the source and the output ``shard``.
@@ -91,6 +91,7 @@ def mix_sources(
     share: float = 1.5,
     limit: float = 2.0,
     block_words: int = BLOCK_WORDS,
+    slots_per_shard: int = SLOTS_PER_SHARD,
     seed: int = 0,
 ) -> Mixture:
     """Mix ``docs``, which have a ``source``, by their ``size`` in words.
@@ -100,18 +101,19 @@ def mix_sources(
     Rows without words are never taken.  The result depends on the rows and
     ``seed`` only.  Null sources are one source; null keys and repeated rows are
     rows like any other; an empty table gives an empty mixture.  All columns of
-    ``docs`` are kept, but for those named like the new ones.
+    ``docs`` are kept; results replace those named like their own.
     """
-    new = ("row", "size", "src", "source_size", "target")
-    docs = docs.select(*(F.col(c) for c in docs.columns if c not in new), size.alias("size"))
-    docs = stored(docs.withColumn("row", F.monotonically_increasing_id()), "mixing-rows")
+    docs = docs.select(
+        F.struct(*docs.columns).alias("doc"), "source", F.col(key).alias("k"), size.alias("size"), F.monotonically_increasing_id().alias("row")
+    )
+    docs = stored(docs, "mixing-rows")
     targets = stored(source_targets(docs, weights, share, limit), "mixing-targets")
     n_groups = docs.count() // ROWS_PER_GROUP + 1
 
     # Where each row's words begin in its source: groups in order, then rows in their group.
-    turn = F.xxhash64(F.col(key), F.lit(seed))
+    turn = F.xxhash64("k", F.lit(seed))
     placed = docs.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).select(
-        "row", "src", "size", "source_size", F.pmod(turn, F.lit(n_groups)).alias("g"), turn.alias("turn"), F.col(key).alias("k")
+        "row", "src", "size", "source_size", F.pmod(turn, F.lit(n_groups)).alias("g"), turn.alias("turn"), "k"
     ).where("size > 0")
     up_to = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
     in_group = up_to(Window.partitionBy("src", "g").orderBy("turn", "k", "size", "row"))
@@ -129,15 +131,17 @@ def mix_sources(
         "src", "block", "row", (F.greatest("at", first) - F.col("at")).alias("start"),
         (F.least(F.col("at") + F.col("size"), end) - F.greatest("at", first)).alias("length"),
     )
-    slots = source_slots(targets, block_words, seed)
+    slots = source_slots(targets, block_words, slots_per_shard, seed)
     return Mixture(
-        docs.join(targets.drop("src").withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source"),
+        docs.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).select(
+            "row", "doc", "size", "source_size", "target"
+        ),
         # Both grow with the words; the planner can't see that a few targets make many slots.
         blocks.join(slots.hint("merge"), ["src", "block"]).select("row", "round", "start", "length", "shard"),
     )
 
 
-def source_slots(targets: DataFrame, block_words: int, seed: int) -> DataFrame:
+def source_slots(targets: DataFrame, block_words: int, slots_per_shard: int, seed: int) -> DataFrame:
     """``src``, ``block``, ``round`` and ``shard`` of every slot of the mixture."""
     n_blocks = F.ceil(F.col("source_size") / block_words)
     rounds = F.floor(F.col("target") / F.col("source_size"))
@@ -147,12 +151,14 @@ def source_slots(targets: DataFrame, block_words: int, seed: int) -> DataFrame:
         F.floor(F.col("source_size") / block_words).alias("whole"),
         (rounds * n_blocks + F.least(rest, n_blocks)).cast("long").alias("slots"),
     )
-    n_shards = F.expr(f"sum(slots) over () div {SLOTS_PER_SHARD} + 1")
+    n_shards = F.expr(f"sum(slots) over () div {slots_per_shard} + 1")
     # Slots are numbered in stretches, which are dealt out first, so that a large source isn't one task's.
-    stretch = 65_536
+    stretch = 16_384
+    # A number of partitions keeps Spark from merging these few small rows into one task.
+    n_tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     stretches = counted.withColumn("shards", n_shards).where("slots > 0").withColumn(
         "s", F.explode(F.expr(f"sequence(0L, (slots - 1) div {stretch})"))
-    ).repartition("src", "s")
+    ).repartition(n_tasks, "src", "s")
     slots = stretches.withColumn("slot", F.explode(F.expr(f"sequence(s * {stretch}, least((s + 1) * {stretch}, slots) - 1)")))
     lap = F.expr("slot div n")
     # A last, partial round draws from whole blocks, not from the short one at the source's end.
@@ -164,25 +170,47 @@ def source_slots(targets: DataFrame, block_words: int, seed: int) -> DataFrame:
     )
 
 
+def with_columns_of(rows: DataFrame, **new: str | Column) -> DataFrame:
+    """The documents' own columns, replaced or followed by ``new`` ones."""
+    own = [F.col("doc")[c].alias(c) for c in rows.schema["doc"].dataType.names if c not in new]
+    return rows.select(*own, *(F.col(c).alias(name) if isinstance(c, str) else c.alias(name) for name, c in new.items()))
+
+
 def words_taken(mixture: Mixture) -> DataFrame:
-    """The rows with ``taken``, the words that the mixture takes of each, repeats counted."""
+    """The documents with ``size``, ``source_size``, ``target`` and ``taken``, the words that the mixture takes of each."""
     taken = mixture.pieces.groupBy("row").agg(F.sum("length").alias("taken"))
-    return mixture.rows.join(taken, "row", "left").withColumn("taken", F.coalesce("taken", F.lit(0)).cast("long"))
+    return with_columns_of(
+        mixture.rows.join(taken, "row", "left"), size="size", source_size="source_size", target="target",
+        taken=F.coalesce("taken", F.lit(0)).cast("long"),
+    )
 
 
 def mixed_texts(mixture: Mixture) -> DataFrame:
-    """The rows as often and as far as the mixture takes them, with ``text`` cut accordingly.
+    """The documents as often and as far as the mixture takes them, shard by shard.
 
-    Neighbouring pieces of one round are one text again, and white space
-    between words stays as it was.
+    ``text`` is cut accordingly and has ``length`` words.  Neighbouring pieces
+    of one round are one text again, in the ``shard`` that the first was drawn
+    for, and white space between words stays as it was.  All rows of a shard lie
+    in one partition.
     """
     run = Window.partitionBy("row", "round").orderBy("start")
     breaks = F.when(F.lag(F.col("start") + F.col("length")).over(run) == F.col("start"), 0).otherwise(1)
     runs = (
         mixture.pieces.withColumn("break", breaks).withColumn("run", F.sum("break").over(run))
-        .groupBy("row", "round", "run").agg(F.min("start").alias("start"), F.sum("length").alias("length"))
+        .groupBy("row", "round", "run")
+        .agg(F.min("start").alias("start"), F.sum("length").alias("length"), F.min_by("shard", "start").alias("shard"))
+        .groupBy("row").agg(F.collect_list(F.struct("start", "length", "shard")).alias("runs"))
     )
-    spaced = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD_PATTERN}"), F.lit(0))
-    part = F.array_join(F.slice(spaced, (F.col("start") + 1).cast("int"), F.col("length").cast("int")), "")
-    text = F.when(F.col("length") == F.col("size"), F.col("text")).otherwise(part)
-    return mixture.rows.join(runs, "row").withColumn("text", text)
+    spaced = F.regexp_extract_all(F.col("doc")["text"], F.lit(rf"[\x20\x09-\x0D]*{WORD_PATTERN}"), F.lit(0))
+
+    def cut(words: Column, r: Column) -> Column:
+        part = F.array_join(F.slice(words, (r["start"] + 1).cast("int"), r["length"].cast("int")), "")
+        text = F.when(r["length"] == F.col("size"), F.col("doc")["text"]).otherwise(part)
+        return F.struct(text.alias("text"), r["length"].alias("length"), r["shard"].alias("shard"))
+
+    # The array of one element has the text split once for all its runs; whole texts aren't split at all.
+    whole = F.forall("runs", lambda r: r["length"] == F.col("size"))
+    words = F.array(F.when(~whole, spaced).otherwise(F.array().cast("array<string>")))
+    parts = F.flatten(F.transform(words, lambda w: F.transform("runs", lambda r: cut(w, r))))
+    mixed = mixture.rows.join(runs, "row").select("doc", F.explode(parts).alias("part"))
+    return with_columns_of(mixed, text=F.col("part")["text"], length=F.col("part")["length"], shard=F.col("part")["shard"]).repartition("shard")

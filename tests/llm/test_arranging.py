@@ -89,6 +89,32 @@ def test_mixed_texts_are_parts_of_the_documents(spark):
     assert mixing.mixed_texts(mixing.mix_sources(docs.where("doc_id > 9"), mixing.n_words("text"))).count() == 0
 
 
+def test_columns_that_clash_with_the_mixture(spark):
+    docs = spark.createDataFrame(
+        [(i, "a b c", "web", i, i, i, i, i) for i in range(9)],
+        "doc_id long, text string, source string, length int, taken int, row int, doc int, k int",
+    )
+    mixture = mixing.mix_sources(docs, mixing.n_words("text"))
+    taken = mixing.words_taken(mixture)
+    assert {(r.doc_id, r.length, r.row, r.doc, r.k) for r in taken.collect()} == {(i,) * 5 for i in range(9)}
+    assert taken.agg(F.sum("taken")).first()[0] >= 9 * 3
+    assert {(r.doc_id == r.taken == r.row, r.length) for r in mixing.mixed_texts(mixture).collect()} <= {(True, 3), (True, 2), (True, 1)}
+
+
+def test_every_shard_has_the_mix_of_the_weights(spark):
+    rows = [(i, s, 100) for s in ("a", "b", "c") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, words long")
+    text = F.array_join(F.array_repeat(F.lit("w"), F.col("words").cast("int")), " ")
+    mixture = mixing.mix_sources(docs.withColumn("text", text), F.col("words"), share=0.9, block_words=100, slots_per_shard=1500)
+    mixed = mixing.mixed_texts(mixture).withColumn("part", F.spark_partition_id())
+    by = mixed.groupBy("shard", "source").agg(F.sum("length").alias("n"), F.countDistinct("part").alias("parts")).toPandas()
+    shares = by.pivot(index="shard", columns="source", values="n")
+    shares = shares.div(shares.sum(axis=1), axis=0)
+    targets = mixing.words_taken(mixture).groupBy("source").agg(F.first("target").alias("t")).toPandas().set_index("source")["t"]
+    assert len(shares) == 8 and (by["parts"] == 1).all()
+    assert (abs(shares - targets / targets.sum()) < 0.05).all(axis=None)
+
+
 def components(n, linked):
     head = list(range(n))
     for a in range(n):
