@@ -5,14 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal numbers without leading zeros, as regular-expression alternatives (ASCII digits only).
-FIRST_OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[1-9])"  # 1 to 255
-OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])"  # 0 to 255
-PORT = "(?:6553[0-5]|655[0-2][0-9]|65[0-4][0-9]{2}|6[0-4][0-9]{3}|[1-5][0-9]{4}|[1-9][0-9]{0,3})"  # 1 to 65535
-
-# The whole name must match: \A and \z anchor at the very ends, so a trailing newline fails.
-ENDPOINT_BODY = rf"{FIRST_OCTET}(?:\.{OCTET}){{3}}(?::{PORT})?"
-ENDPOINT_PATTERN = rf"\A{ENDPOINT_BODY}\z"
+# Four dotted numbers and perhaps a port, in ASCII digits and without leading zeros; the first isn't 0.
+# \A and \z anchor at the very ends, so a trailing newline fails.
+SHAPE = r"\A[1-9][0-9]{0,2}(\.(0|[1-9][0-9]{0,2})){3}(:[1-9][0-9]{0,4})?\z"
+LARGEST_OCTET, LARGEST_PORT = 255, 65535
 
 
 def is_ipv4_endpoint(name: Column) -> Column:
@@ -22,7 +18,11 @@ def is_ipv4_endpoint(name: Column) -> Column:
     no number has a leading zero.  IPv6, prefixes such as ``sip:``, spaces and
     non-ASCII digits all fail.
     """
-    return name.rlike(ENDPOINT_PATTERN)
+    host = F.substring_index(name, ":", 1)
+    octets = [F.split_part(host, F.lit("."), F.lit(i)).try_cast("int") for i in range(1, 5)]
+    port = F.split_part(name, F.lit(":"), F.lit(2)).try_cast("int")
+    in_range = (F.greatest(*octets) <= LARGEST_OCTET) & (F.coalesce(port, F.lit(0)) <= LARGEST_PORT)
+    return F.when(name.rlike(SHAPE), in_range).when(name.isNotNull(), F.lit(False))
 
 
 def endpoint_host(name: Column) -> Column:

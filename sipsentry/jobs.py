@@ -25,7 +25,6 @@ from sipsentry.operators import (
     rules,
     unnest,
 )
-from sipsentry.functions.endpoints import ENDPOINT_BODY
 from sipsentry.operators import days
 from sipsentry.operators.days import DEFAULT_OFFSET_DAYS, RunDay, resolve_run_day
 from sipsentry.plans import daily
@@ -407,7 +406,14 @@ def score_unusual_services(
 # after the tables.  ``{run_day}`` is the judged day.  They unnest by array position and
 # merge per key before judging, unlike the Spark plans, which sum rule measures directly.
 
-ENDPOINT_SQL_PATTERN = ENDPOINT_BODY
+# Whether service_name is an IPv4 endpoint: numbers of the right form, each at most as large as it may be.
+IS_ENDPOINT_SQL = """(regexp_full_match(service_name, '[1-9][0-9]*([.](0|[1-9][0-9]*)){3}(:[1-9][0-9]*)?')
+  AND COALESCE(greatest(
+    TRY_CAST(split_part(split_part(service_name, ':', 1), '.', 1) AS HUGEINT),
+    TRY_CAST(split_part(split_part(service_name, ':', 1), '.', 2) AS HUGEINT),
+    TRY_CAST(split_part(split_part(service_name, ':', 1), '.', 3) AS HUGEINT),
+    TRY_CAST(split_part(split_part(service_name, ':', 1), '.', 4) AS HUGEINT)) <= 255, FALSE)
+  AND COALESCE(TRY_CAST('0' || split_part(service_name, ':', 2) AS HUGEINT) <= 65535, FALSE))"""
 
 JUDGED_ARRAYS = [
     ("domain_invalid", "domain_invalid.domain_invalid_list", "domain_invalid.domain_invalid_list_freq"),
@@ -436,7 +442,7 @@ def _judge_sql(entries: str, codes=(1, 2, 3, 4)) -> str:
     """Findings from an entries statement: merge per key, sum per service, apply the rules."""
     rules_sql = {
         1: "10 * di_hit > 9 * di_total",
-        2: f"regexp_full_match(service_name, '{ENDPOINT_SQL_PATTERN}') AND 10 * ip_hit < ip_total",
+        2: f"{IS_ENDPOINT_SQL} AND 10 * ip_hit < ip_total",
         3: "m_n > 0 AND m_hit = m_total",
         4: "r_total = 0 OR r_answered = 0",
     }
@@ -527,13 +533,13 @@ SELECT found_time, service_name, abnormal_type, 'removed' AS change FROM (SELECT
 """
 
 ENDPOINT_CLASSES_SQL = f"""
-SELECT service_name, regexp_full_match(service_name, '{ENDPOINT_SQL_PATTERN}') AS is_endpoint
+SELECT service_name, {IS_ENDPOINT_SQL} AS is_endpoint
 FROM (SELECT DISTINCT service_name FROM service_knowledge WHERE service_name IS NOT NULL)
 """
 
 ENDPOINT_HOSTS_SQL = f"""
 SELECT service_name,
-  CASE WHEN regexp_full_match(service_name, '{ENDPOINT_SQL_PATTERN}') THEN split_part(service_name, ':', 1) END AS host
+  CASE WHEN {IS_ENDPOINT_SQL} THEN split_part(service_name, ':', 1) END AS host
 FROM (SELECT DISTINCT service_name FROM service_knowledge WHERE service_name IS NOT NULL)
 """
 
@@ -605,7 +611,7 @@ shares AS (
   UNION ALL SELECT 2, p FROM range(5, 55, 5) t(p))
 SELECT CAST(abnormal_type AS INTEGER) AS abnormal_type, CAST(p AS DOUBLE) / 100 AS share,
   CAST((SELECT COUNT(*) FROM s WHERE CASE WHEN abnormal_type = 1 THEN 100 * di_hit > p * di_total
-       ELSE regexp_full_match(service_name, '{ENDPOINT_SQL_PATTERN}') AND 100 * ip_hit < p * ip_total END) AS BIGINT) AS n_services
+       ELSE {IS_ENDPOINT_SQL} AND 100 * ip_hit < p * ip_total END) AS BIGINT) AS n_services
 FROM shares
 """
 

@@ -68,3 +68,19 @@ PROFILE_DDL = (
     )
 )
 assert [c.split()[0] for c in PROFILE_DDL.split(", ")] == PROFILE_COLUMNS
+
+
+def parsed_endpoint(name: str) -> bool:
+    """IPv4 endpoint test by parsing: four dotted decimals, optional port, no leading zeros."""
+    host, colon, port = name.partition(":")
+    if colon and not (port.isascii() and port.isdigit() and port[0] != "0" and 1 <= int(port) <= 65535):
+        return False
+    parts = host.split(".")
+    if len(parts) != 4:
+        return False
+    for i, part in enumerate(parts):
+        if not (part.isascii() and part.isdigit()) or (len(part) > 1 and part[0] == "0"):
+            return False
+        if int(part) > 255 or (i == 0 and int(part) == 0):
+            return False
+    return True

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import random
-import re
 
 import pytest
 
-from build import knowledge_df
+from build import knowledge_df, parsed_endpoint
 from sipsentry import jobs
 from sipsentry.operators import rules
 from sipsentry.plans import daily
@@ -23,11 +22,6 @@ KEYS = {
     "res_stat": ["", " ", "200", "503", "2OO"],
 }
 GROUP_COLUMNS = ["domain_invalid", "res_ip_platform", "method", "res_stat"]
-ENDPOINT = re.compile(
-    r"(25[0-5]|2[0-4]\d|1\d\d|[1-9]\d|[1-9])(\.(25[0-5]|2[0-4]\d|1\d\d|[1-9]\d|\d)){3}"
-    r"(:(6553[0-5]|655[0-2]\d|65[0-4]\d\d|6[0-4]\d{3}|[1-5]\d{4}|[1-9]\d{0,3}))?",
-    re.ASCII,
-)
 
 
 def _array(rng, choices, n, null_rate=0.05):
@@ -78,7 +72,7 @@ def _brute_force(rows):
 
         if 10 * hit("domain_invalid", "1") > 9 * total("domain_invalid"):
             found.add((day, name, 1))
-        if ENDPOINT.fullmatch(name) and 10 * hit("ip", name.split(":")[0]) < total("ip"):
+        if parsed_endpoint(name) and 10 * hit("ip", name.split(":")[0]) < total("ip"):
             found.add((day, name, 2))
         if "method" in dims and hit("method", "OPTIONS") == total("method"):
             found.add((day, name, 3))
@@ -121,7 +115,7 @@ def _profile_verdict(name, arrays):
     di, ip, me, rs = (pairs(d) for d in ("domain_invalid", "ip", "method", "res_stat"))
     if di is not None and 10 * sum(f for k, f in di if k == "1") > 9 * sum(f for _, f in di):
         out.add(1)
-    if ip is not None and ENDPOINT.fullmatch(name):
+    if ip is not None and parsed_endpoint(name):
         host = name.split(":")[0]
         if 10 * sum(f for k, f in ip if k == host) < sum(f for _, f in ip):
             out.add(2)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from build import parsed_endpoint
 from sipsentry.operators import endpoints
 
 CASES = [
@@ -56,22 +57,6 @@ def test_null_name_is_unknown(spark):
     assert row.is_endpoint is None and row.host is None
 
 
-def _parsed_endpoint(name: str) -> bool:
-    """IPv4 endpoint test by parsing: four dotted decimals, optional port, no leading zeros."""
-    host, colon, port = name.partition(":")
-    if colon and not (port.isascii() and port.isdigit() and port[0] != "0" and 1 <= int(port) <= 65535):
-        return False
-    parts = host.split(".")
-    if len(parts) != 4:
-        return False
-    for i, part in enumerate(parts):
-        if not (part.isascii() and part.isdigit()) or (len(part) > 1 and part[0] == "0"):
-            return False
-        if int(part) > 255 or (i == 0 and int(part) == 0):
-            return False
-    return True
-
-
 def test_endpoint_pattern_matches_parsing(spark):
     import random
 
@@ -93,5 +78,5 @@ def test_endpoint_pattern_matches_parsing(spark):
         names.add(name)
     df = spark.createDataFrame([(n,) for n in sorted(names)], "service_name string")
     got = {r.service_name: r.is_endpoint for r in endpoints.classify_endpoints(df).collect()}
-    assert {n: _parsed_endpoint(n) for n in names} == got
+    assert {n: parsed_endpoint(n) for n in names} == got
     assert sum(got.values()) >= 50  # the sample holds enough genuine endpoints
