@@ -239,13 +239,14 @@ def finding_evidence(measures: DataFrame, rules: Mapping[int, RuleFn] = DEFAULT_
 
 def _pair_sums(keys: Column, freqs: Column, target: Column) -> Column:
     """One pass over a key/count array pair: ``total`` and ``hit`` (count of ``target``) over
-    complete pairs, and ``answered``, the number of complete pairs whose key is not ``""``."""
+    complete pairs, ``entries``, their number, and ``answered``, those whose key is not ``""``."""
     zipped = F.arrays_zip(keys.alias("key"), freqs.alias("freq"))
-    init = F.struct(_zero().alias("total"), _zero().alias("hit"), _zero().alias("answered"))
+    init = F.struct(*(_zero().alias(name) for name in ("entries", "total", "hit", "answered")))
 
     def step(acc: Column, e: Column) -> Column:
         ok = e["key"].isNotNull() & e["freq"].isNotNull()
         return F.struct(
+            (acc["entries"] + F.when(ok, _one()).otherwise(_zero())).alias("entries"),
             (acc["total"] + F.when(ok, e["freq"]).otherwise(_zero())).alias("total"),
             (acc["hit"] + F.when(ok & (e["key"] == target), e["freq"]).otherwise(_zero())).alias("hit"),
             (acc["answered"] + F.when(ok & (e["key"] != F.lit(NO_RESPONSE_KEY)), _one()).otherwise(_zero())).alias("answered"),
@@ -254,6 +255,19 @@ def _pair_sums(keys: Column, freqs: Column, target: Column) -> Column:
     return F.aggregate(zipped, init, step)
 
 
+def row_measures(knowledge: DataFrame, *carry: str | Column) -> DataFrame:
+    """``carry``, ``service_name`` and the measures of each knowledge row on its own, without a shuffle.
+
+    Summed per service and day they equal those of ``knowledge_measures``.
+    """
+    targets = [F.lit(INVALID_DOMAIN_KEY), own_host(F.col("service_name")), F.lit(OPTIONS_KEY), F.lit(NO_RESPONSE_KEY)]
+    sums = [_pair_sums(F.col(h.keys), F.col(h.freqs), target) for h, target in zip(DIMENSIONS, targets)]
+    rows = knowledge.select(*carry, "service_name", F.struct(*(s.alias(h.name) for h, s in zip(DIMENSIONS, sums))).alias("sums"))
+    parts = [(h.name, part) for h in DIMENSIONS for part in ("entries", "total", "hit")] + [("res_stat", "answered")]
+    measures = [F.coalesce(F.col("sums")[name][part], _zero()).alias(column) for (name, part), column in zip(parts, MEASURE_COLUMNS)]
+    return rows.select(*(c for c in rows.columns if c != "sums"), *measures)
+
+
 def judge_profiles(profiles: DataFrame) -> DataFrame:
     """Apply the four rules to ready profiles of aligned key and count arrays.
 

@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep merged histograms and findings current as rows arrive."""
 
+from sipsentry.streaming.alerts import start_finding_alert_stream
 from sipsentry.streaming.jobs import (
     knowledge_stream,
     read_current_findings,
@@ -12,6 +13,7 @@ __all__ = [
     "knowledge_stream",
     "read_current_findings",
     "start_detect_outliers_stream",
+    "start_finding_alert_stream",
     "start_merge_histogram_stream",
     "start_windowed_findings_stream",
 ]
