@@ -23,6 +23,7 @@ from sipsentry.operators import (
     profiles,
     quality,
     rules,
+    significance,
     unnest,
 )
 from sipsentry.operators import days
@@ -400,6 +401,11 @@ def score_unusual_services(
     return behaviour.unusual_services(merged, daily.detect_all_days(rows))
 
 
+def significant_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Findings of rules 1 and 2 on every day that a few requests alone can't explain."""
+    return significance.significant_findings(rules.knowledge_measures(knowledge(spark, tables_dir)))
+
+
 # Reference SQL ---------------------------------------------------------------------------
 #
 # Independent statements of what the jobs above return, in DuckDB SQL over views named
