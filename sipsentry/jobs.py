@@ -14,21 +14,28 @@ from pyspark.sql import functions as F
 
 from sipsentry.operators import (
     behaviour,
+    centrality,
+    change_points,
     components,
     delimited,
     endpoints,
     estimates,
     findings,
+    history,
     merge,
+    prefixes,
     profiles,
     quality,
     rules,
     significance,
+    similarity,
+    summaries,
     unnest,
 )
 from sipsentry.operators import days
 from sipsentry.operators.days import DEFAULT_OFFSET_DAYS, RunDay, resolve_run_day
 from sipsentry.plans import daily
+from sipsentry.session import stored
 from sipsentry.sources.tables import read_delimited, read_findings, read_knowledge
 
 KNOWLEDGE = "service_knowledge"
@@ -406,6 +413,71 @@ def significant_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return significance.significant_findings(rules.knowledge_measures(knowledge(spark, tables_dir)))
 
 
+def share_change_points(
+    spark: SparkSession, tables_dir: str, from_day: RunDay = None, to_day: RunDay = None, penalty: float = 0.1
+) -> DataFrame:
+    """Days in a range on which a service's invalid-domain share shifted lastingly."""
+    rows = days.filter_day_range(knowledge(spark, tables_dir), from_day, to_day)
+    shares = rules.key_share(unnest.unnest_histogram(rows, "domain_invalid"), "domain_invalid", rules.INVALID_DOMAIN_KEY)
+    return change_points.share_change_points(shares, penalty)
+
+
+def heavy_address_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Networks that send a hundredth or more of each day's requests."""
+    return prefixes.heavy_address_prefixes(unnest.unnest_ip_histogram(knowledge(spark, tables_dir), "req"))
+
+
+def similar_services(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of platform services that the same machines answer in like proportion."""
+    platforms = read_knowledge(spark, table_path(tables_dir, PLATFORMS))
+    return similarity.similar_services(unnest.unnest_ip_histogram(platforms, "res"))
+
+
+def rank_requesters(
+    spark: SparkSession, tables_dir: str, as_of: RunDay = None, offset_days: int = DEFAULT_OFFSET_DAYS
+) -> DataFrame:
+    """How central each requesting address is among those behind the run day's abnormal services."""
+    rows = _run_day_knowledge(spark, tables_dir, as_of, offset_days)
+    return centrality.rank_requesters(merge.merge_ip_histogram(rows, "req"), daily.detect_all_days(rows))
+
+
+def vanished_services(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: RunDay = None,
+    offset_days: int = DEFAULT_OFFSET_DAYS,
+    from_day: RunDay = None,
+) -> DataFrame:
+    """Services silent on the run day for longer than ever before since ``from_day``."""
+    day = resolve_run_day(as_of, offset_days)
+    return history.vanished_services(days.filter_day_range(knowledge(spark, tables_dir), from_day, day), day)
+
+
+def finding_episodes(spark: SparkSession, tables_dir: str, max_gap: int = 2) -> DataFrame:
+    """The findings history as episodes of each service."""
+    return history.finding_episodes(read_findings(spark, table_path(tables_dir, FINDINGS)), max_gap)
+
+
+# Daily summaries -------------------------------------------------------------------------
+
+
+def frequent_keys(spark: SparkSession, tables_dir: str, from_day: RunDay = None, to_day: RunDay = None) -> DataFrame:
+    """Dominant keys of each service in a range of days, from stored daily summaries."""
+    entries = unnest.unnest_all_histograms(knowledge(spark, tables_dir))
+    stored_days = stored(summaries.daily_key_summaries(entries), "key-summaries")
+    return summaries.frequent_keys(days.filter_day_range(stored_days, from_day, to_day))
+
+
+def shared_requesters(
+    spark: SparkSession, tables_dir: str, from_a: RunDay, to_a: RunDay, from_b: RunDay, to_b: RunDay
+) -> DataFrame:
+    """Requesters of each service that two periods have in common, from stored daily sketches."""
+    entries = unnest.unnest_ip_histogram(knowledge(spark, tables_dir), "req")
+    stored_days = stored(summaries.daily_requester_sketches(entries), "requester-sketches")
+    within = lambda first, last: F.col("stat_time").between(F.lit(resolve_run_day(first, 0)), F.lit(resolve_run_day(last, 0)))
+    return summaries.shared_requesters(stored_days, within(from_a, to_a), within(from_b, to_b))
+
+
 # Reference SQL ---------------------------------------------------------------------------
 #
 # Independent statements of what the jobs above return, in DuckDB SQL over views named
@@ -758,6 +830,8 @@ def reference_sql(as_of: str, offset_days: int = DEFAULT_OFFSET_DAYS) -> dict[st
     """Reference SQL of each job with a run day, bound to ``as_of + offset_days``."""
     run_day = resolve_run_day(as_of, offset_days).isoformat()
     bound = {
+        "finding_episodes": history.FINDING_EPISODES_SQL,
+        "vanished_services": history.VANISHED_SERVICES_SQL,
         "unnest_histogram": METHOD_ENTRIES_SQL,
         "unnest_ip_histogram": RESPONSE_IP_ENTRIES_SQL,
         "unnest_all_histograms": ALL_ENTRIES_SQL,

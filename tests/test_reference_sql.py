@@ -54,6 +54,8 @@ JOBS = {
     "judge_profiles": jobs.judge_profiles,
     "responder_ip_components": lambda s, d: jobs.responder_ip_components(s, d, as_of=AS_OF),
     "service_drift": lambda s, d: jobs.service_drift(s, d, as_of=AS_OF),
+    "finding_episodes": jobs.finding_episodes,
+    "vanished_services": lambda s, d: jobs.vanished_services(s, d, as_of=AS_OF, from_day="2026-10-01"),
     "trace_abnormal_requesters": lambda s, d: jobs.trace_abnormal_requesters(s, d, as_of=AS_OF),
 }
 
