@@ -5,8 +5,13 @@ of running text have many characters for each tag, menus and link lists have
 few.  The ratios are smoothed with a Gaussian, so that a short line among long
 ones counts as text, and a threshold splits them into two clusters.  The
 article around most of the upper cluster is the content region, or else the
-smallest page element that holds all of that cluster, and every line in it is
-kept, headings and one-word paragraphs included.
+smallest page element that holds all of that cluster.  An article is kept whole,
+headings and one-word paragraphs included; from any other region the lines
+before and after the upper cluster go.
+
+Elements and names that usually mark menus, adverts or comments are hints.
+They never remove an article or most of a page's text, and a name that only
+contains such a word removes nothing that reads like running text.
 """
 
 from __future__ import annotations
@@ -32,18 +37,22 @@ REGIONS = frozenset("article aside body div footer form header html main nav sec
 # Regions that tell by themselves where the content is, the most telling first.
 LANDMARKS = ("article", "main")
 # Elements whose text is never part of an article.
-SKIPPED = frozenset(
-    "aside button dialog footer form head iframe menu nav noscript object script select style svg template textarea "
-    "title".split()
-)
+SKIPPED = frozenset("button head iframe noscript object script select style svg template textarea title".split())
+# Elements that are usually around an article or beside it, like those with one of SKIPPED_NAMES.
+BESIDE = frozenset("aside dialog footer form header menu nav".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Words in an element's class, id or role that tell the same, unless it holds an article or most of the text.
+# Words in a block's class, id or role that tell the same.
 SKIPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disqus footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
     "respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that add nothing to those: "comment-list" is as clear as "comment", "share-price" isn't.
+PLAIN_NAMES = frozenset(
+    "area bar block body bottom box button buttons container content footer global group has header inner item items left "
+    "link links list main outer page panel post posts primary right row secondary section site text top user wrap wrapper".split()
+)
 
 # Elements that may lack an end tag: the start of any of the first tags ends an open one of the second, but
 # not across one of the third.
@@ -55,6 +64,8 @@ IMPLIED_ENDS = (
 
 SMOOTHING = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 SMOOTHING /= SMOOTHING.sum()
+# Part of the highest ratio that the first and the last line of a region without an article have at least.
+EDGE_SHARE = 0.15
 
 
 @dataclass
@@ -62,6 +73,7 @@ class Line:
     text: str
     tags: int
     regions: tuple[int, ...]
+    heading: bool
 
 
 class LineParser(HTMLParser):
@@ -74,6 +86,7 @@ class LineParser(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[list[tuple[str, tuple[int, ...]]], int, tuple[int, ...]]] = []
+        self.headings: set[int] = set()
         self.open: list[str] = []
         # What held outside each open element: regions, elements with a skipped name, skipped elements.
         self.outside: list[tuple[tuple[int, ...], tuple[int, ...], int]] = []
@@ -85,6 +98,8 @@ class LineParser(HTMLParser):
         # The regions around each element with a skipped name, and those of them that hold an article.
         self.around_named: dict[int, tuple[int, ...]] = {}
         self.with_article: set[int] = set()
+        # Those among them that stay if they read like running text.
+        self.doubtful: set[int] = set()
         self.text: list[tuple[str, tuple[int, ...]]] = []
         self.tags = 0
 
@@ -124,8 +139,11 @@ class LineParser(HTMLParser):
             self.text.append((" ", ()))
         if tag in VOID:
             return
-        skipped = tag in SKIPPED or tag == "header" and "article" not in self.open
-        named = bool(attrs) and not skipped and tag not in ("html", "body") and self.is_named_skipped(tag, attrs)
+        skipped = tag in SKIPPED
+        # A header within an article or the main part has its title.
+        beside = tag in BESIDE and not (tag == "header" and any(t in LANDMARKS for t in self.open))
+        hint = 2 if beside else self.name_hint(tag, attrs) if attrs and not skipped else 0
+        named = hint > 0
         # In a skipped element every end tag must find its own start.
         if not (tag in REGIONS or skipped or named or self.named or self.skipping or tag in ("ol", "ul", "dl")):
             return
@@ -139,12 +157,16 @@ class LineParser(HTMLParser):
                 self.with_article.update(self.named)
         elif named:
             self.around_named[self.n_elements] = self.regions
+            if hint == 1:
+                self.doubtful.add(self.n_elements)
             self.named += (self.n_elements,)
         if tag in REGIONS:
             self.regions += (self.n_elements,)
 
     def handle_endtag(self, tag):
         self.tags += 1
+        if tag in HEADINGS and self.text:
+            self.headings.add(len(self.blocks))
         if tag in BLOCKS:
             self.end_line()
         if tag in self.open:
@@ -156,10 +178,17 @@ class LineParser(HTMLParser):
             self.text.append((data, self.named))
 
     @staticmethod
-    def is_named_skipped(tag, attrs) -> bool:
+    def name_hint(tag, attrs) -> int:
+        """2 for a block whose name marks something beside the article, 1 if it only may, else 0."""
+        if tag not in BLOCKS or tag in ("html", "body"):  # inline, a name says something about words of a sentence
+            return 0
         told = ("class", "role") if tag in HEADINGS else ("class", "id", "role")  # a heading's id names its subject
-        names = " ".join(value for name, value in attrs if name in told and value)
-        return bool(names) and not SKIPPED_NAMES.isdisjoint(re.split(r"[^a-z]+", names.lower()))
+        hint = 0
+        for name in " ".join(value for attribute, value in attrs if attribute in told and value).lower().split():
+            words = {word for word in re.split(r"[^a-z]+", name) if word}
+            if words & SKIPPED_NAMES:
+                hint = max(hint, 2 if words <= SKIPPED_NAMES | PLAIN_NAMES else 1)
+        return hint
 
     def skipped_by_name(self) -> set[int]:
         """Elements with a skipped name, but for those that hold an article or most of the text around them.
@@ -170,14 +199,19 @@ class LineParser(HTMLParser):
         if not self.around_named:
             return set()
         held: Counter[int] = Counter()
-        for pieces, _, regions in self.blocks:
+        tags: Counter[int] = Counter()
+        for pieces, n_tags, regions in self.blocks:
             for text, named in pieces:
                 if size := len(text.strip()):
                     held.update(dict.fromkeys(regions + named, size))
+            tags.update(dict.fromkeys((0, *{n for _, named in pieces for n in named}), n_tags))
         present = {tag for region, tag in self.landmarks.items() if held[region]}
         scope = next((tag for tag in LANDMARKS if tag in present), None)
         skipped = set()
+        usual = held[0] / max(tags[0], 1)
         for element, regions in self.around_named.items():
+            if element in self.doubtful and held[element] / max(tags[element], 1) >= usual / 2:
+                continue
             whole = next((r for r in regions if self.landmarks.get(r) == scope), None) if scope else 0
             if element not in self.with_article and (whole is None or 2 * held[element] <= held[whole]):
                 skipped.add(element)
@@ -186,11 +220,11 @@ class LineParser(HTMLParser):
     @property
     def lines(self) -> list[Line]:
         skipped, lines, tags = self.skipped_by_name(), [], 0
-        for pieces, more_tags, regions in self.blocks:
+        for i, (pieces, more_tags, regions) in enumerate(self.blocks):
             tags += more_tags
             text = " ".join("".join(text for text, named in pieces if skipped.isdisjoint(named)).split())
             if text:
-                lines.append(Line(text, tags, regions))
+                lines.append(Line(text, tags, regions, i in self.headings))
                 tags = 0
         return lines
 
@@ -243,9 +277,16 @@ def main_text(html: str | None) -> str:
     if not lines:
         return ""
     sizes = np.array([len(line.text) for line in lines], float)
-    upper = text_clusters(sizes / np.array([max(line.tags, 1) for line in lines]))
+    ratios = sizes / np.array([max(line.tags, 1) for line in lines])
+    upper = text_clusters(ratios)
     region = content_region(lines, sizes, upper, parser.landmarks)
-    return "\n\n".join(line.text for line in lines if region in line.regions)
+    kept = [i for i, line in enumerate(lines) if region in line.regions]
+    if region not in parser.landmarks:
+        # Smoothing lifts a line next to running text, so the outermost ones must belong there by themselves.
+        least = ratios[upper].max() * EDGE_SHARE
+        text = [i for i in kept if upper[i] and ratios[i] >= least]
+        kept = [i for i in kept if text[0] <= i <= text[-1] or i < text[0] and lines[i].heading]
+    return "\n\n".join(lines[i].text for i in kept)
 
 
 @F.pandas_udf(StringType())
