@@ -37,12 +37,12 @@ REGIONS = frozenset("article aside body div footer form header html main nav sec
 # Regions that tell by themselves where the content is, the most telling first.
 LANDMARKS = ("article", "main")
 # Elements whose text is never part of an article.
-SKIPPED = frozenset("button head iframe noscript object script select style svg template textarea title".split())
-# Elements that are usually around an article or beside it, like those with one of SKIPPED_NAMES.
-BESIDE = frozenset("aside dialog footer form header menu nav".split())
+SKIPPED = frozenset(
+    "aside button dialog footer head iframe menu nav noscript object script select style svg template textarea title".split()
+)
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Words in a block's class, id or role that tell the same.
+# Words in an element's class, id or role that tell the same.
 SKIPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disqus footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
@@ -139,10 +139,13 @@ class LineParser(HTMLParser):
             self.text.append((" ", ()))
         if tag in VOID:
             return
-        skipped = tag in SKIPPED
         # A header within an article or the main part has its title.
-        beside = tag in BESIDE and not (tag == "header" and any(t in LANDMARKS for t in self.open))
-        hint = 2 if beside else self.name_hint(tag, attrs) if attrs and not skipped else 0
+        skipped = tag in SKIPPED or tag == "header" and not any(t in LANDMARKS for t in self.open)
+        # Some pages are one form.
+        hint = 2 if tag == "form" else self.name_hint(tag, attrs) if attrs and not skipped else 0
+        # After other words of its line, an inline element is part of a sentence.
+        if tag not in BLOCKS and any(text.strip() for text, _ in self.text):
+            hint = 0
         named = hint > 0
         # In a skipped element every end tag must find its own start.
         if not (tag in REGIONS or skipped or named or self.named or self.skipping or tag in ("ol", "ul", "dl")):
@@ -179,8 +182,8 @@ class LineParser(HTMLParser):
 
     @staticmethod
     def name_hint(tag, attrs) -> int:
-        """2 for a block whose name marks something beside the article, 1 if it only may, else 0."""
-        if tag not in BLOCKS or tag in ("html", "body"):  # inline, a name says something about words of a sentence
+        """2 for an element whose name marks something beside the article, 1 if it only may, else 0."""
+        if tag in ("html", "body"):
             return 0
         told = ("class", "role") if tag in HEADINGS else ("class", "id", "role")  # a heading's id names its subject
         hint = 0
@@ -234,6 +237,8 @@ def text_clusters(ratios: np.ndarray) -> np.ndarray:
     padded = np.pad(ratios, len(SMOOTHING) // 2, mode="edge")
     smooth = np.log1p(np.convolve(padded, SMOOTHING, mode="valid"))
     threshold = smooth.mean()
+    if np.ptp(smooth) < 1e-9:
+        return np.ones(len(smooth), bool)
     for _ in range(20):
         upper = smooth >= threshold
         if upper.all() or not upper.any():
@@ -282,9 +287,9 @@ def main_text(html: str | None) -> str:
     region = content_region(lines, sizes, upper, parser.landmarks)
     kept = [i for i, line in enumerate(lines) if region in line.regions]
     if region not in parser.landmarks:
-        # Smoothing lifts a line next to running text, so the outermost ones must belong there by themselves.
+        # Smoothing lifts a line next to running text, so the outermost ones must look like the upper cluster by themselves.
         least = ratios[upper].max() * EDGE_SHARE
-        text = [i for i in kept if upper[i] and ratios[i] >= least]
+        text = [i for i in kept if ratios[i] >= least]
         kept = [i for i in kept if text[0] <= i <= text[-1] or i < text[0] and lines[i].heading]
     return "\n\n".join(lines[i].text for i in kept)
 
