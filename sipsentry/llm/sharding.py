@@ -69,20 +69,21 @@ def number_rows(df: DataFrame, order: list[str]) -> DataFrame:
     ``order`` values are told apart by a hash of the whole row, and only equal
     rows can change places.
     """
-    tie = F.xxhash64(*df.columns)
-    ranged = df.withColumn("_tie", tie).repartitionByRange(*order, "_tie").sortWithinPartitions(*order, "_tie")
+    # The row is one column meanwhile, so that its own may have any names.
+    keys = [f"key{i}" for i in range(len(order))]
+    packed = df.select(
+        F.struct(*df.columns).alias("row"), *(F.col(c).alias(k) for c, k in zip(order, keys)), F.xxhash64(*df.columns).alias("tie")
+    )
+    ranged = packed.repartitionByRange(*keys, "tie").sortWithinPartitions(*keys, "tie")
     # A row's id is its partition's number, then its place there. Storing the rows pins both.
-    laid = stored(ranged.withColumn("_id", F.monotonically_increasing_id()), "numbered")
-    part = F.shiftright("_id", 33)
-    sizes = laid.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("n"))
+    laid = stored(ranged.select("row", F.monotonically_increasing_id().alias("id")), "numbered")
+    part = F.shiftright("id", 33).alias("part")
+    sizes = laid.groupBy(part).agg(F.count(F.lit(1)).alias("n"))
     # One row per partition, so neither the window nor the join grows with the rows.
-    before = F.sum("n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
-    starts = sizes.select("_part", F.coalesce(before, F.lit(0)).alias("_start"))
-    return (
-        laid.withColumn("_part", part).join(F.broadcast(starts), "_part")
-        .withColumn("row_number", F.col("_start") + F.col("_id").bitwiseAND((1 << 33) - 1))
-        .drop("_tie", "_id", "_part", "_start")
-    )
+    before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    starts = sizes.select("part", F.coalesce(before, F.lit(0)).alias("start"))
+    number = F.col("start") + F.col("id").bitwiseAND((1 << 33) - 1)
+    return laid.select("row", "id", part).join(F.broadcast(starts), "part").select("row.*", number.alias("row_number"))
 
 
 def shard_rows(df: DataFrame, order: list[str], n_shards: int, seed: int = 0) -> DataFrame:

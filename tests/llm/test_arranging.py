@@ -115,6 +115,13 @@ def test_every_shard_has_the_mix_of_the_weights(spark):
     assert (abs(shares - targets / targets.sum()) < 0.05).all(axis=None)
 
 
+def test_columns_that_clash_with_the_shuffle(spark):
+    df = spark.createDataFrame([(i, i, i, i, i, i) for i in range(20)], "doc_id long, _id int, id int, row int, part int, start int")
+    got = sharding.shard_rows(df, ["doc_id"], 3)
+    assert got.columns == [*df.columns, "row_number", "shard", "slot"]
+    assert sorted(tuple(r)[:7] for r in got.collect()) == [(i,) * 7 for i in range(20)]
+
+
 def components(n, linked):
     head = list(range(n))
     for a in range(n):
