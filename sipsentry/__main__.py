@@ -26,6 +26,7 @@ from sipsentry.streaming import (
     knowledge_stream,
     start_detect_outliers_stream,
     start_merge_histogram_stream,
+    start_finding_alert_stream,
     start_windowed_findings_stream,
 )
 
@@ -78,7 +79,7 @@ def _parser() -> argparse.ArgumentParser:
     cmd.add_argument("--landing", required=True)
     cmd.add_argument("--out", required=True)
     cmd.add_argument("--checkpoint", required=True)
-    cmd.add_argument("--kind", choices=["findings", "merged", "windowed"], default="findings")
+    cmd.add_argument("--kind", choices=["findings", "merged", "windowed", "alerts"], default="findings")
     cmd.add_argument("--lateness-days", type=int, default=5)
     cmd.add_argument("--files-per-trigger", type=int, default=None)
     cmd.add_argument("--once", action="store_true", help="process what has landed, then stop")
@@ -125,6 +126,8 @@ def main(argv: list[str] | None = None) -> dict:
         trigger = {"availableNow": True} if args.once else {"processingTime": "1 minute"}
         if args.kind == "findings":
             query = start_detect_outliers_stream(stream, args.out, args.checkpoint, trigger)
+        elif args.kind == "alerts":
+            query = start_finding_alert_stream(stream, args.out, args.checkpoint, args.lateness_days, trigger)
         elif args.kind == "merged":
             query = start_merge_histogram_stream(stream, args.out, args.checkpoint, trigger)
         else:
