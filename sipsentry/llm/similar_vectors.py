@@ -1,11 +1,14 @@
 """Near-duplicate embeddings by randomised-rotation binary codes.
 
-A unit vector is rotated at random and only the signs are kept, with one
-correction factor: how well the signs match the vector.  Signs and factor give
-an unbiased estimate of the inner product with any other vector and a bound on
-its error, and only pairs that the bound leaves open are computed exactly.
-Signs from several rotations also form the bands that bring vectors together,
-so no label's vectors are all compared with each other.
+A unit vector is rotated at random and coded once: the signs of its
+coordinates, a correction factor that tells how well the signs match the
+vector, and the coordinates themselves in four bits each.  Signs and factor of
+one vector and coordinates of another give an unbiased estimate of their inner
+product and a bound on its error, by counting bits.  Only the codes travel to
+the comparison; full vectors are fetched for the pairs that the bound leaves
+open, and those are computed exactly.  Signs from several rotations also form
+the bands that bring vectors together, so no label's vectors are all compared
+with each other.
 """
 
 from collections.abc import Iterator
@@ -17,16 +20,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sipsentry.operators.components import connected_components
-from sipsentry.session import stored
+from sipsentry.session import drop_stored, stored
 
 # Bands of 16 signs. Vectors of cosine 0.93 agree on a sign 88 times in 100, so they share one of these
 # bands with probability 0.99; at cosine 0.99 it is all but certain.
 BANDS = 32
 BAND_BITS = 16
+# Bits of a coordinate in a code.
+DIGITS = 4
 # Standard errors on either side of an estimate.
 CONFIDENCE = 4.0
 # Vectors of a bucket that are compared together; larger buckets are compared block by block.
 BLOCK = 1_000
+# Pairs that a task holds at a time.
+PAIRS = 250_000
+
+# Columns that tell one block of a bucket from another.
+GROUP = ["bucket", "i", "j"]
 
 
 @cache
@@ -39,46 +49,137 @@ def rotations(size: int) -> np.ndarray:
     return np.concatenate(rows)
 
 
-def band_codes(units: np.ndarray) -> np.ndarray:
-    """One 16-bit number per band for each unit vector."""
-    signs = units @ rotations(units.shape[1])[: BANDS * BAND_BITS].T > 0
-    return np.packbits(signs, axis=1, bitorder="little").view("<u2")
+def code_type(size: int) -> np.dtype:
+    """Layout of the code of a vector with ``size`` components."""
+    words = -(-size // 64)
+    return np.dtype([
+        ("bands", "<u2", BANDS), ("signs", "<u8", words), ("digits", "<u8", (DIGITS, words)),
+        ("factor", "<f4"), ("low", "<f4"), ("step", "<f4"),
+    ])
+
+
+def bit_words(bits: np.ndarray) -> np.ndarray:
+    """Rows of bits as 64-bit words, the last one filled up with zeros."""
+    full = np.pad(bits, ((0, 0), (0, -bits.shape[1] % 64)))
+    return np.packbits(full, axis=1, bitorder="little").view("<u8")
+
+
+def encode(units: np.ndarray) -> np.ndarray:
+    """The codes of unit vectors of one length."""
+    n, size = units.shape
+    codes = np.zeros(n, code_type(size))
+    rotated = units @ rotations(size).T
+    codes["bands"] = np.packbits(rotated[:, : BANDS * BAND_BITS] > 0, axis=1, bitorder="little").view("<u2")
+    rotated = rotated[:, :size]
+    codes["signs"] = bit_words(rotated > 0)
+    codes["factor"] = np.abs(rotated).sum(axis=1) / np.sqrt(size)
+    codes["low"] = low = rotated.min(axis=1)
+    codes["step"] = step = np.maximum(np.ptp(rotated, axis=1) / (2**DIGITS - 1), 1e-30)
+    # Rounded up or down at random, so that errors cancel out; the same way for every vector, so that reruns agree.
+    steps = (rotated - low[:, None]) / step[:, None] + np.random.default_rng(size).random(size)
+    digits = np.minimum(steps, 2**DIGITS - 1).astype(np.uint8)
+    for d in range(DIGITS):
+        codes["digits"][:, d] = bit_words(digits >> d & 1)
+    return codes
+
+
+def estimates(codes: np.ndarray, a: np.ndarray, b: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Estimated inner products of the vectors ``a`` and ``b`` of ``codes``, pair by pair, and bounds on their errors."""
+    count = lambda words: np.bitwise_count(words).sum(axis=-1, dtype=np.int64)
+    weights = 2 ** np.arange(DIGITS)
+    n_set, total = count(codes["signs"]), count(codes["digits"]) @ weights
+    under_signs = count(codes["signs"][a][:, None] & codes["digits"][b]) @ weights
+    factor, low, step = codes["factor"][a].astype(float), codes["low"][b], codes["step"][b]
+    product = low * (2 * n_set[a] - size) + step * (2 * under_signs - total[b])
+    variance = np.maximum(1 - factor**2, 0) / max(size - 1, 1) + step.astype(float) ** 2 / 4
+    return product / np.sqrt(size) / factor, CONFIDENCE * np.sqrt(variance) / factor
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by group, cut only between groups and only where the vectors' length changes."""
+    kept = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        rows = pa.concat_tables([kept, rows]).combine_chunks() if kept else rows
+        starts = np.flatnonzero(group_starts(rows))
+        if len(starts):
+            yield from by_size(rows.slice(0, starts[-1]))
+            kept = rows.slice(starts[-1])
+    if kept:
+        yield from by_size(kept)
+
+
+def by_size(rows: pa.Table) -> Iterator[pa.Table]:
+    sizes = rows.column("size").to_numpy()
+    for size in np.unique(sizes):
+        yield rows.filter(pa.array(sizes == size)).combine_chunks()
 
 
-def may_reach(units: np.ndarray, least: float) -> np.ndarray:
-    """For each pair, whether its estimated inner product and the error bound leave ``least`` possible."""
-    size = units.shape[1]
-    rotated = units @ rotations(size)[:size].T
-    signs = np.where(rotated > 0, 1.0, -1.0) / np.sqrt(size)
-    factor = (signs * rotated).sum(axis=1, keepdims=True)
-    error = CONFIDENCE * np.sqrt((1 - np.minimum(factor, 1) ** 2) / max(size - 1, 1)) / factor
-    return signs @ rotated.T / factor + error >= least
+def group_starts(rows: pa.Table) -> np.ndarray:
+    """Whether each row is the first of its group."""
+    keys = np.stack([rows.column(c).to_numpy() for c in GROUP], axis=1)
+    return np.r_[np.ones(min(len(keys), 1), bool), (keys[1:] != keys[:-1]).any(axis=1)]
 
 
-def compare_block(rows: pa.Table, least: float) -> pa.Table:
-    """Links found in one block: for each vector its linked vectors, copies counted, and one of its component."""
+def open_pairs(rows: pa.Table, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows of one group whose inner product may reach ``least``, each in the first band that it shares."""
+    size = rows.column("size")[0].as_py()
+    codes = np.frombuffer(b"".join(rows.column("code").to_pylist()), code_type(size))
+    part, band = rows.column("part").to_numpy(), rows.column("band").to_numpy()
+    alone = rows.column("i").to_numpy() == rows.column("j").to_numpy()
+    starts = group_starts(rows)
+    ends = np.r_[np.flatnonzero(starts)[1:], len(rows)][np.cumsum(starts) - 1]
+    partners = ends - np.arange(len(rows)) - 1
+    run = np.cumsum(partners) // PAIRS
+    cuts = np.r_[0, np.flatnonzero(np.diff(run)) + 1, len(rows)]
+    for first, last in zip(cuts[:-1], cuts[1:]):
+        n = partners[first:last]
+        a = np.repeat(np.arange(first, last), n)
+        b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(n) - n, n)
+        meet = alone[a] | (part[a] != part[b])
+        a, b = a[meet], b[meet]
+        estimate, error = estimates(codes, a, b, size)
+        near = estimate + error >= least
+        a, b = a[near], b[near]
+        fresh = (codes["bands"][a] == codes["bands"][b]).argmax(axis=1) == band[a]
+        yield a[fresh], b[fresh]
+
+
+def products(units: np.ndarray, a: np.ndarray, b: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Exact inner products pair by pair; pairs are sorted by ``a`` and lie within one group each."""
+    out = np.empty(len(a))
+    cuts = np.r_[0, np.flatnonzero(np.diff(group[a])) + 1, len(a)] if len(a) else [0]
+    for first, last in zip(cuts[:-1], cuts[1:]):
+        x, y = a[first:last], b[first:last]
+        out[first:last] = (units[x[0] : x[-1] + 1] @ units[x[0] : y.max() + 1].T)[x - x[0], y - x[0]]
+    return out
+
+
+def rows_in_open_pairs(rows: pa.Table, least: float) -> pa.Table:
+    """The rows that need their full vectors."""
+    needed = np.zeros(len(rows), bool)
+    for a, b in open_pairs(rows, least):
+        needed[a] = needed[b] = True
+    return rows.select(["band", *GROUP, "part", "node"]).filter(pa.array(needed))
+
+
+def exact_links(rows: pa.Table, least: float) -> pa.Table:
+    """For each linked vector its number of links, copies counted, and one vector of its component."""
     node, copies = rows.column("node").to_numpy(), rows.column("copies").to_numpy()
-    part, band = rows.column("part").to_numpy(), rows.column("band")[0].as_py()
-    block = rows.column("block")[0].as_py()
-    stack = lambda name, kind: np.frombuffer(b"".join(rows.column(name).to_pylist()), kind).reshape(len(node), -1)
-    units, codes = stack("unit", "<f8"), stack("codes", "<u2")
-    open_pairs = may_reach(units, least)
-    open_pairs |= open_pairs.T
-    open_pairs &= np.triu(np.ones_like(open_pairs), 1) if block["i"] == block["j"] else part[:, None] < part
-    recomputed = open_pairs.any(axis=1)
-    linked = np.zeros_like(open_pairs)
-    linked[recomputed] = (units[recomputed] @ units.T >= least) & open_pairs[recomputed]
-    a, b = np.nonzero(linked)
-    # A pair counts in the first band that it shares.
-    fresh = ~(codes[a, :band] == codes[b, :band]).any(axis=1)
-    a, b = a[fresh], b[fresh]
-    links = np.bincount(a, copies[b], len(node)) + np.bincount(b, copies[a], len(node))
-    head, before = np.arange(len(node)), None
-    while before is None or (head != before).any():
-        before = head.copy()
-        np.minimum.at(head, a, before[b])
-        np.minimum.at(head, b, before[a])
-        head = head[head]
+    units = np.frombuffer(b"".join(rows.column("unit").to_pylist()), "<f8").reshape(len(node), -1)
+    group = np.cumsum(group_starts(rows))
+    links, head = np.zeros(len(node)), np.arange(len(node))
+    for a, b in open_pairs(rows, least):
+        linked = products(units, a, b, group) >= least
+        a, b = a[linked], b[linked]
+        links += np.bincount(a, copies[b], len(node)) + np.bincount(b, copies[a], len(node))
+        # Join the components at both ends until every link lies within one.
+        while (head[a] != head[b]).any():
+            low = np.minimum(head[a], head[b])
+            np.minimum.at(head, head[a], low)
+            np.minimum.at(head, head[b], low)
+            while (head != head[head]).any():
+                head = head[head]
     found = links > 0
     return pa.table({"node": node[found], "n": links[found].astype(np.int64), "head": node[head][found]})
 
@@ -95,40 +196,52 @@ def link_vectors(vectors: DataFrame, least: float = 0.93, key: str = "vec_id", v
     length.  Repeated rows are vectors of their own.  ``key`` must be an integer.
     """
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             units, codes = [None] * len(batch), [None] * len(batch)
-            by_size: dict[int, list[int]] = {}
+            by_length: dict[int, list[int]] = {}
             values = batch.column("vector").to_pylist()
             for i, v in enumerate(values):
                 if v and None not in v:
-                    by_size.setdefault(len(v), []).append(i)
-            for rows in by_size.values():
+                    by_length.setdefault(len(v), []).append(i)
+            for rows in by_length.values():
                 found = np.array([values[i] for i in rows], float)
                 with np.errstate(all="ignore"):
                     # Scaling first keeps very large and very small components in range.
                     found = found / np.abs(found).max(axis=1, keepdims=True)
                     found = found / np.linalg.norm(found, axis=1, keepdims=True)
                 good = np.isfinite(found).all(axis=1)
-                for i, unit, code in zip(np.array(rows)[good].tolist(), found[good], band_codes(found[good])):
+                for i, unit, code in zip(np.array(rows)[good].tolist(), found[good], encode(found[good])):
                     units[i], codes[i] = unit.tobytes(), code.tobytes()
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key"), batch.column("label"), pa.array(units, pa.binary()), pa.array(codes, pa.binary())],
-                ["key", "label", "unit", "codes"],
+                ["key", "label", "unit", "code"],
             )
 
+    def each_group(compare):
+        def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in whole_groups(batches):
+                yield from compare(rows, least).to_batches()
+
+        return compared
+
+    def grouped(rows: DataFrame) -> DataFrame:
+        return rows.repartition(*GROUP).sortWithinPartitions(*GROUP, "node")
+
     kind = vectors.schema[label].dataType.simpleString()
     rows = vectors.select(
         F.col(key).cast("long").alias("key"), F.col(label).alias("label"), F.col(vector).cast("array<double>").alias("vector")
-    ).mapInArrow(encode, f"key long, label {kind}, unit binary, codes binary")
+    ).mapInArrow(coded, f"key long, label {kind}, unit binary, code binary")
     rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "vectors")
     usable = rows.where("unit is not null and label is not null")
     nodes = stored(
-        usable.groupBy("label", "unit", "codes").agg(F.min("row").alias("node"), F.count(F.lit(1)).alias("copies")), "nodes"
+        usable.groupBy("label", "unit").agg(F.min("code").alias("code"), F.min("row").alias("node"), F.count(F.lit(1)).alias("copies"))
+        .withColumn("size", F.expr("octet_length(unit) div 8")),
+        "nodes",
     )
     bands = F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)),
-        lambda i: F.xxhash64("label", i, F.octet_length("unit"), F.substring("codes", i * 2 + 1, F.lit(2))),
+        lambda i: F.xxhash64("label", i, "size", F.substring("code", i * 2 + 1, F.lit(2))),
     )).alias("band", "bucket")
     banded = nodes.select("node", bands)
     shared = banded.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -138,13 +251,20 @@ def link_vectors(vectors: DataFrame, least: float = 0.93, key: str = "vec_id", v
     meets = F.transform(
         F.sequence(F.lit(0).cast("long"), n_blocks - 1), lambda j: F.struct(F.least(part, j).alias("i"), F.greatest(part, j).alias("j"))
     )
+    met = (
+        banded.join(shared.hint("merge"), ["band", "bucket"])
+        .select("band", "bucket", "node", part.alias("part"), F.inline(meets))
+    )
+    undecided = stored(
+        grouped(met.join(nodes.select("node", "size", "code"), "node"))
+        .mapInArrow(each_group(rows_in_open_pairs), "band int, bucket long, i long, j long, part long, node long"),
+        "undecided-vectors",
+    )
     found = stored(
-        banded.join(shared.hint("merge"), ["band", "bucket"]).select("band", "bucket", "node", part.alias("part"), F.explode(meets).alias("block"))
-        .join(nodes, "node").select("band", "bucket", "block", "part", "node", "copies", "unit", "codes")
-        .groupBy("band", "bucket", "block")
-        .applyInArrow(lambda table: compare_block(table, least), "node long, n long, head long"),
+        grouped(undecided.join(nodes.drop("label"), "node")).mapInArrow(each_group(exact_links), "node long, n long, head long"),
         "vector-links",
     )
+    drop_stored(undecided)
     classes = connected_components(found.select(F.col("node").alias("src"), F.col("head").alias("dst")))
     counted = (
         nodes.join(found.groupBy("node").agg(F.sum("n").alias("n")), "node", "left").join(classes, "node", "left")

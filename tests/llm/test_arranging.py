@@ -191,3 +191,20 @@ def test_vector_links_against_brute_force(spark, monkeypatch, block):
     assert [r.n_links for r in got] == [sum(alike(a, b) for b in range(len(rows)) if b != a) for a in range(len(rows))]
     assert [r.component_id for r in got] == components(len(rows), alike)
     assert similar_vectors.link_vectors(df.where("vec_id < 0")).count() == 0
+
+
+@pytest.mark.parametrize("size", [64, 100, 768])
+def test_few_pairs_need_exact_products_and_no_near_one_is_missed(size):
+    rng = np.random.default_rng(size)
+    units = rng.normal(size=(600, size))
+    units[300:] = units[:300] + rng.normal(size=(300, size)) * rng.uniform(0, 0.6, (300, 1))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    a, b = np.triu_indices(len(units), 1)
+    estimate, error = similar_vectors.estimates(similar_vectors.encode(units), a, b, size)
+    exact = (units @ units.T)[a, b]
+    assert abs((estimate - exact).mean()) < 0.005
+    near = exact > 0.8
+    assert near.sum() > 100 and abs((estimate - exact)[near].mean()) < 0.02
+    assert (np.abs(estimate - exact) <= error).mean() > 0.999
+    undecided = estimate + error >= 0.93
+    assert undecided[exact >= 0.93].all() and undecided.mean() < 0.02
