@@ -1,16 +1,20 @@
 """Removal of passages that repeat across documents, exact at the level of words.
 
-Every run of ``width`` words is a window.  A first pass counts windows in
-count-min sketches, one per stretch of input, which are merged by cell range.
-A sketch can only overestimate, so a window that it counts once is unique.  A
-second pass groups the remaining windows exactly and finds, for each, the
-smallest document it starts in; words under it in any other document go.
+Every run of ``width`` words is a window.  It is marked by one shorter run
+within it, the one of smallest hash, which neighbouring windows mostly share.
+A first pass counts these marks in count-min sketches, one per stretch of
+input, which are merged by cell range.  Where a window repeats, so does its
+mark, and a sketch can only overestimate; so a window whose mark is counted
+once is unique.  A second pass groups the remaining windows exactly and finds,
+for each, the smallest document it starts in; words under it in any other
+document go.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -18,23 +22,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sipsentry.llm.words import mix, slices, split_words, window_hashes, window_mask
+from sipsentry.llm.words import Words, mix, slices, split_words, window_hashes, window_mask
 
 ROWS = 2
-# Cells of a sketch row: as many as there are windows, within these powers of two. The larger one bounds
-# the bits that every worker holds (64 MB); beyond it more unique windows pass the filter, none is lost.
-CELL_BITS = (16, 28)
+# Cells of a sketch row: at least four for each mark, within these powers of two. The larger one bounds
+# the bits that every worker holds (256 MB); beyond it more unique windows pass the filter, none is lost.
+CELL_BITS = (16, 30)
 # Cells are merged in ranges of this many.
 RANGE_BITS = 20
 # Windows that one group of the second pass holds, about, before the filter.
 WINDOWS_PER_GROUP = 4_000_000
-# A window is spread over all groups if it is counted this often and this many times as often as others.
+# A window is spread over many groups if its mark is counted this often and this many times as often as others.
 COMMON = 10_000
 COMMON_TIMES = 100
 # Bytes of text per window, for sizing only.
 BYTES_PER_WORD = 6
-# Counted windows that a worker gathers before it hands on a sketch.
-SKETCH_WINDOWS = 4_000_000
+# Marks that a worker gathers before it hands on a sketch.
+SKETCH_MARKS = 4_000_000
 
 CODEC = pa.Codec("zstd", compression_level=1)
 # Marks an entry that only tells a document's number to compare with.
@@ -66,42 +70,61 @@ class Sketch:
     repeated: list[np.ndarray]
     common: list[np.ndarray]
 
-    def seen_again(self, windows: np.ndarray) -> np.ndarray:
-        """Whether each window may have been counted more than once; never wrongly false."""
-        out = np.ones(len(windows), bool)
+    def seen_again(self, marks: np.ndarray) -> np.ndarray:
+        """Whether each mark may have been counted more than once; never wrongly false."""
+        out = np.ones(len(marks), bool)
         for row, repeated in enumerate(self.repeated):
-            cell = cells(windows, row, self.bits)
+            cell = cells(marks, row, self.bits)
             out &= (repeated[cell >> 3] >> (cell & 7).astype(np.uint8) & 1).astype(bool)
         return out
 
-    def is_common(self, windows: np.ndarray) -> np.ndarray:
-        return np.all([np.isin(cells(windows, r, self.bits), c) for r, c in enumerate(self.common)], axis=0)
+    def is_common(self, marks: np.ndarray) -> np.ndarray:
+        return np.all([np.isin(cells(marks, r, self.bits), c) for r, c in enumerate(self.common)], axis=0)
 
 
-def cells(windows: np.ndarray, row: int, bits: int) -> np.ndarray:
-    """The cell that each window counts in, for one row of a sketch."""
-    return (mix(windows + np.uint64(row)) >> np.uint64(64 - bits)).astype(np.uint32)
+def cells(marks: np.ndarray, row: int, bits: int) -> np.ndarray:
+    """The cell that each mark counts in, for one row of a sketch."""
+    return (mix(marks + np.uint64(row)) >> np.uint64(64 - bits)).astype(np.uint32)
 
 
-def text_windows(part: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the windows in a batch of texts, the text each is in and the word it starts at."""
-    words = split_words(part.column("text"))
-    hashes = window_hashes(words.hashes(), width)
-    starts = np.flatnonzero(window_mask(words.offsets, width, len(hashes)))
-    text = words.owners()[starts]
-    return hashes[starts], text, (starts - words.offsets[text]).astype(np.uint32)
+def mark_width(width: int) -> int:
+    """Words of a window's mark: long enough to be rare, short enough for neighbours to share one."""
+    return width // 2 + 1
+
+
+def window_marks(hashes: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The marks of the windows at ``starts``, each place once, and which of them belongs to each window.
+
+    ``hashes`` are those of all words.  Of equal runs the first one counts, so
+    equal windows have their marks in the same place.
+    """
+    runs = window_hashes(hashes, mark_width(width))
+    smallest, place = runs[starts], starts.copy()
+    for step in range(1, width - mark_width(width) + 1):
+        run = runs[starts + step]
+        smaller = run < smallest
+        smallest[smaller] = run[smaller]
+        place[smaller] = starts[smaller] + step
+    # Places never go back from one window to the next.
+    new = np.diff(place, prepend=-1) != 0
+    return smallest[new], np.cumsum(new) - 1
+
+
+def window_starts(words: Words, width: int) -> np.ndarray:
+    """The words at which a window starts that stays within its text."""
+    return np.flatnonzero(window_mask(words.offsets, width, max(len(words.codes) - width + 1, 0)))
 
 
 def count_windows(docs: DataFrame, width: int, bits: int, common_from: int) -> Sketch:
-    """One sketch of all windows of ``text``, gathered in stretches of the input and added up by cell range."""
+    """One sketch of the marks of all windows of ``text``, gathered in stretches of the input and added up by cell range."""
     range_bits = min(RANGE_BITS, bits)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def parts(gathered: list[np.ndarray]) -> pa.RecordBatch:
             keys, data = [], []
-            windows = np.concatenate(gathered) if gathered else np.empty(0, np.uint64)
+            marks = np.concatenate(gathered) if gathered else np.empty(0, np.uint64)
             for row in range(ROWS):
-                full = np.sort(cells(windows, row, bits))
+                full = np.sort(cells(marks, row, bits))
                 limits = np.arange(0, (1 << bits) + 1, 1 << range_bits)
                 cuts = np.searchsorted(full, limits)
                 for i in np.flatnonzero(np.diff(cuts)).tolist():
@@ -114,9 +137,10 @@ def count_windows(docs: DataFrame, width: int, bits: int, common_from: int) -> S
         gathered, n = [], 0
         for batch in batches:
             for part in slices(batch):
-                gathered.append(text_windows(part, width)[0])
+                words = split_words(part.column("text"))
+                gathered.append(window_marks(words.hashes(), window_starts(words, width), width)[0])
                 n += len(gathered[-1])
-                if n >= SKETCH_WINDOWS:
+                if n >= SKETCH_MARKS:
                     yield parts(gathered)
                     gathered, n = [], 0
         yield parts(gathered)
@@ -140,7 +164,7 @@ def count_windows(docs: DataFrame, width: int, bits: int, common_from: int) -> S
     )
     out = Sketch(bits, [np.zeros(1 << bits - 3, np.uint8) for _ in range(ROWS)], [])
     common: list[list[np.ndarray]] = [[] for _ in range(ROWS)]
-    # At most 64 MB of bits, and one very full cell in a hundred, whatever the number of documents.
+    # At most 256 MB of bits, and one very full cell in a hundred, whatever the number of documents.
     for key, repeated, full in merged.collect():
         row, first = key >> 32, (key & 0xFFFFFFFF) << range_bits
         out.repeated[row][first >> 3 : (first >> 3) + len(repeated)] = np.frombuffer(repeated, np.uint8)
@@ -149,6 +173,14 @@ def count_windows(docs: DataFrame, width: int, bits: int, common_from: int) -> S
     return out
 
 
+def packed_by_group(group: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """Entries packed into one row for each group that has any."""
+    order = np.argsort(group, kind="stable")
+    groups, first = np.unique(group[order], return_index=True)
+    data = [pack(*(c[own] for c in columns)) for own in np.split(order, first[1:])] if len(groups) else []
+    return pa.RecordBatch.from_arrays([pa.array(groups, pa.int64()), pa.array(data, pa.binary())], ["g", "entries"])
+
+
 def first_in_smaller(data: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of packed entries, the (document, check, start) of windows that a smaller document has too."""
     columns = [unpack(d, [kind for _, kind in ENTRY]) for d in data]
@@ -176,48 +208,45 @@ def repeated_windows(docs: DataFrame, width: int, sketch: Sketch, n_groups: int)
     """``key``, ``check`` and ``starts`` (packed 32-bit numbers) of windows that start in a smaller document too."""
     shared = docs.sparkSession.sparkContext.broadcast(sketch)
 
+    # Groups over which a common window is spread: the more there are, the fewer entries in each, but the more
+    # groups have to learn of the smallest document.
+    spread = min(n_groups, 8 * isqrt(n_groups))
+
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch = shared.value
         for batch in batches:
             for part in slices(batch):
-                window, text, start = text_windows(part, width)
-                kept = sketch.seen_again(window)
-                window, text, start = window[kept], text[kept], start[kept]
-                if not len(window):
+                words = split_words(part.column("text"))
+                hashes, at = words.hashes(), window_starts(words, width)
+                marks, mark = window_marks(hashes, at, width)
+                kept = sketch.seen_again(marks)[mark]
+                at, mark = at[kept], mark[kept]
+                if not len(at):
                     continue
+                window, text = window_hashes(hashes, width)[at], words.owners()[at]
+                start = (at - words.offsets[text]).astype(np.uint32)
                 doc = part.column("key").to_numpy(zero_copy_only=False)[text]
                 check = part.column("check").to_numpy(zero_copy_only=False).astype(np.uint32)[text]
                 group = (window % np.uint64(n_groups)).astype(np.int64)
-                common = sketch.is_common(window)
-                # Occurrences of a common window stay together by batch, and each group learns of the
+                common = sketch.is_common(marks)[mark]
+                # Occurrences of a common window stay together by batch, and each of its groups learns of the
                 # smallest document in this one.
-                group[common] = (group[common] + int(doc[0])) % n_groups
-                hot, at = np.unique(window[common], return_inverse=True)
+                hot, place = np.unique(window[common], return_inverse=True)
                 smallest = np.full(len(hot), np.iinfo(np.int64).max)
-                np.minimum.at(smallest, at, doc[common])
-                nothing = np.zeros(len(hot), np.uint32)
-                order = np.argsort(group, kind="stable")
-                cuts = np.searchsorted(group[order], np.arange(n_groups + 1))
-                keys, data = [], []
-                for i in range(n_groups):
-                    own = order[cuts[i] : cuts[i + 1]]
-                    if len(own) or len(hot):
-                        keys.append(i)
-                        data.append(
-                            pack(np.r_[window[own], hot], np.r_[doc[own], smallest], np.r_[check[own], nothing],
-                                 np.r_[start[own], nothing + BOUND_ONLY])
-                        )
-                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(data, pa.binary())], ["g", "entries"])
+                np.minimum.at(smallest, place, doc[common])
+                everywhere = (hot % np.uint64(n_groups)).astype(np.int64)[:, None] + np.arange(spread)
+                group[common] += int(doc[0]) % spread
+                nothing = np.zeros(everywhere.size, np.uint32)
+                yield packed_by_group(
+                    np.r_[group, everywhere.ravel()] % n_groups, np.r_[window, np.repeat(hot, spread)],
+                    np.r_[doc, np.repeat(smallest, spread)], np.r_[check, nothing], np.r_[start, nothing + BOUND_ONLY],
+                )
 
     def compare(group: pa.Table) -> pa.Table:
         doc, check, start = first_in_smaller(group.column("entries").to_pylist())
         # Back to the documents, in as many groups.
-        to = mix(doc.astype(np.uint64)) % np.uint64(n_groups)
-        order = np.argsort(to, kind="stable")
-        cuts = np.searchsorted(to[order], np.arange(n_groups + 1))
-        parts = [(i, order[a:b]) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
-        data = [pack(doc[own], check[own], start[own]) for _, own in parts]
-        return pa.table({"g": pa.array([i for i, _ in parts], pa.int64()), "entries": pa.array(data, pa.binary())})
+        to = (mix(doc.astype(np.uint64)) % np.uint64(n_groups)).astype(np.int64)
+        return pa.Table.from_batches([packed_by_group(to, doc, check, start)])
 
     found = docs.where("key is not null").mapInArrow(candidates, "g long, entries binary")
     return found.groupBy("g").applyInArrow(compare, "g long, entries binary").groupBy("g").applyInArrow(
@@ -242,9 +271,12 @@ def remove_repeats(docs: DataFrame, width: int = 13, key: str = "doc_id") -> Dat
         F.col(key).cast("long").alias("key"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     ).withColumn("check", F.crc32(F.col("text").cast("binary")))
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = int(np.clip((n_bytes // BYTES_PER_WORD * 2).bit_length(), *CELL_BITS))
-    n_groups = n_bytes // BYTES_PER_WORD // WINDOWS_PER_GROUP + 1
-    common_from = max(COMMON, COMMON_TIMES * (n_bytes // BYTES_PER_WORD >> bits))
+    n_windows = n_bytes // BYTES_PER_WORD
+    # Of evenly spread hashes, this share of places holds the smallest of some window.
+    n_marks = n_windows * 2 // (width - mark_width(width) + 2)
+    bits = int(np.clip((n_marks * 4).bit_length(), *CELL_BITS))
+    n_groups = n_windows // WINDOWS_PER_GROUP + 1
+    common_from = max(COMMON, COMMON_TIMES * (n_marks >> bits))
     starts = repeated_windows(docs, width, count_windows(docs, width, bits, common_from), n_groups)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
