@@ -14,7 +14,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 from math import isqrt
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -146,21 +148,29 @@ def count_windows(docs: DataFrame, width: int, bits: int, common_from: int) -> S
         yield parts(gathered)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for key, data in zip(batch.column("range").to_pylist(), batch.column("cells").to_pylist()):
+        pieces = (
+            piece for batch in batches for piece in zip(batch.column("range").to_pylist(), batch.column("cells").to_pylist())
+        )
+        for key, own in groupby(pieces, itemgetter(0)):
+            total, waiting, n = np.zeros(1 << range_bits, np.int64), [], 0
+            for _, data in own:
                 [raw] = unpack(data, ["u1"])
                 steps = np.ascontiguousarray(raw.reshape(4, -1).T).view(np.uint32).ravel()
-                found = np.bincount(np.cumsum(steps), minlength=1 << range_bits)
-                counts[key] = counts.get(key, 0) + found
-        for key, total in counts.items():
+                waiting.append(np.cumsum(steps, dtype=np.int64))
+                n += len(steps)
+                # Going over all cells pays only for as many marks.
+                if n >= len(total):
+                    total += np.bincount(np.concatenate(waiting), minlength=len(total))
+                    waiting, n = [], 0
+            if waiting:
+                total += np.bincount(np.concatenate(waiting), minlength=len(total))
             repeated = np.packbits(total >= 2, bitorder="little").tobytes()
             common = np.flatnonzero(total >= common_from).astype("<u4").tobytes()
             yield pa.RecordBatch.from_pydict({"range": [key], "repeated": [repeated], "common": [common]})
 
     merged = (
         docs.select("text").mapInArrow(sketch, "range long, cells binary")
-        .repartition("range").mapInArrow(merge, "range long, repeated binary, common binary")
+        .repartition("range").sortWithinPartitions("range").mapInArrow(merge, "range long, repeated binary, common binary")
     )
     out = Sketch(bits, [np.zeros(1 << bits - 3, np.uint8) for _ in range(ROWS)], [])
     common: list[list[np.ndarray]] = [[] for _ in range(ROWS)]
