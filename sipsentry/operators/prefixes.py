@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sipsentry.functions.endpoints import endpoint_host
+from sipsentry.functions.endpoints import is_ipv4_endpoint
+from sipsentry.session import stored
 
 HALFWAY, SHORTEST = 16, 8
 LEVEL = "stat_time date, total long, length int, network long, requests long, own_requests long"
@@ -26,6 +27,19 @@ def dotted(network: Column) -> Column:
     return F.concat_ws(".", *(F.shiftright(network, shift).bitwiseAND(255).cast("string") for shift in (24, 16, 8, 0)))
 
 
+def address_sums(entries: DataFrame) -> DataFrame:
+    """Requests per day and IPv4 address, as ``network``, where they are above 0.
+
+    A day's entries have few different keys, so counts are added up by key
+    first and each key is parsed once.
+    """
+    keys = entries.groupBy("stat_time", "key").agg(F.sum("freq").alias("freq"))
+    network = F.when(is_ipv4_endpoint(F.col("key")), address_number(F.substring_index("key", ":", 1)))
+    sums = keys.groupBy("stat_time", network.alias("network")).agg(F.sum("freq").alias("requests"))
+    # A filter on the network alone would be moved to the entries and parse the key of each.
+    return sums.where(F.when(F.col("network").isNotNull(), F.col("requests")) > 0)
+
+
 def _heavy_levels(batches: Iterator[pa.RecordBatch], longest: int, shortest: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Heavy prefixes from ``longest`` down to ``shortest``, and all of the shortest whatever their weight.
 
@@ -79,10 +93,7 @@ def heavy_address_prefixes(entries: DataFrame, percent: int = 1) -> DataFrame:
     all its addresses.  Levels down to /16 are worked out within each /16, the
     others within each /8, so no task needs more than 65,536 rows at once.
     """
-    addresses = (
-        entries.groupBy("stat_time", address_number(endpoint_host(F.col("key"))).alias("network"))
-        .agg(F.sum("freq").alias("requests")).where("network IS NOT NULL AND requests > 0")
-    )
+    addresses = stored(address_sums(entries), "addresses")
     totals = addresses.groupBy("stat_time").agg(F.sum("requests").alias("total"))
     rows = addresses.join(totals, "stat_time").withColumn("own_requests", F.col("requests"))
 

@@ -46,3 +46,12 @@ def test_random_addresses(spark):
         got = [(str(r.stat_time), *tuple(r)[1:]) for r in prefixes.heavy_address_prefixes(df, percent).collect()]
         assert len(got) == len(set(got)) and set(got) == expected(entries, percent)
     assert prefixes.heavy_address_prefixes(df.where("freq > 1e15")).count() == 0
+
+
+def test_each_key_is_parsed_once_after_its_counts_are_added_up(spark):
+    df = spark.createDataFrame([("10.0.0.1", 1), ("10.0.0.1:5060", 2), ("host", 5)], "key string, freq long").selectExpr("DATE'2024-01-01' stat_time", "*")
+    sums = prefixes.address_sums(df)
+    assert [tuple(r)[1:] for r in sums.collect()] == [((10 << 24) + 1, 3)]
+    plan = sums._jdf.queryExecution().optimizedPlan().toString()
+    first_sums_and_input = plan[plan.rindex("+- Aggregate"):].splitlines()
+    assert plan.count("RLIKE") == 1 and "RLIKE" in first_sums_and_input[0]
