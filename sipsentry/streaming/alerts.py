@@ -4,65 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.streaming import StreamingQuery
 
 from sipsentry.operators.rules import MEASURE_COLUMNS, fired_types, judged, row_measures
 from sipsentry.streaming.jobs import keep_state_on_disk
 
-DAY_MS = 86_400_000
-# Rows as new as the newest so far may still come, so time stands this much behind it.
-TIME_BEHIND_MS = 1
+DAY_MICROS = 86_400_000_000
+# Long before any row arrives, so final from the start.
+NO_DAY = -1_000_000
 BEFORE = "_before"
 
 
-def _measure_fields(suffix: str = "") -> list[StructField]:
-    return [StructField(name + suffix, LongType()) for name in MEASURE_COLUMNS]
-
-
-class FinalDays(StatefulProcessor):
-    """Sums of a service per day, handed on once the day is final, along with those of the day before.
-
-    Two timers are set for a day with rows: its own and that of the next day,
-    which may have none and then ends what was abnormal.  Timers of a service
-    come in order of time, so a day's sums can go after the second.
-    """
-
-    def __init__(self, lag_days: int):
-        self.lag_days = lag_days
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.days = handle.getMapState("days", StructType([StructField("day", IntegerType())]), StructType(_measure_fields()))
-
-    def timer(self, day: int) -> int:
-        return (day + self.lag_days) * DAY_MS - TIME_BEHIND_MS
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        sums = pd.concat(list(rows)).groupby("day")[MEASURE_COLUMNS].sum()
-        for day, *new in sums.itertuples():
-            day = int(day)
-            known = self.days.getValue((day,)) if self.days.containsKey((day,)) else [0] * len(new)
-            self.days.updateValue((day,), tuple(int(a + b) for a, b in zip(known, new)))
-            self.handle.registerTimer(self.timer(day))
-            self.handle.registerTimer(self.timer(day + 1))
-        return iter([])
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        day = (expiredTimerInfo.getExpiryTimeInMs() + TIME_BEHIND_MS) // DAY_MS - self.lag_days
-        nothing = (0,) * len(MEASURE_COLUMNS)
-        now, before = (self.days.getValue((d,)) if self.days.containsKey((d,)) else nothing for d in (day, day - 1))
-        if before is not nothing:
-            self.days.removeKey((day - 1,))
-        columns = ["service_name", "day", *MEASURE_COLUMNS, *(name + BEFORE for name in MEASURE_COLUMNS)]
-        yield pd.DataFrame([(key[0], day, *now, *before)], columns=columns)
-
-    def close(self) -> None:
-        pass
+def _final_at(day: Column, lag_days: int) -> Column:
+    """The moment, in microseconds, from which an arriving row makes ``day`` final."""
+    return (day + lag_days).cast("long") * DAY_MICROS
 
 
 def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,20 +43,18 @@ def finding_alerts(stream: DataFrame, lag_days: int = 5) -> DataFrame:
     rows in the order of ``ingest_time``, across batches of any size.
     """
     day = F.unix_date("stat_time")
-    on_time = F.unix_millis("ingest_time") < (day + lag_days).cast("long") * DAY_MS
-    # Late rows and those without a service belong to no day, but still tell the time.
-    rows = row_measures(stream, F.when(on_time & F.col("service_name").isNotNull(), day).alias("day"), "ingest_time")
-    days = (
-        rows.select("service_name", "day", "ingest_time", *MEASURE_COLUMNS)
-        .mapInArrow(_summed, StructType([rows.schema[c] for c in ("service_name", "day", "ingest_time", *MEASURE_COLUMNS)]))
-        .withWatermark("ingest_time", f"{TIME_BEHIND_MS} millisecond")
-        .groupBy("service_name")
-        .transformWithStateInPandas(
-            FinalDays(lag_days), StructType(
-                [rows.schema["service_name"], StructField("day", IntegerType()), *_measure_fields(), *_measure_fields(BEFORE)]
-            ), "Append", "EventTime",
-        )
-    )
+    on_time = F.unix_micros("ingest_time") < _final_at(day, lag_days)
+    # Late rows and those without a service count for nothing, but still tell the time, so no filter may drop them.
+    rows = row_measures(stream, F.when(on_time, day).otherwise(NO_DAY).alias("day"), "ingest_time")
+    counted = (F.when(F.col("service_name").isNotNull(), F.col(c)).otherwise(0).cast("long").alias(c) for c in MEASURE_COLUMNS)
+    rows = rows.select("service_name", "day", "ingest_time", *counted)
+    # A day's sums serve twice: for the day itself, and for the next one as those of the day before.
+    twice = rows.mapInArrow(_summed, rows.schema).withWatermark("ingest_time", "0 seconds").withColumn("later", F.explode(F.array(F.lit(0), F.lit(1))))
+    twice = twice.withColumn("day", F.col("day") + F.col("later"))
+    # Sessions of a day all end when it is final, so they are one, and its sums are given out then.
+    left = (_final_at(F.col("day"), lag_days) - F.unix_micros("ingest_time")) / F.lit(1_000_000).cast("decimal(7,0)")
+    sums = lambda later, suffix: [F.sum(F.when(F.col("later") == later, F.col(c)).otherwise(0)).alias(c + suffix) for c in MEASURE_COLUMNS]
+    days = twice.groupBy("service_name", "day", F.session_window("ingest_time", F.make_interval(secs=left))).agg(*sums(0, ""), *sums(1, BEFORE))
     types = lambda suffix: F.when(judged(suffix), fired_types(suffix=suffix)).otherwise(F.array().cast("array<int>"))
     changes = lambda event, a, b: F.transform(F.array_except(a, b), lambda t: F.struct(t.alias("abnormal_type"), F.lit(event).alias("event")))
     return days.withColumns({"now": types(""), "before": types(BEFORE)}).select(

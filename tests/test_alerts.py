@@ -77,6 +77,14 @@ def test_a_day_is_final_exactly_at_its_deadline(spark):
     }
 
 
+def test_a_batch_stores_only_changes_of_the_state(spark, tmp_path):
+    landing, checkpoint = str(tmp_path / "landing"), tmp_path / "checkpoint"
+    knowledge_df(spark, [row("a", 0, at(0), res_stat={"": 1})]).coalesce(1).write.parquet(landing)
+    alerts.start_finding_alert_stream(knowledge_stream(spark, landing), str(tmp_path / "out"), str(checkpoint)).awaitTermination()
+    state = [f for f in checkpoint.glob("state/0/*/**/*") if f.is_file() and not f.name.startswith(".")]
+    assert any(f.suffix == ".changelog" for f in state) and not any(f.suffix == ".sst" for f in state)
+
+
 def test_row_measures_add_up_to_those_of_the_day(spark, tables):
 
 
