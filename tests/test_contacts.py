@@ -34,6 +34,14 @@ def test_all_similar_pairs_are_found(spark):
     assert len(want) > 20 and got == pytest.approx(want)
 
 
+def test_services_that_differ_but_for_a_common_address_are_not_compared(spark):
+    rows = [(f"s{i}", "everywhere", 0.25, 0.0) for i in range(60)]
+    rows += [(f"s{i}", f"{i // 2 if i < 2 else i}-{n}", 0.25, n / 4) for i in range(60) for n in (1, 2, 3)]
+    shares = spark.createDataFrame(rows, "service_name string, key string, share double, before double")
+    pairs = {tuple(r) for r in similarity.pairs_to_compare(shares, 0.5).collect()}
+    assert ("s0", "s1") in pairs and len(pairs) < 60
+
+
 def test_scores_equal_a_dense_iteration(spark):
     rng = random.Random(5)
     contacts = [("2024-01-01", f"s{rng.randrange(30)}", f"a{int(rng.paretovariate(0.7)) % 80}", rng.choice([0, 1, 7])) for _ in range(400)]
