@@ -106,7 +106,8 @@ def mix_sources(
     docs = docs.select(
         F.struct(*docs.columns).alias("doc"), "source", F.col(key).alias("k"), size.alias("size"), F.monotonically_increasing_id().alias("row")
     )
-    docs = stored(docs, "mixing-rows")
+    # Whole texts lie on disk here beside two shuffles of them.
+    docs = stored(docs, "mixing-rows", compression="zstd")
     targets = stored(source_targets(docs, weights, share, limit), "mixing-targets")
     n_groups = docs.count() // ROWS_PER_GROUP + 1
 

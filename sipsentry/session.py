@@ -30,16 +30,17 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """``df`` written once as Parquet under the shared checkpoint folder and read back.
 
     Later steps read the files instead of computing ``df`` again, also after
     an executor is lost, and the plan and its size estimates start afresh.
     The folder is deleted when the application ends; ``drop_stored`` does it sooner.
+    ``compression`` names another codec than the session's.
     """
     spark = df.sparkSession
     path = fresh_folder(spark, purpose)
-    table = _written(df, path)
+    table = _written(df, path, compression)
     fs, folder = _hadoop_path(spark, path)
     fs.deleteOnExit(folder)
     return table
@@ -59,8 +60,8 @@ def stored_for_replay(df: DataFrame, folder: str) -> DataFrame:
     return _written(df, f"{folder}/{uuid.uuid4().hex}")
 
 
-def _written(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
+def _written(df: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    df.write.parquet(path, compression=compression)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
     _folders[table] = path
     return table

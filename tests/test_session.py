@@ -17,3 +17,9 @@ def test_only_own_tables_are_dropped(spark, scratch):
     drop_stored(table)
     with pytest.raises(ValueError):
         drop_stored(table)
+
+
+def test_tables_are_stored_with_the_asked_compression(spark):
+    table = stored(spark.range(5), "numbers", compression="zstd")
+    assert all(f.endswith(".zstd.parquet") for f in table.inputFiles()) and table.count() == 5
+    drop_stored(table)
